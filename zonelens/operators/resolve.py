@@ -87,7 +87,7 @@ def nearest_soa(domains: DataFrame, obs: DataFrame) -> DataFrame:
     their ancestors, which keeps hot parent names (TLDs) off the main join.
     """
     soa = latest_answers(obs, types=["SOA"])
-    pos = soa.filter(F.col("pos").isNotNull()).select(F.col("name").alias("cand"), F.col("pos.raw_answers")[0].alias("soa_text"))
+    pos = soa.filter(F.col("pos").isNotNull()).select(F.col("name").alias("cand"), F.get(F.col("pos.raw_answers"), 0).alias("soa_text"))
     own_last = soa.select(F.col("name").alias("domain"), F.col("last.rcode").alias("own_rcode"))
     d = domains.select("domain")
     own = d.join(pos.withColumnRenamed("cand", "domain"), "domain", "left")
@@ -112,7 +112,7 @@ def nearest_soa(domains: DataFrame, obs: DataFrame) -> DataFrame:
 
 def cname_targets(obs: DataFrame) -> DataFrame:
     """name -> first cleaned answer of its latest positive CNAME row."""
-    return type_rows(obs, "CNAME", "cur", "c").select("cur", F.col("c.answers")[0].alias("next"))
+    return type_rows(obs, "CNAME", "cur", "c").select("cur", F.get(F.col("c.answers"), 0).alias("next"))
 
 
 def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8, checkpoint_every: int = 4) -> DataFrame:
@@ -182,7 +182,7 @@ def reverse_lookup(ips: DataFrame, obs: DataFrame, which: str = "last") -> DataF
     valid = is_ipv4("ip")
     return a.select(
         "ip",
-        F.when(valid, F.coalesce(F.col("p.answers")[0], F.lit(""))).otherwise(F.lit("")).alias("ptr"),
+        F.when(valid, F.coalesce(F.get(F.col("p.answers"), 0), F.lit(""))).otherwise(F.lit("")).alias("ptr"),
         F.when(valid, F.col("p.rcode")).otherwise(F.lit("ERROR")).alias("rcode"),
         F.when(valid, F.col("p.raw_ttl")).otherwise(F.lit(0)).cast("int").alias("ttl"),
     )
@@ -190,7 +190,7 @@ def reverse_lookup(ips: DataFrame, obs: DataFrame, which: str = "last") -> DataF
 
 def ptr_names(obs: DataFrame) -> DataFrame:
     """reverse name -> first cleaned answer of its latest positive PTR row (``rev``, ``ptr``)."""
-    return type_rows(obs, "PTR", "rev", "p").select("rev", F.col("p.answers")[0].alias("ptr"))
+    return type_rows(obs, "PTR", "rev", "p").select("rev", F.get(F.col("p.answers"), 0).alias("ptr"))
 
 
 def ptrs_of_addresses(keyed: DataFrame, key: str, arr: str, obs: DataFrame, out: str = "ptr_hosts") -> DataFrame:
@@ -289,7 +289,7 @@ def subhost_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, pre
     hosts = ex.select("host").distinct()
     facts = lookup(hosts, obs, "A", "host", "a")
     facts = lookup(facts, obs, "CNAME", "host", "c")
-    facts = facts.select("host", F.col("a.answers")[0].alias("first_a"), F.col("c.answers")[0].alias("cname"))
+    facts = facts.select("host", F.get(F.col("a.answers"), 0).alias("first_a"), F.get(F.col("c.answers"), 0).alias("cname"))
     facts = facts.withColumn("rev", ipv4_reverse_name("first_a")).join(ptr_names(obs), "rev", "left")
     rows = ex.join(facts, "host", "left")
     agg = []

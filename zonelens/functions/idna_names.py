@@ -6,12 +6,18 @@ are handled by JVM expressions in the callers.
 
 from __future__ import annotations
 
+import sys
+
 import re
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's helpers with the UDFs, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 try:
     import idna as _idna
 except ImportError:  # pragma: no cover - idna ships with the Python install

@@ -18,7 +18,11 @@ from zonelens.operators.suffixes import with_registered_domain
 from zonelens.session import checkpoint_root
 
 CORE_TYPES = ("NS", "SOA", "A")
-EMPTY = F.array().cast("array<string>")
+
+
+def empty_strings():
+    """An empty array<string> literal."""
+    return F.array().cast("array<string>")
 
 
 def type_rows(obs: DataFrame, rtype: str, key: str, out: str, which: str = "pos", as_of=None,
@@ -115,36 +119,43 @@ def cname_targets(obs: DataFrame) -> DataFrame:
     return type_rows(obs, "CNAME", "cur", "c").select("cur", F.get(F.col("c.answers"), 0).alias("next"))
 
 
-def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8, checkpoint_every: int = 4) -> DataFrame:
+def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8, checkpoint_every: int | None = None) -> DataFrame:
     """Final host, chain (start included), hops and has_cname for each distinct ``host``.
 
-    A bounded loop of left joins over the hosts still moving; stops at no
-    CNAME, a self-reference or ``max_hops``. Lineage is cut with a reliable
-    checkpoint every ``checkpoint_every`` hops.
+    Hosts without a CNAME settle in the first join. Only the rest loop: each
+    hop is one left join of the whole chain set to the CNAME edges, with a
+    ``done`` flag, so every step reads the previous one once and the plan stays
+    linear; identical edge scans are shared by exchange reuse. Stops at no
+    CNAME or a self-reference; longer cycles run to ``max_hops``. With
+    ``checkpoint_every`` the chain set is checkpointed to the shared
+    checkpoint folder every that many hops.
     """
     targets = cname_targets(obs)
     start = hosts.select("host").distinct()
-    state = start.select("host", F.col("host").alias("cur"), F.array("host").alias("chain"),
-                         F.lit(0).alias("hops"), F.lit(False).alias("done"))
-    first = start.join(targets.withColumnRenamed("cur", "host"), "host", "left").select(
-        "host", F.col("next").isNotNull().alias("has_cname"))
-    finished = None
-    for step in range(1, max_hops + 1):
-        moving = state.join(targets, "cur", "left")
-        stop = F.col("next").isNull() | (F.col("next") == F.col("cur"))
-        settled = moving.filter(stop).select("host", "cur", "chain", "hops")
-        finished = settled if finished is None else finished.unionByName(settled)
-        state = moving.filter(~stop).select(
-            "host", F.col("next").alias("cur"), F.concat("chain", F.array("next")).alias("chain"),
-            (F.col("hops") + 1).alias("hops"), F.lit(False).alias("done"))
-        if checkpoint_every and step % checkpoint_every == 0 and step < max_hops:
-            checkpoint_root(state.sparkSession)
+    first = start.join(targets.withColumnRenamed("cur", "host"), "host", "left")
+    stop0 = F.col("next").isNull() | (F.col("next") == F.col("host"))
+    settled = first.filter(stop0).select(
+        "host", F.col("host").alias("final_host"), F.array("host").alias("chain"), F.lit(0).alias("hops"),
+        F.col("next").isNotNull().alias("has_cname"))
+    state = first.filter(~stop0).select(
+        "host", F.col("next").alias("cur"), F.array("host", "next").alias("chain"), F.lit(1).alias("hops"),
+        F.lit(False).alias("done"))
+    for step in range(2, max_hops + 1):
+        moved = state.join(targets, "cur", "left")
+        halt = F.col("done") | F.col("next").isNull() | (F.col("next") == F.col("cur"))
+        state = moved.select(
+            "host",
+            F.when(halt, F.col("cur")).otherwise(F.col("next")).alias("cur"),
+            F.when(halt, F.col("chain")).otherwise(F.concat("chain", F.array("next"))).alias("chain"),
+            F.when(halt, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
+            halt.alias("done"),
+        )
+        if checkpoint_every and step % checkpoint_every == 0:
+            checkpoint_root(obs.sparkSession)
             state = state.checkpoint()
-            finished = finished.checkpoint()
-    finished = finished.unionByName(state.select("host", "cur", "chain", "hops"))
-    out = finished.join(first, "host", "left")
-    return out.select("host", F.col("cur").alias("final_host"), "chain", F.col("hops").cast("int").alias("hops"),
-                      F.coalesce("has_cname", F.lit(False)).alias("has_cname"))
+    looped = state.select("host", F.col("cur").alias("final_host"), "chain", "hops", F.lit(True).alias("has_cname"))
+    out = settled.unionByName(looped)
+    return out.select("host", "final_host", "chain", F.col("hops").cast("int").alias("hops"), "has_cname")
 
 
 # ---------------------------------------------------------------- hosts and addresses
@@ -166,10 +177,10 @@ def host_addresses(hosts: DataFrame, obs: DataFrame) -> DataFrame:
     blank = F.col("host") == ""
     return h.select(
         "host",
-        F.when(blank, EMPTY).otherwise(F.coalesce("ra.raw_answers", EMPTY)).alias("a_ips"),
+        F.when(blank, empty_strings()).otherwise(F.coalesce("ra.raw_answers", empty_strings())).alias("a_ips"),
         F.when(blank, F.lit("ERROR")).otherwise(F.col("ra.rcode")).alias("a_rcode"),
         F.when(blank, F.lit(0)).otherwise(F.col("ra.raw_ttl")).cast("int").alias("a_ttl"),
-        F.when(blank, EMPTY).otherwise(F.coalesce("rq.raw_answers", EMPTY)).alias("aaaa_ips"),
+        F.when(blank, empty_strings()).otherwise(F.coalesce("rq.raw_answers", empty_strings())).alias("aaaa_ips"),
         F.when(blank, F.lit("ERROR")).otherwise(F.col("rq.rcode")).alias("aaaa_rcode"),
         F.when(blank, F.lit(0)).otherwise(F.col("rq.raw_ttl")).cast("int").alias("aaaa_ttl"),
     )
@@ -198,7 +209,7 @@ def ptrs_of_addresses(keyed: DataFrame, key: str, arr: str, obs: DataFrame, out:
     ex = keyed.select(key, F.explode(arr).alias("ip")).filter(is_ipv4("ip")).withColumn("rev", ipv4_reverse_name("ip"))
     hit = ex.join(ptr_names(obs), "rev", "inner").filter(F.col("ptr").isNotNull())
     agg = hit.groupBy(key).agg(F.array_sort(F.collect_set("ptr")).alias(out))
-    return keyed.select(key).join(agg, key, "left").withColumn(out, F.coalesce(out, EMPTY))
+    return keyed.select(key).join(agg, key, "left").withColumn(out, F.coalesce(out, empty_strings()))
 
 
 def registered_domains_of_list(keyed: DataFrame, key: str, arr: str, suffixes: DataFrame, out: str) -> DataFrame:
@@ -207,7 +218,7 @@ def registered_domains_of_list(keyed: DataFrame, key: str, arr: str, suffixes: D
     names = ex.select("h").distinct()
     regs = with_registered_domain(names, "h", suffixes, out="_reg", tld_out=None)
     agg = ex.join(regs, "h", "inner").groupBy(key).agg(F.array_sort(F.collect_set("_reg")).alias(out))
-    return keyed.select(key).join(agg, key, "left").withColumn(out, F.coalesce(out, EMPTY))
+    return keyed.select(key).join(agg, key, "left").withColumn(out, F.coalesce(out, empty_strings()))
 
 
 def host_ips(hosts: DataFrame, obs: DataFrame, key: str = "host", with_aaaa: bool = True) -> DataFrame:
@@ -215,9 +226,9 @@ def host_ips(hosts: DataFrame, obs: DataFrame, key: str = "host", with_aaaa: boo
     h = lookup(hosts.select(key).distinct(), obs, "A", key, "ha")
     if with_aaaa:
         h = lookup(h, obs, "AAAA", key, "hq")
-        ips = F.concat(F.coalesce("ha.answers", EMPTY), F.coalesce("hq.answers", EMPTY))
+        ips = F.concat(F.coalesce("ha.answers", empty_strings()), F.coalesce("hq.answers", empty_strings()))
     else:
-        ips = F.coalesce("ha.answers", EMPTY)
+        ips = F.coalesce("ha.answers", empty_strings())
     return h.select(key, ips.alias("ips"))
 
 
@@ -252,9 +263,9 @@ def mx_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, max_hops
     under = F.coalesce(F.col("mx_regdom") == F.col("domain_regdom"), F.lit(False))
     return out.select(
         "domain", "mx_host", F.col("mx_priority").cast("int").alias("mx_priority"), "final_host", "mx_regdom", "mx_tld",
-        F.coalesce("mx_ips", EMPTY).alias("mx_ips"), F.coalesce("ptr_hosts", EMPTY).alias("ptr_hosts"),
-        F.coalesce("ptr_domains", EMPTY).alias("ptr_domains"), under.alias("mx_under_customer"),
-        ((F.size(F.coalesce("mx_ips", EMPTY)) > 0) & (F.size(F.coalesce("ptr_hosts", EMPTY)) == 0)).alias("mx_ptr_missing"),
+        F.coalesce("mx_ips", empty_strings()).alias("mx_ips"), F.coalesce("ptr_hosts", empty_strings()).alias("ptr_hosts"),
+        F.coalesce("ptr_domains", empty_strings()).alias("ptr_domains"), under.alias("mx_under_customer"),
+        ((F.size(F.coalesce("mx_ips", empty_strings())) > 0) & (F.size(F.coalesce("ptr_hosts", empty_strings())) == 0)).alias("mx_ptr_missing"),
     )
 
 
@@ -270,11 +281,11 @@ def ns_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     facts = regs.join(ips, "host", "left").join(ptrs, "host", "left").join(ptr_regs, "host", "left") \
         .withColumnRenamed("host", "ns_host")
     out = d.join(facts, "ns_host", "left")
-    first = F.get(F.coalesce("ns_ips", EMPTY), 0)
+    first = F.get(F.coalesce("ns_ips", empty_strings()), 0)
     return out.select(
-        "domain", "ns_host", "ns_regdom", F.coalesce("ns_ips", EMPTY).alias("ns_ips"),
-        ipv4_int(first).alias("ns_ip_int"), F.coalesce("ns_ptr", EMPTY).alias("ns_ptr"),
-        F.coalesce("ns_ptr_regdom", EMPTY).alias("ns_ptr_regdom"),
+        "domain", "ns_host", "ns_regdom", F.coalesce("ns_ips", empty_strings()).alias("ns_ips"),
+        ipv4_int(first).alias("ns_ip_int"), F.coalesce("ns_ptr", empty_strings()).alias("ns_ptr"),
+        F.coalesce("ns_ptr_regdom", empty_strings()).alias("ns_ptr_regdom"),
     )
 
 
@@ -325,7 +336,7 @@ def service_records(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, cha
         .withColumn("name", F.concat_ws(".", "service", "reg"))
     rows = lookup(ex, obs, "SRV", "name", "s", which="last", as_of=as_of)
     err = F.when(F.col("s").isNull(), F.lit("NO_ANSWER")).when(F.col("s.positive"), F.lit(None)).otherwise(F.col("s.rcode"))
-    return rows.select("domain", "service", F.coalesce("s.raw_answers", EMPTY).alias("records"),
+    return rows.select("domain", "service", F.coalesce("s.raw_answers", empty_strings()).alias("records"),
                        F.col("s.raw_ttl").cast("int").alias("ttl"), err.alias("error"))
 
 
@@ -362,7 +373,7 @@ def apex_records(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, as_of=
     cols = [F.col("domain")]
     for t in APEX_TYPES:
         src = "_txt" if t == "TXT" else t
-        cols.append(F.coalesce(F.col(f"{src}.answers"), EMPTY).alias(t.lower()))
+        cols.append(F.coalesce(F.col(f"{src}.answers"), empty_strings()).alias(t.lower()))
     for t in ("A", "AAAA", "MX", "TXT", "CAA"):
         src = "_txt" if t == "TXT" else t
         cols.append(F.col(f"{src}.ttl").cast("int").alias(f"{t.lower()}_ttl"))
@@ -403,12 +414,25 @@ def ip_discovery(seeds: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     s = s.join(regs, "ptr", "left")
     mx = type_rows(obs, "MX", "domain", "m", which="last")
     s = s.join(mx, "domain", "left")
-    hosts_list = F.transform(F.coalesce("m.answers", EMPTY), lambda a: mx_parts(a)["exchange"])
-    prim = F.when(F.col("m.positive") | (F.size(F.coalesce("m.answers", EMPTY)) > 0), primary_mx("m.answers")["exchange"])
+    hosts_list = F.transform(F.coalesce("m.answers", empty_strings()), lambda a: mx_parts(a)["exchange"])
+    prim = F.when(F.col("m.positive") | (F.size(F.coalesce("m.answers", empty_strings())) > 0), primary_mx("m.answers")["exchange"])
     s = s.withColumn("mx", hosts_list).withColumn("mx_rcode", F.col("m.rcode")).withColumn("mx_host", prim)
     s = lookup(s, obs, "A", "mx_host", "ha")
     s = lookup(s, obs, "AAAA", "mx_host", "hq")
     return s.select(
         "ip", "asn", "ptr", "domain", "mx_rcode", "mx", "mx_host",
-        F.coalesce("ha.raw_answers", EMPTY).alias("mx_host_a"), F.coalesce("hq.raw_answers", EMPTY).alias("mx_host_aaaa"),
+        F.coalesce("ha.raw_answers", empty_strings()).alias("mx_host_a"), F.coalesce("hq.raw_answers", empty_strings()).alias("mx_host_aaaa"),
     )
+
+
+def name_facts(obs: DataFrame, types, which: str = "pos", as_of=None, inclusive: bool = True) -> DataFrame:
+    """One row per name with one row-struct column per record type (lower-case), from one scan.
+
+    ``which`` picks the latest positive row (``pos``), the latest row
+    (``last``) or the positive one falling back to the latest (``chosen``).
+    """
+    idx = latest_answers(obs, types=types, as_of=as_of, inclusive=inclusive)
+    row = F.coalesce("pos", "last") if which == "chosen" else F.col(which)
+    rows = idx.select("rtype", "name", row.alias("row")).filter(F.col("row").isNotNull())
+    wide = rows.groupBy("name").pivot("rtype", list(types)).agg(F.first("row"))
+    return wide.select("name", *[F.col(t).alias(t.lower()) for t in types])

@@ -8,6 +8,8 @@ size-checked broadcast, so the domain side is never shuffled.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +31,25 @@ def rule_keys(suffixes: DataFrame) -> DataFrame:
     )
 
 
+_PREPARED = weakref.WeakKeyDictionary()
+
+
+def prepared_rules(suffixes: DataFrame):
+    """(rule keys, deepest key) for a rule table, computed once per table object."""
+    if suffixes not in _PREPARED:
+        keys = rule_keys(suffixes)
+        max_depth = keys.agg(F.max("depth")).first()[0] or 0
+        _PREPARED[suffixes] = (broadcast_if_small(keys), max_depth)
+    return _PREPARED[suffixes]
+
+
 def with_public_suffix(df: DataFrame, col: str, suffixes: DataFrame, out: str = "suffix_len") -> DataFrame:
     """Adds ``out``: the label count of the public suffix of ``col`` (null with no rule).
 
     An exception rule wins (its suffix drops the rule's first label); otherwise
     the longest of the plain and wildcard matches. A wildcard needs one more label.
     """
-    keys = rule_keys(suffixes)
-    max_depth = keys.agg(F.max("depth")).first()[0] or 0
-    keys = broadcast_if_small(keys)
+    keys, max_depth = prepared_rules(suffixes)
     host = F.lower(_c(col))
     n = F.size(F.split(host, r"\."))
     exc_lens, match_lens, tmp = [], [], []

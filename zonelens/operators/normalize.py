@@ -158,59 +158,85 @@ def _num(tokens, i):
     return F.get(tokens, i).try_cast("int")
 
 
-def parsed_answer(rtype, answer, name):
-    """Compact JSON of the fields of one MX, SOA, CAA, SRV or NAPTR answer.
-
-    A malformed answer (too few fields) keeps its whole text in the host or
-    value field; numbers are null when not numeric.
-    """
+def _fields(answer):
     a = strip_space(answer)
     t = F.split(a, r"\s+")
-    n = F.size(t)
-    rt = _c(rtype)
-    none_i = F.lit(None).cast("int")
-    opts = {"ignoreNullFields": "false"}
+    return a, t, F.size(t)
+
+
+def mx_struct(answer):
+    """preference, exchange (lower-case, no trailing dot) of a raw MX answer; malformed text goes to exchange."""
+    a, t, n = _fields(answer)
     host = F.lower(F.regexp_replace(_tok(t, 1), r"\.+$", ""))
-    mx = F.when(n >= 2, F.struct(_num(t, 0).alias("preference"), host.alias("exchange"))).otherwise(
-        F.struct(none_i.alias("preference"), a.alias("exchange")))
-    soa_ok = n >= 7
-    soa = F.struct(
-        F.when(soa_ok, _tok(t, 0)).otherwise(a).alias("mname"),
-        F.when(soa_ok, _tok(t, 1)).otherwise(F.lit("")).alias("rname"),
-        *[F.when(soa_ok, _num(t, i)).alias(f) for i, f in enumerate(("serial", "refresh", "retry", "expire", "minimum"), start=2)],
+    return F.when(n >= 2, F.struct(_num(t, 0).alias("preference"), host.alias("exchange"))).otherwise(
+        F.struct(F.lit(None).cast("int").alias("preference"), a.alias("exchange")))
+
+
+SOA_NUMBERS = ("serial", "refresh", "retry", "expire", "minimum")
+
+
+def soa_struct(answer, number_type: str = "int"):
+    """mname, rname and the five SOA numbers; malformed text goes to mname."""
+    a, t, n = _fields(answer)
+    ok = n >= 7
+    return F.struct(
+        F.when(ok, _tok(t, 0)).otherwise(a).alias("mname"),
+        F.when(ok, _tok(t, 1)).otherwise(F.lit("")).alias("rname"),
+        *[F.when(ok, F.get(t, i).try_cast(number_type)).alias(f) for i, f in enumerate(SOA_NUMBERS, start=2)],
     )
-    caa_ok = n >= 3
-    caa_value = F.regexp_replace(F.array_join(F.slice(t, 3, 1_000_000), " "), '"', "")
-    caa = F.struct(
-        F.when(caa_ok, _num(t, 0)).alias("flags"),
-        F.when(caa_ok, _tok(t, 1)).otherwise(F.lit("")).alias("tag"),
-        F.when(caa_ok, caa_value).otherwise(a).alias("value"),
+
+
+def caa_struct(answer):
+    """flags, tag, value (quotes removed); malformed text goes to value."""
+    a, t, n = _fields(answer)
+    ok = n >= 3
+    value = F.regexp_replace(F.array_join(F.slice(t, 3, 1_000_000), " "), '"', "")
+    return F.struct(
+        F.when(ok, _num(t, 0)).alias("flags"),
+        F.when(ok, _tok(t, 1)).otherwise(F.lit("")).alias("tag"),
+        F.when(ok, value).otherwise(a).alias("value"),
     )
+
+
+def srv_struct(answer, name):
+    """priority, weight, port, target, and service and proto from the first two labels of ``name``."""
+    a, t, n = _fields(answer)
+    ok = n >= 4
     labels = F.split(_c(name), r"\.")
-    srv_ok = n >= 4
-    srv = F.struct(
-        F.when(srv_ok, _num(t, 0)).alias("priority"),
-        F.when(srv_ok, _num(t, 1)).alias("weight"),
-        F.when(srv_ok, _num(t, 2)).alias("port"),
-        F.when(srv_ok, _tok(t, 3)).otherwise(a).alias("target"),
+    return F.struct(
+        F.when(ok, _num(t, 0)).alias("priority"),
+        F.when(ok, _num(t, 1)).alias("weight"),
+        F.when(ok, _num(t, 2)).alias("port"),
+        F.when(ok, _tok(t, 3)).otherwise(a).alias("target"),
         F.coalesce(F.get(labels, 0), F.lit("")).alias("service"),
         F.coalesce(F.get(labels, 1), F.lit("")).alias("proto"),
     )
-    naptr_ok = n >= 6
-    naptr = F.struct(
-        F.when(naptr_ok, _num(t, 0)).alias("order"),
-        F.when(naptr_ok, _num(t, 1)).alias("preference"),
-        F.when(naptr_ok, _tok(t, 2)).otherwise(F.lit("")).alias("flags"),
-        F.when(naptr_ok, _tok(t, 3)).otherwise(F.lit("")).alias("services"),
-        F.when(naptr_ok, _tok(t, 4)).otherwise(F.lit("")).alias("regexp"),
-        F.when(naptr_ok, _tok(t, 5)).otherwise(a).alias("replacement"),
+
+
+def naptr_struct(answer):
+    """order, preference, flags, services, regexp, replacement; malformed text goes to replacement."""
+    a, t, n = _fields(answer)
+    ok = n >= 6
+    return F.struct(
+        F.when(ok, _num(t, 0)).alias("order"),
+        F.when(ok, _num(t, 1)).alias("preference"),
+        F.when(ok, _tok(t, 2)).otherwise(F.lit("")).alias("flags"),
+        F.when(ok, _tok(t, 3)).otherwise(F.lit("")).alias("services"),
+        F.when(ok, _tok(t, 4)).otherwise(F.lit("")).alias("regexp"),
+        F.when(ok, _tok(t, 5)).otherwise(a).alias("replacement"),
     )
+
+
+def parsed_answer(rtype, answer, name):
+    """Compact JSON of the typed fields of one MX, SOA, CAA, SRV or NAPTR answer (nulls written out)."""
+    rt = _c(rtype)
+    opts = {"ignoreNullFields": "false"}
     return (
-        F.when(rt == "MX", F.to_json(mx, opts))
-        .when(rt == "SOA", F.to_json(soa, opts))
-        .when(rt == "CAA", F.to_json(caa, opts))
-        .when(rt == "SRV", F.to_json(srv, opts))
-        .when(rt == "NAPTR", F.to_json(naptr, opts))
+        F.when(rt == "MX", F.to_json(mx_struct(answer), opts))
+        .when(rt == "SOA", F.to_json(soa_struct(answer), opts))
+        .when(rt == "CAA", F.to_json(caa_struct(answer), opts))
+        .when(rt == "SRV", F.to_json(srv_struct(answer, name), opts))
+        .when(rt == "NAPTR", F.to_json(naptr_struct(answer), opts))
     )
 
 

@@ -20,11 +20,17 @@ DEFAULT_CONF = {
 }
 
 
+# Driver memory of a local-mode session, where the driver also runs the tasks.
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(app: str = "zonelens", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the defaults above plus ``conf``."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelens.session import checkpoint_root
+from zonelens.session import materialize
 
 
 def global_rank(df: DataFrame, order, out: str = "rank") -> DataFrame:
     """Adds ``out``: 1-based position of each row in the total ``order`` (ties must be broken by ``order``).
 
-    The sorted rows are checkpointed so the per-partition counts and the
-    numbering read the same partitions.
+    The sorted rows are written once with their partition number as a column,
+    so the per-partition counts and the numbering read the same assignment.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ordered = materialize(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "ranked")
     local = ordered.withColumn("_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from zonelens.functions.answers import mx_parts, primary_mx
 from zonelens.functions.hosts import clean_host, strip_space
 from zonelens.operators.answers import latest_answers
 from zonelens.operators.suffixes import with_registered_domain
-from zonelens.session import checkpoint_root
+from zonelens.session import materialize
 
 CORE_TYPES = ("NS", "SOA", "A")
 
@@ -151,8 +151,7 @@ def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8, checkpoin
             halt.alias("done"),
         )
         if checkpoint_every and step % checkpoint_every == 0:
-            checkpoint_root(obs.sparkSession)
-            state = state.checkpoint()
+            state = materialize(state, "cname-chains")
     looped = state.select("host", F.col("cur").alias("final_host"), "chain", "hops", F.lit(True).alias("has_cname"))
     out = settled.unionByName(looped)
     return out.select("host", "final_host", "chain", F.col("hops").cast("int").alias("hops"), "has_cname")
@@ -233,13 +232,19 @@ def host_ips(hosts: DataFrame, obs: DataFrame, key: str = "host", with_aaaa: boo
 
 
 def mx_host_profiles(hosts: DataFrame, obs: DataFrame, suffixes: DataFrame, max_hops: int = 8) -> DataFrame:
-    """Per distinct MX host: final host after CNAMEs, its registrable domain and TLD, addresses, PTRs."""
+    """Per distinct MX host: final host after CNAMEs, its registrable domain and TLD, addresses, PTRs.
+
+    The CNAME chains and the address lists feed several branches, so each is
+    materialized once (as Parquet in the shared checkpoint folder) instead of being
+    re-planned and recomputed in every branch.
+    """
     h = hosts.select("host").distinct()
-    chains = follow_cnames(h, obs, max_hops).select("host", "final_host")
+    chains = materialize(follow_cnames(h, obs, max_hops).select("host", "final_host"), "mx-chains")
     finals = chains.select("final_host").distinct()
     regs = with_registered_domain(finals, "final_host", suffixes, out="mx_regdom", tld_out="mx_tld")
     ips = host_ips(finals.withColumnRenamed("final_host", "host"), obs).withColumnRenamed("host", "final_host") \
         .withColumnRenamed("ips", "mx_ips")
+    ips = materialize(ips, "mx-addresses")
     ptrs = ptrs_of_addresses(ips, "final_host", "mx_ips", obs, "ptr_hosts")
     ptr_regs = registered_domains_of_list(ptrs, "final_host", "ptr_hosts", suffixes, "ptr_domains")
     facts = regs.join(ips, "final_host", "left").join(ptrs, "final_host", "left").join(ptr_regs, "final_host", "left")
@@ -275,7 +280,7 @@ def ns_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     d = d.select("domain", F.array_min("n.answers").alias("ns_host"))
     hosts = d.select(F.col("ns_host").alias("host")).distinct()
     regs = with_registered_domain(hosts, "host", suffixes, out="ns_regdom", tld_out=None)
-    ips = host_ips(hosts, obs, with_aaaa=False).withColumnRenamed("ips", "ns_ips")
+    ips = materialize(host_ips(hosts, obs, with_aaaa=False).withColumnRenamed("ips", "ns_ips"), "ns-addresses")
     ptrs = ptrs_of_addresses(ips, "host", "ns_ips", obs, "ns_ptr")
     ptr_regs = registered_domains_of_list(ptrs, "host", "ns_ptr", suffixes, "ns_ptr_regdom")
     facts = regs.join(ips, "host", "left").join(ptrs, "host", "left").join(ptr_regs, "host", "left") \

@@ -21,7 +21,7 @@ from zonelens.operators import resolve as R
 from zonelens.operators.posture import latest_captures
 from zonelens.operators.resolve import empty_strings
 from zonelens.operators.suffixes import with_registered_domain
-from zonelens.session import checkpoint_root, work_dir
+from zonelens.session import materialize, work_dir
 from zonelens.sources.dimensions import write_dataset
 from zonelens.tables import loader
 
@@ -86,7 +86,7 @@ def profile_parts(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: D
     parts["dnssec"] = P.dnssec_presence(d, obs, suffixes)
     parts["caa"] = P.caa_issuers(d, obs)
     parts["sec"] = P.security_txt(d, suffixes, captures)
-    return {name: part.checkpoint() for name, part in parts.items()}
+    return {name: materialize(part, f"profile-{name}") for name, part in parts.items()}
 
 
 def ptr_columns(apex: DataFrame, obs: DataFrame) -> DataFrame:
@@ -111,21 +111,21 @@ def expand_domains(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures:
                    detail: bool = False) -> DataFrame:
     """The expanded profile of the domains in ``d`` (``domain``, ``source``); ``detail`` adds the detailed columns."""
     d = with_registered_domain(d, "domain", suffixes, out="registered_domain", tld_out=None)
-    checkpoint_root(d.sparkSession)
-    d = d.checkpoint()
+    d = materialize(d, "profile-domains")
     parts = profile_parts(d, obs, suffixes, captures, as_of)
-    ptr = ptr_columns(parts["apex"], obs).checkpoint()
-    banners = banner_columns(parts["mx"], captures).checkpoint()
+    ptr = materialize(ptr_columns(parts["apex"], obs), "profile-ptr")
+    banners = materialize(banner_columns(parts["mx"], captures), "profile-banners")
     mx_rows = parts["mx"]
     certs_in = mx_rows.select("domain", "mx_host", "mx_under_customer").join(
         parts["sts"].select("domain", "has_mta_sts"), "domain", "full_outer")
     certs_in = certs_in.filter(F.coalesce("mx_under_customer", F.lit(False)) | F.coalesce("has_mta_sts", F.lit(False)))
     certs_in = certs_in.join(d.select("domain", F.col("registered_domain").alias("reg")), "domain")
-    certs = P.cert_health(certs_in, captures, as_of).checkpoint()
+    certs = materialize(P.cert_health(certs_in, captures, as_of), "profile-certs")
     chains = None
     if detail:
         chains = R.follow_cnames(mx_rows.select(F.col("mx_host").alias("host")).distinct(), obs).select(
-            F.col("host").alias("mx_host"), F.col("chain").alias("mx_cname_chain")).checkpoint()
+            F.col("host").alias("mx_host"), F.col("chain").alias("mx_cname_chain"))
+        chains = materialize(chains, "profile-chains")
     j = d
     for name in ("core", "apex", "facts", "srv", "sub", "ns", "txt", "sts", "dnssec", "caa", "sec"):
         j = j.join(parts[name], "domain", "left")
@@ -318,8 +318,7 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     t = loader(spark, root)
     obs, suffixes, state = t("observations"), t("suffixes"), t("domain_state")
     d = scanned_domains(t("domains"))
-    checkpoint_root(spark)
-    d = d.checkpoint()
+    d = materialize(d, "profile-domains")
     status = scan_status(d, obs, as_of)
     profiles = expand_domains(d.select("domain", "source"), obs, suffixes, t("host_captures"), as_of)
     profiles = profiles.join(d.select("domain", "dataset"), "domain")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonelens.operators.changes import TRACKED, change_deltas
 from zonelens.operators.normalize import worklist_domains
 from zonelens.schemas import DOMAINS
-from zonelens.session import work_dir
+from zonelens.session import materialize, work_dir
 from zonelens.streaming.common import run_once, table_stream
 from zonelens.tables import loader
 
@@ -49,7 +49,7 @@ def track_batch(spark: SparkSession, base: str, obs: DataFrame, initial: DataFra
 
     def write(batch: DataFrame, batch_id: int) -> None:
         state = _state_version(spark, base, initial, batch_id)
-        deltas = change_deltas(worklist_domains(batch), obs, state, suffixes).checkpoint()
+        deltas = materialize(change_deltas(worklist_domains(batch), obs, state, suffixes), "stream-deltas")
         deltas.write.mode("overwrite").parquet(f"{base}/deltas/batch_id={batch_id}")
         update_state(state, deltas, as_of).write.mode("overwrite").parquet(f"{base}/state/v={batch_id}")
 

@@ -43,10 +43,11 @@ def riskiest_order():
 
 
 def cloud_order():
-    """Class cdn first, then the narrowest range, null class last, then provider."""
+    """Class cdn first, then the narrowest range, null class last, then provider (nulls last)."""
     cls = F.col("class")
     return F.struct(
-        F.coalesce(cls != "cdn", F.lit(True)), F.col("end_int") - F.col("start_int"), cls.isNull(), F.col("provider"),
+        F.coalesce(cls != "cdn", F.lit(True)), F.col("end_int") - F.col("start_int"), cls.isNull(),
+        F.col("provider").isNull(), F.col("provider"),
     )
 
 

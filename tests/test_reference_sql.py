@@ -26,6 +26,8 @@ CASES = [
     (network.ip_cloud_job, reference_sql.IP_CLOUD_SQL),
     (network.ip_reputation_job, reference_sql.IP_REPUTATION_SQL),
     (network.ip_network_risk_job, IP_NETWORK_RISK_SQL),
+    (resolution.answer_changes_job, reference_sql.ANSWER_CHANGES_SQL),
+    (resolution.reverse_lookup_job, reference_sql.REVERSE_LOOKUP_SQL),
 ]
 
 
@@ -54,3 +56,17 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
     want = con.execute(sql).df()
     assert list(want.columns) == list(got.columns)
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_status_matches_reference_sql_on_ascii_domains(spark, data_dir, folder):
+    """The SQL has no IDNA, so the comparison covers the domains that need none."""
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, folder)
+    got = resolution.classify_status_job(spark, root).select("domain", "status", "reason") \
+        .filter(~F.col("domain").contains("xn--")).toPandas()
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
+    assert _rows(got) == _rows(con.execute(reference_sql.CLASSIFY_STATUS_ASCII_SQL).df())

@@ -133,3 +133,70 @@ from feed_events
 where dataset = 'threats' and (status is not null or records_json is not null)
   and ingested_at >= timestamp '2027-01-01 00:00:00' - interval 6 hour and ingested_at < timestamp '2027-01-01 00:00:00'
 """
+
+_KEYED = """
+obs as (
+  select upper(regexp_replace(rtype, '^\\s+|\\s+$', '', 'g')) as rtype,
+         lower(regexp_replace(regexp_replace(name, '^\\s+|\\s+$', '', 'g'), '\\.+$', '')) as name,
+         rcode, answers, ttl, observed_at, seq,
+         rcode = 'NOERROR' and coalesce(len(answers), 0) > 0 as positive
+  from observations
+)"""
+
+# Status per cleaned ASCII worklist domain from its NS, SOA and A rows.
+CLASSIFY_STATUS_ASCII_SQL = f"""
+with {_KEYED},
+d as (select distinct {_CLEAN} as domain from domains),
+dd as (select domain from d where domain is not null and domain <> '' and not regexp_matches(domain, '[^\\x00-\\x7F]')),
+chosen as (
+  select rtype, name,
+         coalesce(arg_max(struct_pack(rcode := rcode, positive := positive), struct_pack(o := observed_at, s := seq))
+                    filter (where positive),
+                  arg_max(struct_pack(rcode := rcode, positive := positive), struct_pack(o := observed_at, s := seq))) as c
+  from obs where rtype in ('NS', 'SOA', 'A') group by 1, 2),
+w as (
+  select dd.domain,
+    max(case when c.rtype = 'NS' then c.c.rcode end) as ns_rc, bool_or(case when c.rtype = 'NS' then c.c.positive end) as ns_p,
+    max(case when c.rtype = 'SOA' then c.c.rcode end) as soa_rc, bool_or(case when c.rtype = 'SOA' then c.c.positive end) as soa_p,
+    max(case when c.rtype = 'A' then c.c.rcode end) as a_rc, bool_or(case when c.rtype = 'A' then c.c.positive end) as a_p
+  from dd left join chosen c on c.name = dd.domain group by dd.domain)
+select domain,
+  case when coalesce(ns_p, false) or coalesce(soa_p, false) or coalesce(a_p, false) then 'alive'
+       when ns_rc = 'NXDOMAIN' and soa_rc = 'NXDOMAIN' and a_rc = 'NXDOMAIN' then 'dormant' else 'needs_retry' end as status,
+  case when coalesce(ns_p, false) or coalesce(soa_p, false) or coalesce(a_p, false) then null
+       when ns_rc = 'NXDOMAIN' and soa_rc = 'NXDOMAIN' and a_rc = 'NXDOMAIN' then null
+       when ns_rc = 'SERVFAIL' and soa_rc = 'SERVFAIL' and a_rc = 'SERVFAIL' then 'all_servfail'
+       when ns_rc = 'TIMEOUT' and soa_rc = 'TIMEOUT' and a_rc = 'TIMEOUT' then 'all_timeout' else 'all_failed' end as reason
+from w
+"""
+
+# Changed flag per key between the latest rows at 2027-01-01 and at 2026-11-15.
+ANSWER_CHANGES_SQL = f"""
+with {_KEYED},
+k as (
+  select rtype, name,
+    arg_max(struct_pack(r := rcode, a := list_sort(list_transform(coalesce(answers, []), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')))),
+            struct_pack(o := observed_at, s := seq)) filter (where observed_at <= timestamp '2027-01-01') as cur,
+    arg_max(struct_pack(r := rcode, a := list_sort(list_transform(coalesce(answers, []), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')))),
+            struct_pack(o := observed_at, s := seq)) filter (where observed_at <= timestamp '2026-11-15') as prev
+  from obs group by 1, 2)
+select rtype, name, prev is null or cur.r is distinct from prev.r or cur.a is distinct from prev.a as changed
+from k where cur is not null
+"""
+
+# PTR host of every address in A answers.
+REVERSE_LOOKUP_SQL = f"""
+with {_KEYED},
+ips as (select distinct regexp_replace(a, '^\\s+|\\s+$', '', 'g') as ip
+        from (select unnest(answers) as a from obs where rtype = 'A') where a is not null),
+v as (select ip, regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){{3}}') as ok,
+             split_part(ip, '.', 4) || '.' || split_part(ip, '.', 3) || '.' || split_part(ip, '.', 2) || '.' || split_part(ip, '.', 1) || '.in-addr.arpa' as rev
+      from ips),
+p as (select name, arg_max(struct_pack(a := answers, r := rcode, t := ttl), struct_pack(o := observed_at, s := seq)) as l
+      from obs where rtype = 'PTR' group by name)
+select v.ip,
+  case when not v.ok then '' else coalesce(lower(regexp_replace(regexp_replace(p.l.a[1], '^\\s+|\\s+$', '', 'g'), '\\.+$', '')), '') end as ptr,
+  case when not v.ok then 'ERROR' else p.l.r end as rcode,
+  case when not v.ok then 0 else p.l.t end as ttl
+from v left join p on v.ok and p.name = v.rev
+"""

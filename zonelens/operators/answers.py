@@ -8,6 +8,8 @@ before the shuffle.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,12 +61,10 @@ def _row():
     return F.struct(*[F.col(c) for c in ROW_FIELDS])
 
 
-def latest_answers(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None) -> DataFrame:
-    """Per (rtype, name): ``last``, the latest row, and ``pos``, the latest positive row.
+_STORES = weakref.WeakKeyDictionary()
 
-    Latest means greatest ``(observed_at, seq)``; replayed rows share ``seq`` and
-    are equal, so either copy serves.
-    """
+
+def _aggregate_latest(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None) -> DataFrame:
     norm = observations_for(obs, types, as_of, inclusive, ttl_floors)
     order = F.struct("observed_at", "seq")
     return norm.groupBy("rtype", "name").agg(
@@ -73,6 +73,38 @@ def latest_answers(obs: DataFrame, types=None, as_of=None, inclusive: bool = Tru
     )
 
 
+def latest_answers(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None) -> DataFrame:
+    """Per (rtype, name): ``last``, the latest row, and ``pos``, the latest positive row.
+
+    Latest means greatest ``(observed_at, seq)``; replayed rows share ``seq`` and
+    are equal, so either copy serves. When ``share_answer_store`` has stored
+    the answers of ``obs``, unbounded lookups read that store's partitions of
+    the wanted types instead of aggregating again.
+    """
+    store = _STORES.get(obs)
+    if store is not None and as_of is None and inclusive and ttl_floors is None:
+        return store if types is None else store.filter(F.col("rtype").isin(*types))
+    return _aggregate_latest(obs, types, as_of, inclusive, ttl_floors)
+
+
+def share_answer_store(obs: DataFrame) -> DataFrame:
+    """Aggregate the latest answers of every key of ``obs`` once and serve later lookups from them.
+
+    The store is written as Parquet partitioned by record type under the
+    shared checkpoint folder, so each lookup scans one type's partition.
+    Jobs that resolve many types (profiles, change tracking) call this first.
+    """
+    from zonelens.session import work_dir
+
+    if obs in _STORES:
+        return _STORES[obs]
+    path = work_dir(obs.sparkSession, "answers")
+    _aggregate_latest(obs).write.mode("overwrite").partitionBy("rtype").parquet(path)
+    store = obs.sparkSession.read.parquet(path).select("rtype", "name", "last", "pos")
+    _STORES[obs] = store
+    return store
+
+
 def answers_of(index: DataFrame, rtype: str, which: str = "pos", prefix: str | None = None) -> DataFrame:
     """One type's rows of an answer index as flat columns keyed by ``name``."""
     prefix = prefix or rtype.lower()

@@ -28,3 +28,24 @@ def top_one(df: DataFrame, keys, order, values, name: str = "best", largest: boo
     """
     pick = F.max_by if largest else F.min_by
     return df.groupBy(*keys).agg(pick(values, order).alias(name))
+
+
+# Left rows per key above which a join key counts as hot.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_shared_key(left: DataFrame, right: DataFrame, key: str, how: str = "left", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Join many ``left`` rows to the one ``right`` row of their key, with hot keys split off.
+
+    A shared mail host or address can carry a third of all rows. Keys with more
+    than ``hot_rows`` left rows are found by a partially aggregated count; there
+    are at most ``len(left) / hot_rows`` of them, so their ``right`` rows (one
+    per key) are broadcast and the hot left rows join where they are, without
+    a shuffle. All other keys take an ordinary shuffle join.
+    """
+    hot = left.groupBy(key).count().filter(F.col("count") > hot_rows).select(key)
+    hot = F.broadcast(hot)
+    hot_left = left.join(hot, key, "left_semi")
+    cold_left = left.join(hot, key, "left_anti")
+    hot_right = right.join(hot, key, "left_semi")
+    return hot_left.join(F.broadcast(hot_right), key, how).unionByName(cold_left.join(right, key, how))

@@ -14,6 +14,7 @@ from zonelens.functions.addresses import first_ipv4, ipv4_int, ipv4_reverse_name
 from zonelens.functions.answers import mx_parts, primary_mx
 from zonelens.functions.hosts import clean_host, strip_space
 from zonelens.operators.answers import latest_answers
+from zonelens.operators.joins import join_shared_key
 from zonelens.operators.suffixes import with_registered_domain
 from zonelens.session import materialize
 
@@ -102,7 +103,7 @@ def nearest_soa(domains: DataFrame, obs: DataFrame) -> DataFrame:
     n = F.size(labels)
     anc = rest.filter(n > 1).select("domain", F.explode(F.sequence(F.lit(1), n - 1)).alias("depth"))
     anc = anc.withColumn("cand", F.array_join(F.slice(labels, F.col("depth") + 1, n - F.col("depth")), "."))
-    hit = anc.join(pos, "cand", "inner")
+    hit = join_shared_key(anc, pos, "cand", "inner")
     best = hit.groupBy("domain").agg(F.min_by(F.struct("cand", "depth", "soa_text"), "depth").alias("b"))
     up = rest.join(best, "domain", "left").select(
         "domain", F.col("b.cand").alias("soa_owner"), F.col("b.depth").cast("int").alias("depth"), F.col("b.soa_text").alias("soa"))
@@ -206,7 +207,7 @@ def ptr_names(obs: DataFrame) -> DataFrame:
 def ptrs_of_addresses(keyed: DataFrame, key: str, arr: str, obs: DataFrame, out: str = "ptr_hosts") -> DataFrame:
     """Per key, sorted distinct PTR hosts of the IPv4 addresses in array ``arr``."""
     ex = keyed.select(key, F.explode(arr).alias("ip")).filter(is_ipv4("ip")).withColumn("rev", ipv4_reverse_name("ip"))
-    hit = ex.join(ptr_names(obs), "rev", "inner").filter(F.col("ptr").isNotNull())
+    hit = join_shared_key(ex, ptr_names(obs), "rev", "inner").filter(F.col("ptr").isNotNull())
     agg = hit.groupBy(key).agg(F.array_sort(F.collect_set("ptr")).alias(out))
     return keyed.select(key).join(agg, key, "left").withColumn(out, F.coalesce(out, empty_strings()))
 
@@ -262,9 +263,10 @@ def mx_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, max_hops
     """Primary mail exchanger per domain with its final host, domain, TLD, addresses and reverse names."""
     prim = primary_mx_of(domains, obs)
     prim = with_registered_domain(prim, "domain", suffixes, out="domain_regdom", tld_out=None)
+    prim = materialize(prim, "mx-primary")
     hosts = prim.select(F.col("mx_host").alias("host")).distinct()
     facts = mx_host_profiles(hosts, obs, suffixes, max_hops).withColumnRenamed("host", "mx_host")
-    out = prim.join(facts, "mx_host", "left")
+    out = join_shared_key(prim, facts, "mx_host")
     under = F.coalesce(F.col("mx_regdom") == F.col("domain_regdom"), F.lit(False))
     return out.select(
         "domain", "mx_host", F.col("mx_priority").cast("int").alias("mx_priority"), "final_host", "mx_regdom", "mx_tld",
@@ -277,7 +279,7 @@ def mx_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, max_hops
 def ns_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataFrame:
     """First (smallest) name server per domain: its domain, addresses, first address as integer and PTRs."""
     d = lookup(domains.select("domain"), obs, "NS", "domain", "n").filter(F.col("n").isNotNull())
-    d = d.select("domain", F.array_min("n.answers").alias("ns_host"))
+    d = materialize(d.select("domain", F.array_min("n.answers").alias("ns_host")), "ns-first")
     hosts = d.select(F.col("ns_host").alias("host")).distinct()
     regs = with_registered_domain(hosts, "host", suffixes, out="ns_regdom", tld_out=None)
     ips = materialize(host_ips(hosts, obs, with_aaaa=False).withColumnRenamed("ips", "ns_ips"), "ns-addresses")
@@ -285,7 +287,7 @@ def ns_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     ptr_regs = registered_domains_of_list(ptrs, "host", "ns_ptr", suffixes, "ns_ptr_regdom")
     facts = regs.join(ips, "host", "left").join(ptrs, "host", "left").join(ptr_regs, "host", "left") \
         .withColumnRenamed("host", "ns_host")
-    out = d.join(facts, "ns_host", "left")
+    out = join_shared_key(d, facts, "ns_host")
     first = F.get(F.coalesce("ns_ips", empty_strings()), 0)
     return out.select(
         "domain", "ns_host", "ns_regdom", F.coalesce("ns_ips", empty_strings()).alias("ns_ips"),

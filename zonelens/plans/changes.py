@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelens.operators import changes as C
+from zonelens.operators.answers import share_answer_store
 from zonelens.operators.normalize import worklist_domains
 from zonelens.tables import loader
 
@@ -15,13 +16,17 @@ RUN_AS_OF = 1798761600
 def domain_signatures_job(spark: SparkSession, root: str) -> DataFrame:
     """Infrastructure signature per worklist domain."""
     t = loader(spark, root)
-    return C.domain_signatures(worklist_domains(t("domains")), t("observations"), t("suffixes"))
+    obs = t("observations")
+    share_answer_store(obs)
+    return C.domain_signatures(worklist_domains(t("domains")), obs, t("suffixes"))
 
 
 def change_deltas_job(spark: SparkSession, root: str) -> DataFrame:
     """Deltas for new, reactivated or changed worklist domains against stored state."""
     t = loader(spark, root)
-    return C.change_deltas(worklist_domains(t("domains")), t("observations"), t("domain_state"), t("suffixes"))
+    obs = t("observations")
+    share_answer_store(obs)
+    return C.change_deltas(worklist_domains(t("domains")), obs, t("domain_state"), t("suffixes"))
 
 
 def apply_deltas_state_job(spark: SparkSession, root: str, as_of: int = RUN_AS_OF) -> DataFrame:

@@ -3,8 +3,8 @@
 The profile is one row per worklist domain, composed by left joins on
 ``domain`` of the resolution, posture and risk operators. Work on shared hosts
 (mail exchangers, name servers, addresses) happens once per distinct host inside
-those operators. The domain list is checkpointed once so its cleaning is not
-repeated by every branch.
+those operators. The domain list and each part are written once as Parquet so nothing is
+recomputed by every branch.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from zonelens.operators import changes as C
 from zonelens.operators import normalize as NZ
 from zonelens.operators import posture as P
 from zonelens.operators import resolve as R
+from zonelens.operators.answers import share_answer_store
 from zonelens.operators.posture import latest_captures
 from zonelens.operators.resolve import empty_strings
 from zonelens.operators.suffixes import with_registered_domain
@@ -275,15 +276,19 @@ DETAIL_COLUMNS = (
 def expanded_profiles_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataFrame:
     """The 83-column expanded profile of every worklist domain."""
     t = loader(spark, root)
+    obs = t("observations")
+    share_answer_store(obs)
     d = scanned_domains(t("domains")).select("domain", "source")
-    return expand_domains(d, t("observations"), t("suffixes"), t("host_captures"), as_of)
+    return expand_domains(d, obs, t("suffixes"), t("host_captures"), as_of)
 
 
 def detailed_profile_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataFrame:
     """The detailed profile (expanded plus seventeen columns) of every worklist domain."""
     t = loader(spark, root)
+    obs = t("observations")
+    share_answer_store(obs)
     d = scanned_domains(t("domains")).select("domain", "source")
-    return expand_domains(d, t("observations"), t("suffixes"), t("host_captures"), as_of, detail=True)
+    return expand_domains(d, obs, t("suffixes"), t("host_captures"), as_of, detail=True)
 
 
 def retry_records(status: DataFrame) -> DataFrame:
@@ -317,6 +322,7 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     """
     t = loader(spark, root)
     obs, suffixes, state = t("observations"), t("suffixes"), t("domain_state")
+    share_answer_store(obs)
     d = scanned_domains(t("domains"))
     d = materialize(d, "profile-domains")
     status = scan_status(d, obs, as_of)

@@ -10,11 +10,13 @@ from zonelens.functions.hosts import last_label
 from zonelens.operators import normalize as NZ
 from zonelens.operators import posture as P
 from zonelens.operators import resolve as R
-from zonelens.operators.answers import normalize_observations
+from zonelens.operators.answers import normalize_observations, share_answer_store
+from zonelens.operators.joins import join_shared_key
 from zonelens.operators.ranking import global_rank, top_k
 from zonelens.operators.risk import ip_cloud, ip_network_risk
 from zonelens.operators.suffixes import with_suffix_text
 from zonelens.plans.network import domain_addresses
+from zonelens.session import materialize
 from zonelens.tables import loader
 
 
@@ -124,7 +126,9 @@ def throughput_report_job(spark: SparkSession, root: str, target_qps: float = 10
 def mail_provider_share_job(spark: SparkSession, root: str) -> DataFrame:
     """Domains per mail-provider domain from primary MX hosts, with share and rank."""
     t = loader(spark, root)
-    mx = R.mx_profile(NZ.worklist_domains(t("domains")), t("observations"), t("suffixes")).select("domain", "mx_regdom")
+    obs = t("observations")
+    share_answer_store(obs)
+    mx = R.mx_profile(NZ.worklist_domains(t("domains")), obs, t("suffixes")).select("domain", "mx_regdom")
     per = mx.groupBy("mx_regdom").agg(F.count("*").cast("bigint").alias("domains"))
     total = mx.agg(F.count("*").alias("_total"))
     per = per.crossJoin(F.broadcast(total)).withColumn("share", F.col("domains") / F.col("_total")).drop("_total")
@@ -144,9 +148,9 @@ def top_nameserver_hosts_job(spark: SparkSession, root: str, k: int = 20) -> Dat
 def hosting_by_cloud_job(spark: SparkSession, root: str) -> DataFrame:
     """Worklist domains and addresses per cloud provider and class of their web addresses."""
     t = loader(spark, root)
-    pairs = domain_addresses(NZ.worklist_domains(t("domains")), t("observations"))
+    pairs = materialize(domain_addresses(NZ.worklist_domains(t("domains")), t("observations")), "domain-addresses")
     cloud = ip_cloud(pairs.select("ip", "ip_int").distinct(), t("range_labels"))
-    rows = pairs.join(cloud, "ip")
+    rows = join_shared_key(pairs, cloud, "ip", "inner")
     return rows.groupBy("cloud_provider", "cloud_class").agg(
         F.countDistinct("domain").cast("bigint").alias("domains"), F.countDistinct("ip").cast("bigint").alias("ips"))
 

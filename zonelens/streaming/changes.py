@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonelens.operators.answers import share_answer_store
 from zonelens.operators.changes import TRACKED, change_deltas
 from zonelens.operators.normalize import worklist_domains
 from zonelens.schemas import DOMAINS
@@ -61,6 +62,8 @@ def track_changes_stream_job(spark: SparkSession, root: str, as_of: int = 179876
     t = loader(spark, root)
     base = work_dir(spark, "track_changes")
     stream = table_stream(spark, root, "domains", DOMAINS)
-    writer = stream.writeStream.foreachBatch(track_batch(spark, base, t("observations"), t("domain_state"), t("suffixes"), as_of))
+    obs = t("observations")
+    share_answer_store(obs)
+    writer = stream.writeStream.foreachBatch(track_batch(spark, base, obs, t("domain_state"), t("suffixes"), as_of))
     run_once(writer, f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/deltas").select("domain", "is_new", "reactivated", "changed_records")

@@ -90,3 +90,12 @@ def build_brand_catalogs(watch: DataFrame, obs: DataFrame) -> DataFrame:
         F.lit("cname").alias("kind"), "brand", last_two_labels(F.get(F.col("r.answers"), 0)).alias("value"))
     out = ns.unionByName(mx).unionByName(cn).filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
     return out.orderBy("kind", "brand", "value")
+
+
+def write_graph(domain_nodes: DataFrame, ip_nodes: DataFrame, edges: DataFrame, root: str, batch_id) -> None:
+    """Write the three graph tables under ``root``, each replaced as a whole for ``batch_id``."""
+    from zonelens.sources.dimensions import write_dataset
+
+    write_dataset(domain_nodes, "domain_nodes", root, batch_id)
+    write_dataset(ip_nodes, "ip_nodes", root, batch_id)
+    write_dataset(edges, "edges", root, batch_id)

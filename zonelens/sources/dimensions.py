@@ -82,3 +82,18 @@ def load_catalogs(spark: SparkSession, sources: dict, root: str, version: str) -
         df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{kind}/version={version}")
         counts[kind] = n
     return counts
+
+
+def replace_catalogs(catalogs: DataFrame, root: str, version: str, kinds=("ns", "mx", "cname")) -> dict:
+    """Write each kind of ``(kind, brand, value)`` catalog rows as a new version and report row counts.
+
+    A kind with no rows writes nothing, so its previous version stays the current one.
+    """
+    counts = {}
+    for kind in kinds:
+        rows = catalogs.filter(F.col("kind") == kind).select("brand", "value")
+        n = rows.count()
+        if n:
+            rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{kind}/version={version}")
+        counts[kind] = n
+    return counts

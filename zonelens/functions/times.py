@@ -26,3 +26,12 @@ def micros(col) -> Column:
 
 def epoch_seconds(col) -> Column:
     return F.unix_seconds(_c(col).cast("timestamp"))
+
+
+def epoch_of(value) -> float:
+    """Epoch seconds of zone-less UTC text, a datetime, or a number (returned as it is)."""
+    if isinstance(value, (int, float)):
+        return float(value)
+    if not isinstance(value, _dt.datetime):
+        value = _dt.datetime.fromisoformat(str(value))
+    return value.replace(tzinfo=_dt.timezone.utc).timestamp()

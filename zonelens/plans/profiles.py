@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.functions.addresses import ipv4_int, ipv4_reverse_name
-from zonelens.functions.times import epoch_seconds, ts
+from zonelens.functions.times import epoch_of, epoch_seconds, ts
 from zonelens.operators import changes as C
 from zonelens.operators import normalize as NZ
 from zonelens.operators import posture as P
@@ -109,11 +109,16 @@ def banner_columns(mx: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def expand_domains(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: DataFrame, as_of=SCAN_AS_OF,
-                   detail: bool = False) -> DataFrame:
-    """The expanded profile of the domains in ``d`` (``domain``, ``source``); ``detail`` adds the detailed columns."""
+                   detail: bool = False, parts_out: dict | None = None) -> DataFrame:
+    """The expanded profile of the domains in ``d`` (``domain``, ``source``); ``detail`` adds the detailed columns.
+
+    ``parts_out``, when given, receives the materialized parts for reuse by later steps.
+    """
     d = with_registered_domain(d, "domain", suffixes, out="registered_domain", tld_out=None)
     d = materialize(d, "profile-domains")
     parts = profile_parts(d, obs, suffixes, captures, as_of)
+    if parts_out is not None:
+        parts_out.update(parts)
     ptr = materialize(ptr_columns(parts["apex"], obs), "profile-ptr")
     banners = materialize(banner_columns(parts["mx"], captures), "profile-banners")
     mx_rows = parts["mx"]
@@ -325,31 +330,20 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     share_answer_store(obs)
     d = scanned_domains(t("domains"))
     d = materialize(d, "profile-domains")
-    status = scan_status(d, obs, as_of)
-    profiles = expand_domains(d.select("domain", "source"), obs, suffixes, t("host_captures"), as_of)
+    status = materialize(scan_status(d, obs, as_of), "scan-status")
+    parts = {}
+    profiles = expand_domains(d.select("domain", "source"), obs, suffixes, t("host_captures"), as_of, parts_out=parts)
     profiles = profiles.join(d.select("domain", "dataset"), "domain")
     write_dataset(profiles, "profiles", out, run_id, kind="staging", partition_by=["dataset"])
-    deltas = C.change_deltas(d.select("domain"), obs, state, suffixes)
-    write_dataset(deltas, "deltas", out, run_id, kind="delta", skip_empty=True)
+    deltas = C.change_deltas(d.select("domain"), obs, state, suffixes, mx=parts["mx"])
+    delta_path = write_dataset(deltas, "deltas", out, run_id, kind="delta", skip_empty=True)
     write_dataset(retry_records(status), "retries", out, run_id, kind="staging", skip_empty=True)
-    seen = state_as_of if state_as_of is not None else int(epoch_seconds_literal(as_of))
-    new_state = C.apply_deltas(state, spark.read.parquet(f"{out}/deltas/batch_id={run_id}") if _exists(spark, f"{out}/deltas/batch_id={run_id}") else deltas.limit(0), seen)
-    write_dataset(new_state, "state", out, run_id, kind="staging")
+    written = spark.read.parquet(delta_path) if delta_path else deltas.limit(0)
+    seen = state_as_of if state_as_of is not None else int(epoch_of(as_of))
+    write_dataset(C.apply_deltas(state, written, seen), "state", out, run_id, kind="staging")
     return status.join(d, "domain").select("domain", "status", "source", "dataset")
 
 
-def epoch_seconds_literal(value) -> float:
-    import datetime as _dt
-
-    return _dt.datetime.fromisoformat(str(value)).replace(tzinfo=_dt.timezone.utc).timestamp()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def scan_domain_file_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataFrame:
     """Scan the worklist file end to end, writing every output, and report status and provenance per domain."""
     out = work_dir(spark, "scan_domain_file")

@@ -175,7 +175,7 @@ def mx_struct(answer):
 SOA_NUMBERS = ("serial", "refresh", "retry", "expire", "minimum")
 
 
-def soa_struct(answer, number_type: str = "int"):
+def soa_struct(answer, number_type: str = "bigint"):
     """mname, rname and the five SOA numbers; malformed text goes to mname."""
     a, t, n = _fields(answer)
     ok = n >= 7

@@ -1,8 +1,8 @@
 """Network attribution and risk: addresses to ranges, ASNs, cloud providers and scores.
 
 All range lookups go through the bucketed range join; the choice of one range
-per address is a grouped ``min_by`` over an ordering struct, so each address
-gets one whole row.
+per address is the smallest rank of the containing ranges under the feed's
+ordering, so each address gets one whole row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from zonelens.functions.addresses import ipv4_int, is_ipv4
 from zonelens.functions.hosts import strip_space
 from zonelens.operators.joins import broadcast_if_small
 from zonelens.operators.ranges import join_ranges
+from zonelens.operators.ranking import global_rank
 
 
 def a_record_addresses(obs: DataFrame) -> DataFrame:
@@ -64,21 +65,29 @@ def longest_prefix_order():
 
 
 def pick_ranges(addresses: DataFrame, feeds, keys=("ip", "ip_int")) -> DataFrame:
-    """For each address, the best containing range of each feed, in one join and one aggregation.
+    """For each address, the best containing range of each feed, in one range join and one aggregation.
 
     ``feeds`` is a list of ``(name, ranges, order, value)``: ranges with
     ``start_int``/``end_int``, an ordering (smallest wins) and the value struct
-    to keep. The result has ``keys`` plus one struct column per feed (null when
-    no range of that feed contains the address).
+    to keep. The preference among ranges does not depend on the address, so
+    each feed's ranges are ranked once by ``order`` (a distributed sort of the
+    dimension); the join then carries only ``(start, end, rank)`` and the
+    choice per address is a hash ``min`` over the ranks. The winning rows are
+    fetched back by rank. The result has ``keys`` plus one struct column per
+    feed (null when no range of that feed contains the address).
     """
-    parts = [
-        df.select("start_int", "end_int", order.alias(f"_o_{name}"), value.alias(f"_v_{name}"))
-        for name, df, order, value in feeds
-    ]
+    ranked, parts = {}, []
+    for name, df, order, value in feeds:
+        rows = df.select("start_int", "end_int", F.struct(order, F.col("start_int")).alias("_o"), value.alias("_v"))
+        ranked[name] = global_rank(rows, [F.col("_o")], out="_rank").select("start_int", "end_int", "_rank", "_v")
+        parts.append(ranked[name].select("start_int", "end_int", F.col("_rank").cast("bigint").alias(f"_r_{name}")))
     ranges = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     joined = join_ranges(addresses, ranges, ip_int="ip_int", how="left")
-    aggs = [F.min_by(f"_v_{name}", f"_o_{name}").alias(name) for name, *_ in feeds]
-    return joined.groupBy(*keys).agg(*aggs)
+    best = joined.groupBy(*keys).agg(*[F.min(f"_r_{name}").alias(f"_r_{name}") for name, *_ in feeds])
+    for name, *_ in feeds:
+        winners = ranked[name].select(F.col("_rank").cast("bigint").alias(f"_r_{name}"), F.col("_v").alias(name))
+        best = best.join(broadcast_if_small(winners), f"_r_{name}", "left")
+    return best.select(*keys, *[name for name, *_ in feeds])
 
 
 def _network_feed(addr_ranges, asn_scores, prefix_scores):

@@ -136,6 +136,19 @@ def mail_provider_share_job(spark: SparkSession, root: str) -> DataFrame:
         .select("mx_regdom", "domains", "share", "rank")
 
 
+def nameserver_provider_share_job(spark: SparkSession, root: str) -> DataFrame:
+    """Domains per name-server provider domain (registrable domain of the first NS host), with share and rank."""
+    t = loader(spark, root)
+    obs = t("observations")
+    share_answer_store(obs)
+    ns = R.ns_profile(NZ.worklist_domains(t("domains")), obs, t("suffixes")).select("domain", "ns_regdom")
+    per = ns.groupBy("ns_regdom").agg(F.count("*").cast("bigint").alias("domains"))
+    total = ns.agg(F.count("*").alias("_total"))
+    per = per.crossJoin(F.broadcast(total)).withColumn("share", F.col("domains") / F.col("_total")).drop("_total")
+    return global_rank(per, [F.col("domains").desc(), F.col("ns_regdom").asc_nulls_last()]) \
+        .select("ns_regdom", "domains", "share", "rank")
+
+
 def top_nameserver_hosts_job(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k name-server hosts serving the most worklist domains."""
     t = loader(spark, root)

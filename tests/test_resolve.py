@@ -79,3 +79,10 @@ def test_mx_profile_picks_lowest_preference(spark):
     assert (r.mx_host, r.mx_priority, r.final_host, r.mx_regdom, r.mx_tld) == ("a.d.com", 10, "a.d.com", "d.com", "com")
     assert (r.mx_ips, r.ptr_hosts, r.ptr_domains, r.mx_under_customer, r.mx_ptr_missing) == (
         ["10.0.0.9"], ["host.d.com"], ["d.com"], True, False)
+
+
+def test_domain_ptr_map(spark):
+    obs = obs_rows(spark, [("PTR", "4.3.2.1.in-addr.arpa", "NOERROR", ["Host.X."], 60, T, 1)])
+    addrs = spark.createDataFrame([("d.com", "1.2.3.4"), ("d.com", "5.6.7.8"), ("e.com", "1.2.3.4")], "domain string, ip string")
+    got = {r.domain: dict(r.ptr_map) for r in R.domain_ptr_map(addrs, obs).collect()}
+    assert got == {"d.com": {"1.2.3.4": "host.x", "5.6.7.8": ""}, "e.com": {"1.2.3.4": "host.x"}}

@@ -443,3 +443,16 @@ def name_facts(obs: DataFrame, types, which: str = "pos", as_of=None, inclusive:
     rows = idx.select("rtype", "name", row.alias("row")).filter(F.col("row").isNotNull())
     wide = rows.groupBy("name").pivot("rtype", list(types)).agg(F.first("row"))
     return wide.select("name", *[F.col(t).alias(t.lower()) for t in types])
+
+
+def domain_ptr_map(addresses: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per domain, a map from address to PTR host over the addresses given for it.
+
+    ``addresses`` has ``domain`` and ``ip`` (for example the apex, MX and NS
+    addresses of each domain); addresses without a PTR map to "".
+    """
+    pairs = addresses.select("domain", "ip").distinct()
+    ptrs = reverse_lookup(pairs.select("ip").distinct(), obs, which="pos").select("ip", "ptr")
+    rows = join_shared_key(pairs, ptrs, "ip")
+    entries = F.sort_array(F.collect_set(F.struct("ip", F.coalesce("ptr", F.lit("")).alias("ptr"))))
+    return rows.groupBy("domain").agg(F.map_from_entries(entries).alias("ptr_map"))

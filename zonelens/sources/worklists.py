@@ -37,6 +37,11 @@ def read_domains(spark: SparkSession, path: str, fmt: str = "parquet", header: b
     raise ValueError(f"unknown worklist format: {fmt}")
 
 
+def with_source_file(df: DataFrame, out: str = "batch_file") -> DataFrame:
+    """Adds the name of the file each row was read from (file-based DataFrames only)."""
+    return df.withColumn(out, F.col("_metadata.file_name"))
+
+
 def read_seeds(spark: SparkSession, path: str, kind: str = "ip") -> DataFrame:
     """Host or address seed lists, one entry per line.
 

@@ -28,10 +28,13 @@ CASES = [
     (network.ip_network_risk_job, IP_NETWORK_RISK_SQL),
     (resolution.answer_changes_job, reference_sql.ANSWER_CHANGES_SQL),
     (resolution.reverse_lookup_job, reference_sql.REVERSE_LOOKUP_SQL),
+    (resolution.host_addresses_job, reference_sql.HOST_ADDRESSES_SQL),
 ]
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, float):
@@ -58,15 +61,24 @@ def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
     assert _rows(got) == _rows(want)
 
 
+ASCII_CASES = [
+    (lambda spark, root: resolution.classify_status_job(spark, root).select("domain", "status", "reason"), "domain",
+     reference_sql.CLASSIFY_STATUS_ASCII_SQL),
+    (resolution.pending_lookups_job, "name", reference_sql.PENDING_LOOKUPS_ASCII_SQL),
+    (resolution.nearest_soa_job, "domain", reference_sql.NEAREST_SOA_ASCII_SQL),
+]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_status_matches_reference_sql_on_ascii_domains(spark, data_dir, folder):
+@pytest.mark.parametrize("case", range(len(ASCII_CASES)))
+def test_matches_reference_sql_on_ascii_domains(spark, data_dir, folder, case):
     """The SQL has no IDNA, so the comparison covers the domains that need none."""
     from pyspark.sql import functions as F
 
+    job, col, sql = ASCII_CASES[case]
     root = os.path.join(data_dir, folder)
-    got = resolution.classify_status_job(spark, root).select("domain", "status", "reason") \
-        .filter(~F.col("domain").contains("xn--")).toPandas()
+    got = job(spark, root).filter(~F.col(col).contains("xn--")).toPandas()
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
-    assert _rows(got) == _rows(con.execute(reference_sql.CLASSIFY_STATUS_ASCII_SQL).df())
+    assert _rows(got) == _rows(con.execute(sql).df())

@@ -200,3 +200,38 @@ select v.ip,
   case when not v.ok then 0 else p.l.t end as ttl
 from v left join p on v.ok and p.name = v.rev
 """
+
+_ASCII_DOMAINS = """d as (select distinct lower(regexp_replace(regexp_replace(domain, '^\\s+|\\s+$', '', 'g'), '\\.+$', '')) as domain from domains),
+dd as (select domain from d where domain is not null and domain <> '' and not regexp_matches(domain, '[^\\x00-\\x7F]'))"""
+
+# Wanted (type, name) keys of cleaned ASCII worklist domains without an unexpired answer at 2026-12-15.
+PENDING_LOOKUPS_ASCII_SQL = f"""with {_KEYED}, {_ASCII_DOMAINS},
+w as (select t.rtype, dd.domain as name from dd, (values ('NS'),('SOA'),('A'),('AAAA'),('MX'),('TXT')) t(rtype)),
+l as (select rtype, name, arg_max(struct_pack(o := observed_at, t := ttl, p := positive), struct_pack(o := observed_at, s := seq)) as r
+      from obs where observed_at <= timestamp '2026-12-15' group by 1, 2),
+ok as (select rtype, name from l where epoch_us(timestamp '2026-12-15') - epoch_us(r.o) <
+         (case when r.p then greatest(5, coalesce(r.t, 5)) else 60 end)::bigint * 1000000 and (r.p or rtype not in ('A','AAAA')))
+select w.rtype, w.name from w where not exists (select 1 from ok where ok.rtype = w.rtype and ok.name = w.name)"""
+
+# A and AAAA answers of every mail host.
+HOST_ADDRESSES_SQL = f"""with {_KEYED},
+h as (select distinct lower(regexp_replace(regexp_replace(case when regexp_matches(a, '^[0-9]+\\s+') then regexp_extract(a, '^[0-9]+\\s+(.*)$', 1) else a end, '^\\s+|\\s+$', '', 'g'), '\\.+$', '')) as host
+      from (select regexp_replace(unnest(answers), '^\\s+|\\s+$', '', 'g') as a from obs where rtype = 'MX' and rcode = 'NOERROR')),
+l as (select rtype, name, arg_max(struct_pack(a := answers, r := rcode, t := ttl), struct_pack(o := observed_at, s := seq)) as r
+      from obs where rtype in ('A','AAAA') group by 1, 2)
+select h.host,
+  case when h.host = '' then [] else coalesce(list_transform(a.r.a, lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), []) end as a_ips,
+  case when h.host = '' then 'ERROR' else a.r.r end as a_rcode, case when h.host = '' then 0 else a.r.t end as a_ttl,
+  case when h.host = '' then [] else coalesce(list_transform(q.r.a, lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')), []) end as aaaa_ips,
+  case when h.host = '' then 'ERROR' else q.r.r end as aaaa_rcode, case when h.host = '' then 0 else q.r.t end as aaaa_ttl
+from h left join l a on a.rtype = 'A' and a.name = h.host left join l q on q.rtype = 'AAAA' and q.name = h.host"""
+
+# Governing SOA of each cleaned ASCII worklist domain.
+NEAREST_SOA_ASCII_SQL = f"""with {_KEYED}, {_ASCII_DOMAINS},
+p as (select name, arg_max(answers[1], struct_pack(o := observed_at, s := seq)) as soa from obs where rtype = 'SOA' and positive group by name),
+l as (select name, arg_max(rcode, struct_pack(o := observed_at, s := seq)) as rc from obs where rtype = 'SOA' group by name),
+c as (select dd.domain, i as depth, array_to_string(string_split(dd.domain, '.')[i+1:], '.') as cand
+      from dd, range(0, len(string_split(dd.domain, '.'))) t(i)),
+b as (select c.domain, arg_min(struct_pack(o := c.cand, d := c.depth, s := p.soa), c.depth) as x from c join p on p.name = c.cand group by c.domain)
+select dd.domain, b.x.o, b.x.d, b.x.s, case when b.x is not null then 'NOERROR' else l.rc end
+from dd left join b on b.domain = dd.domain left join l on l.name = dd.domain"""

@@ -7,7 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from zonelens.plans import corpus, network, reference_sql, reports, resolution
+from zonelens.plans import corpus, network, posture, reference_sql, reports, resolution
 from zonelens.plans.network_sql import IP_NETWORK_RISK_SQL
 from zonelens.tables import TABLES
 
@@ -66,6 +66,9 @@ ASCII_CASES = [
      reference_sql.CLASSIFY_STATUS_ASCII_SQL),
     (resolution.pending_lookups_job, "name", reference_sql.PENDING_LOOKUPS_ASCII_SQL),
     (resolution.nearest_soa_job, "domain", reference_sql.NEAREST_SOA_ASCII_SQL),
+    (resolution.registered_domains_job, "domain", reference_sql.REGISTERED_DOMAINS_ASCII_SQL),
+    (posture.email_auth_job, "domain", reference_sql.EMAIL_AUTH_ASCII_SQL),
+    (resolution.subhost_profile_job, "domain", reference_sql.SUBHOST_PROFILE_ASCII_SQL),
 ]
 
 

@@ -235,3 +235,51 @@ c as (select dd.domain, i as depth, array_to_string(string_split(dd.domain, '.')
 b as (select c.domain, arg_min(struct_pack(o := c.cand, d := c.depth, s := p.soa), c.depth) as x from c join p on p.name = c.cand group by c.domain)
 select dd.domain, b.x.o, b.x.d, b.x.s, case when b.x is not null then 'NOERROR' else l.rc end
 from dd left join b on b.domain = dd.domain left join l on l.name = dd.domain"""
+
+_REGISTERED = """
+rules as (select lower(rule) as r from suffixes),
+cand as (select dd.domain, k, array_to_string(string_split(dd.domain, '.')[-k:], '.') as s, len(string_split(dd.domain, '.')) as n
+         from dd, range(1, len(string_split(dd.domain, '.')) + 1) t(k)),
+m as (select c.domain, c.n,
+        max(case when r.r = c.s then c.k when r.r = '*.' || array_to_string(string_split(c.s, '.')[2:], '.') and c.k >= 2 then c.k end) as best,
+        max(case when r.r = '!' || c.s then c.k - 1 end) as exc
+      from cand c left join rules r on r.r in (c.s, '!' || c.s, '*.' || array_to_string(string_split(c.s, '.')[2:], '.')) group by 1, 2),
+reg as (select domain, coalesce(exc, best) as sl, n,
+          case when coalesce(exc, best) is null then string_split(domain, '.')[-1]
+               when coalesce(exc, best) >= n then domain
+               else array_to_string(string_split(domain, '.')[-(coalesce(exc, best) + 1):], '.') end as reg,
+          case when coalesce(exc, best) is null then '' else string_split(domain, '.')[-1] end as tld from m)
+"""
+
+_TXT_IN_FORCE = """txt as (select name, arg_max(answers, struct_pack(o := observed_at, s := seq)) as a from obs where rtype = 'TXT' and positive group by name),
+tn as (select name, list_transform(a, lambda x: case when regexp_matches(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '^".*"$')
+           then array_to_string(regexp_extract_all(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '"([^"]*)"', 1), '') else regexp_replace(x, '^\\s+|\\s+$', '', 'g') end) as a from txt)"""
+
+# Registrable domain and TLD of each cleaned ASCII worklist domain.
+REGISTERED_DOMAINS_ASCII_SQL = f"""with {_ASCII_DOMAINS}, {_REGISTERED} select domain, reg as registered_domain, tld from reg"""
+
+# SPF, DMARC and BIMI text of each cleaned ASCII worklist domain.
+EMAIL_AUTH_ASCII_SQL = f"""with {_KEYED}, {_ASCII_DOMAINS}, {_REGISTERED}, {_TXT_IN_FORCE}
+select reg.domain,
+  list_filter(o.a, lambda x: contains(lower(x), 'v=spf1'))[1],
+  list_filter(dm.a, lambda x: contains(lower(x), 'v=dmarc'))[1],
+  list_filter(b.a, lambda x: contains(lower(x), 'v=bimi'))[1]
+from reg left join tn o on o.name = reg.domain left join tn dm on dm.name = '_dmarc.' || reg.reg left join tn b on b.name = 'default._bimi.' || reg.reg"""
+
+# www and mail hosts under each cleaned ASCII worklist domain's registrable domain.
+SUBHOST_PROFILE_ASCII_SQL = f"""with {_KEYED}, {_ASCII_DOMAINS}, {_REGISTERED},
+pa as (select name, arg_max(answers, struct_pack(o := observed_at, s := seq)) as a from obs where rtype = 'A' and positive group by name),
+pc as (select name, arg_max(answers, struct_pack(o := observed_at, s := seq)) as a from obs where rtype = 'CNAME' and positive group by name),
+pp as (select name, arg_max(answers, struct_pack(o := observed_at, s := seq)) as a from obs where rtype = 'PTR' and positive group by name),
+h as (select reg.domain, p, p || '.' || reg.reg as host from reg, (values ('www'), ('mail')) t(p)),
+f as (select h.*, regexp_replace(pa.a[1], '^\\s+|\\s+$', '', 'g') as first_a, lower(regexp_replace(regexp_replace(pc.a[1], '^\\s+|\\s+$', '', 'g'), '\\.+$', '')) as cname
+      from h left join pa on pa.name = h.host left join pc on pc.name = h.host),
+g as (select f.*, case when regexp_full_match(first_a, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){{3}}')
+        then split_part(first_a,'.',1)::bigint*16777216 + split_part(first_a,'.',2)::bigint*65536 + split_part(first_a,'.',3)::bigint*256 + split_part(first_a,'.',4)::bigint end as ip_int,
+        lower(regexp_replace(regexp_replace(pp.a[1], '^\\s+|\\s+$', '', 'g'), '\\.+$', '')) as ptr
+      from f left join pp on pp.name = split_part(first_a,'.',4) || '.' || split_part(first_a,'.',3) || '.' || split_part(first_a,'.',2) || '.' || split_part(first_a,'.',1) || '.in-addr.arpa'
+        and regexp_full_match(first_a, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){{3}}'))
+select domain,
+  max(case when p = 'www' then coalesce(first_a, '') end), max(case when p = 'www' then ip_int end), max(case when p = 'www' then coalesce(ptr, '') end), max(case when p = 'www' then coalesce(cname, '') end),
+  max(case when p = 'mail' then coalesce(first_a, '') end), max(case when p = 'mail' then ip_int end), max(case when p = 'mail' then coalesce(ptr, '') end), max(case when p = 'mail' then coalesce(cname, '') end)
+from g group by domain"""

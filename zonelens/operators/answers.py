@@ -105,14 +105,6 @@ def share_answer_store(obs: DataFrame) -> DataFrame:
     return store
 
 
-def answers_of(index: DataFrame, rtype: str, which: str = "pos", prefix: str | None = None) -> DataFrame:
-    """One type's rows of an answer index as flat columns keyed by ``name``."""
-    prefix = prefix or rtype.lower()
-    rows = index.filter((F.col("rtype") == rtype) & F.col(which).isNotNull())
-    return rows.select(
-        F.col("name").alias(f"{prefix}_name"),
-        *[F.col(f"{which}.{f}").alias(f"{prefix}_{f}") for f in ROW_FIELDS],
-    )
 
 
 def current_answers(obs: DataFrame, as_of="2026-12-15 00:00:00", only_positive: bool = False,

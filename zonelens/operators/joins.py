@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and top-1 per key."""
+"""Join helpers: size-checked broadcast and hot-key splitting."""
 
 from __future__ import annotations
 
@@ -20,14 +20,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
-def top_one(df: DataFrame, keys, order, values, name: str = "best", largest: bool = False) -> DataFrame:
-    """One whole row per key: the ``values`` struct with the smallest (or largest) ``order``.
-
-    Rows whose order is null never win; a key with no such row gets null.
-    Uses a grouped min_by/max_by, which aggregates partially before the shuffle.
-    """
-    pick = F.max_by if largest else F.min_by
-    return df.groupBy(*keys).agg(pick(values, order).alias(name))
 
 
 # Left rows per key above which a join key counts as hot.

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tests.conftest import obs_rows
 from zonelens.operators.answers import answer_changes, current_answers, latest_answers, pending_lookups

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from zonelens.functions.addresses import ipv4_int, ipv4_reverse_name, is_ipv4
 from zonelens.functions.answers import normalize_answer, normalized_ttl

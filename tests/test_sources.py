@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from zonelens.sources.dimensions import read_dimension, replace_catalogs, union_drifted
 from zonelens.sources.worklists import read_domains, read_seeds

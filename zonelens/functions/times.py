@@ -20,12 +20,17 @@ def ts(value) -> Column:
 
 
 def micros(col) -> Column:
-    """Microseconds since the epoch of a zone-less UTC timestamp."""
-    return F.unix_micros(_c(col).cast("timestamp"))
+    """Microseconds since the epoch of a zone-less UTC timestamp, whatever the session time zone.
+
+    Session-zone timestamps are first read as wall-clock (zone-less) time.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _c(col).cast("timestamp_ntz"))
 
 
 def epoch_seconds(col) -> Column:
-    return F.unix_seconds(_c(col).cast("timestamp"))
+    """Whole seconds since the epoch (floored) of a zone-less UTC timestamp."""
+    return F.floor(micros(col) / 1_000_000)
 
 
 def epoch_of(value) -> float:

@@ -38,21 +38,26 @@ def build_session(app: str = "zonelens", master: str | None = None, conf: dict |
     return spark
 
 
+# Fallback folders of local-mode sessions that name no checkpoint folder, per Spark context.
+_LOCAL_ROOTS: dict = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name shared storage. Only a local-mode session
-    without the setting gets a folder of its own, created here.
+    without the setting gets a folder of its own, created here once per Spark
+    context (the setting itself cannot be changed at run time).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="zonelens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
+    key = id(spark.sparkContext)
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="zonelens-")
+    return _LOCAL_ROOTS[key]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

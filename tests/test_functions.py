@@ -63,3 +63,19 @@ def test_idna_encoding():
     assert encode_host("_dmarc.a..b", True) == "dmarc.a.b"
     assert encode_host("_dmarc.x.com", False) == "_dmarc.x.com"
     assert encode_host(encode_host("mü-x.net", True), True) == encode_host("mü-x.net", True)
+
+
+def test_address_normalization_mixed_batch(spark):
+    from zonelens.operators.normalize import normalize_addresses
+
+    values = ["10.0.0.1", "2001:0db8:0:0:0:0:0:1", "junk", "10.1.2.3/24", "010.0.0.1", "FD00::A", "1.2.3.4/33"]
+    df = spark.createDataFrame([(v,) for v in values], "input string").coalesce(1)
+    got = {r.input: tuple(r)[1:] for r in normalize_addresses(df).collect()}
+    assert got["10.0.0.1"] == (True, 4, "10.0.0.1", 167772161, "1.0.0.10.in-addr.arpa")
+    assert got["2001:0db8:0:0:0:0:0:1"][:3] == (True, 6, "2001:db8::1")
+    assert got["2001:0db8:0:0:0:0:0:1"][4].endswith(".8.b.d.0.1.0.0.2.ip6.arpa")
+    assert got["junk"] == (False, None, None, None, None)
+    assert got["10.1.2.3/24"][:4] == (True, 4, "10.1.2.0/24", 167838208)
+    assert got["010.0.0.1"] == (False, None, None, None, None)
+    assert got["FD00::A"][2] == "fd00::a"
+    assert got["1.2.3.4/33"][0] is False

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.session import materialize
+
 # Largest row count of a dimension that is broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -33,8 +35,11 @@ def join_shared_key(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     than ``hot_rows`` left rows are found by a partially aggregated count; there
     are at most ``len(left) / hot_rows`` of them, so their ``right`` rows (one
     per key) are broadcast and the hot left rows join where they are, without
-    a shuffle. All other keys take an ordinary shuffle join.
+    a shuffle. All other keys take an ordinary shuffle join. The left input is
+    written once (as Parquet under the shared checkpoint folder) and counted and
+    split from that copy, so chained calls never recompute their inputs.
     """
+    left = materialize(left, "hot-split")
     hot = left.groupBy(key).count().filter(F.col("count") > hot_rows).select(key)
     hot = F.broadcast(hot)
     hot_left = left.join(hot, key, "left_semi")

@@ -404,7 +404,7 @@ def domain_summary(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> D
     )
     hosts = d.select("mx_host_norm").filter(F.col("mx_host_norm").isNotNull()).distinct()
     regs = with_registered_domain(hosts, "mx_host_norm", suffixes, out="mx_regdom_norm", tld_out=None)
-    out = d.join(regs, "mx_host_norm", "left")
+    out = join_shared_key(d, regs, "mx_host_norm")
     return out.select(
         "domain", F.coalesce("registered_domain", F.lit("")).alias("registered_domain"), "ns",
         F.coalesce("mx_host_norm", F.lit("")).alias("mx_host_norm"),
@@ -418,14 +418,14 @@ def ip_discovery(seeds: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     s = s.join(ptr_names(obs), "rev", "left")
     names = s.select("ptr").filter(F.col("ptr").isNotNull()).distinct()
     regs = with_registered_domain(names, "ptr", suffixes, out="domain", tld_out=None)
-    s = s.join(regs, "ptr", "left")
+    s = join_shared_key(s, regs, "ptr")
     mx = type_rows(obs, "MX", "domain", "m", which="last")
-    s = s.join(mx, "domain", "left")
+    s = join_shared_key(s, mx, "domain")
     hosts_list = F.transform(F.coalesce("m.answers", empty_strings()), lambda a: mx_parts(a)["exchange"])
     prim = F.when(F.col("m.positive") | (F.size(F.coalesce("m.answers", empty_strings())) > 0), primary_mx("m.answers")["exchange"])
     s = s.withColumn("mx", hosts_list).withColumn("mx_rcode", F.col("m.rcode")).withColumn("mx_host", prim)
-    s = lookup(s, obs, "A", "mx_host", "ha")
-    s = lookup(s, obs, "AAAA", "mx_host", "hq")
+    s = join_shared_key(s, type_rows(obs, "A", "mx_host", "ha"), "mx_host")
+    s = join_shared_key(s, type_rows(obs, "AAAA", "mx_host", "hq"), "mx_host")
     return s.select(
         "ip", "asn", "ptr", "domain", "mx_rcode", "mx", "mx_host",
         F.coalesce("ha.raw_answers", empty_strings()).alias("mx_host_a"), F.coalesce("hq.raw_answers", empty_strings()).alias("mx_host_aaaa"),

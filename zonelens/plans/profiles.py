@@ -19,6 +19,7 @@ from zonelens.operators import normalize as NZ
 from zonelens.operators import posture as P
 from zonelens.operators import resolve as R
 from zonelens.operators.answers import share_answer_store
+from zonelens.operators.joins import join_shared_key
 from zonelens.operators.posture import latest_captures
 from zonelens.operators.resolve import empty_strings
 from zonelens.operators.suffixes import with_registered_domain
@@ -104,7 +105,7 @@ def banner_columns(mx: DataFrame, captures: DataFrame) -> DataFrame:
     caps = latest_captures(captures, "smtp_banner").select("host", F.col("cap.banner").alias("banner"))
     caps = caps.filter(F.col("banner").isNotNull())
     classified = P.classify_banners(caps)
-    rows = mx.select("domain", F.col("final_host").alias("host")).join(classified, "host", "inner")
+    rows = join_shared_key(mx.select("domain", F.col("final_host").alias("host")), classified, "host", "inner")
     return rows.select("domain", "banner", "banner_host", "banner_details", "provider", "category")
 
 

@@ -182,7 +182,7 @@ def approx_domains_per_asn_job(spark: SparkSession, root: str) -> DataFrame:
     ips = pairs.select("ip").distinct().withColumn("ip_int", ipv4_int("ip"))
     asn = ip_network_risk(ips, t("addr_ranges"), t("asn_scores"), t("prefix_scores")).select("ip", "asn") \
         .filter(F.col("asn").isNotNull())
-    rows = pairs.join(asn, "ip")
+    rows = join_shared_key(pairs, asn, "ip", "inner")
     est = rows.groupBy("asn").agg(F.approx_count_distinct("name", SKETCH_RSD).alias("est"))
     small = est.filter(F.col("est") < EXACT_BELOW).select("asn")
     exact = rows.join(F.broadcast(small), "asn", "left_semi").groupBy("asn").agg(F.countDistinct("name").alias("exact"))

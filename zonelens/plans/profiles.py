@@ -150,7 +150,7 @@ def _records_json():
 
 
 def profile_columns(j: DataFrame, as_of, detail: bool) -> DataFrame:
-    """The final projection: reference defaults ("" text, [] lists, null numbers), dormant rows without records."""
+    """The final projection: "" for missing text, [] for missing lists, null numbers; dormant rows carry no records."""
     live = F.col("status") != "dormant"
 
     def txt(col):

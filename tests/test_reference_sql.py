@@ -85,3 +85,20 @@ def test_matches_reference_sql_on_ascii_domains(spark, data_dir, folder, case):
     for t in TABLES:
         con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
     assert _rows(got) == _rows(con.execute(sql).df())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_change_deltas_match_reference_sql(spark, data_dir, folder):
+    """ASCII domains whose state is not signature-only (the SQL computes no signatures)."""
+    from pyspark.sql import functions as F
+
+    from zonelens.plans import changes
+
+    root = os.path.join(data_dir, folder)
+    sig_only = spark.read.parquet(f"{root}/domain_state.parquet").filter("sig_only").select("domain")
+    got = changes.change_deltas_job(spark, root).filter(~F.col("domain").contains("xn--")) \
+        .join(sig_only, "domain", "left_anti").toPandas()
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
+    assert _rows(got) == _rows(con.execute(reference_sql.CHANGE_DELTAS_ASCII_SQL).df())

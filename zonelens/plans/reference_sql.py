@@ -283,3 +283,33 @@ select domain,
   max(case when p = 'www' then coalesce(first_a, '') end), max(case when p = 'www' then ip_int end), max(case when p = 'www' then coalesce(ptr, '') end), max(case when p = 'www' then coalesce(cname, '') end),
   max(case when p = 'mail' then coalesce(first_a, '') end), max(case when p = 'mail' then ip_int end), max(case when p = 'mail' then coalesce(ptr, '') end), max(case when p = 'mail' then coalesce(cname, '') end)
 from g group by domain"""
+
+_CLEAN_X = "lower(regexp_replace(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '\\.+$', ''))"
+
+# Deltas of cleaned ASCII worklist domains whose stored state is not signature-only.
+CHANGE_DELTAS_ASCII_SQL = f"""with {_KEYED}, {_ASCII_DOMAINS},
+pos as (select rtype, name, arg_max(answers, struct_pack(o := observed_at, s := seq)) as a from obs where positive group by 1, 2),
+st as ({CLASSIFY_STATUS_ASCII_SQL}),
+cur as (
+  select dd.domain,
+    list_sort(list_distinct(list_transform(ns.a, lambda x: {_CLEAN_X}))) as ns,
+    list_sort(list_distinct(list_transform(a.a, lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')))) as a,
+    list_sort(list_distinct(list_transform(mx.a, lambda x: lower(regexp_replace(regexp_extract(regexp_replace(x, '^\\s+|\\s+$', '', 'g'), '^[0-9]+\\s+(\\S+)$', 1), '\\.+$', ''))))) as mx,
+    list_sort(list_distinct(list_transform(cn.a, lambda x: {_CLEAN_X}))) as cname
+  from dd left join pos ns on ns.rtype = 'NS' and ns.name = dd.domain left join pos a on a.rtype = 'A' and a.name = dd.domain
+  left join pos mx on mx.rtype = 'MX' and mx.name = dd.domain left join pos cn on cn.rtype = 'CNAME' and cn.name = dd.domain),
+ips as (select domain, unnest(a) as ip from cur),
+pt as (select ips.domain, list_sort(list_distinct(list(lower(regexp_replace(regexp_replace(p.a[1], '^\\s+|\\s+$', '', 'g'), '\\.+$', ''))))) as ptr
+       from ips join pos p on p.rtype = 'PTR' and p.name = split_part(ip,'.',4) || '.' || split_part(ip,'.',3) || '.' || split_part(ip,'.',2) || '.' || split_part(ip,'.',1) || '.in-addr.arpa'
+       where regexp_full_match(ip, '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(\\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){{3}}')
+       group by ips.domain),
+c as (select cur.domain, coalesce(cur.ns, []) ns, coalesce(cur.a, []) a, coalesce(cur.mx, []) mx, coalesce(cur.cname, []) cname,
+             coalesce(pt.ptr, []) ptr, st.status <> 'dormant' as is_active from cur left join pt using (domain) join st using (domain)),
+j as (select c.*, s.domain is null as is_new, coalesce(not s.is_active and c.is_active, false) as reactivated,
+        case when s.domain is null then [] else list_filter([
+          case when c.ns <> list_sort(list_distinct(s.ns)) then 'ns' end, case when c.a <> list_sort(list_distinct(s.a)) then 'a' end,
+          case when c.mx <> list_sort(list_distinct(s.mx)) then 'mx' end, case when c.cname <> list_sort(list_distinct(s.cname)) then 'cname' end,
+          case when c.ptr <> list_sort(list_distinct(s.ptr)) then 'ptr' end], lambda x: x is not null) end as changed_records, s.sig_only
+      from c left join domain_state s using (domain))
+select domain, is_new, is_active, reactivated, changed_records, ns, a, mx, cname, ptr from j
+where coalesce(sig_only, false) = false and (is_new or reactivated or len(changed_records) > 0)"""

@@ -85,3 +85,28 @@ def test_domain_ptr_map(spark):
     addrs = spark.createDataFrame([("d.com", "1.2.3.4"), ("d.com", "5.6.7.8"), ("e.com", "1.2.3.4")], "domain string, ip string")
     got = {r.domain: dict(r.ptr_map) for r in R.domain_ptr_map(addrs, obs).collect()}
     assert got == {"d.com": {"1.2.3.4": "host.x", "5.6.7.8": ""}, "e.com": {"1.2.3.4": "host.x"}}
+
+
+def test_apex_records_fallbacks(spark):
+    rules = spark.createDataFrame([("com", False)], "rule string, is_private boolean")
+    obs = obs_rows(spark, [
+        # a.com: latest A failed, an older positive A is still fresh at as_of; MX negative keeps its own row.
+        ("A", "a.com", "NOERROR", ["10.0.0.1"], 3600, "2026-12-14 23:30:00", 1),
+        ("A", "a.com", "SERVFAIL", [], None, "2026-12-14 23:50:00", 2),
+        ("MX", "a.com", "NODATA", [], 300, "2026-12-14 23:00:00", 3),
+        # www.a.com has no TXT of its own and falls back to a.com's.
+        ("TXT", "a.com", "NOERROR", ['"v=spf1 " "-all"'], 600, "2026-12-10 00:00:00", 4),
+        # b.com: the positive A expired before as_of, so the failed row stays.
+        ("A", "b.com", "NOERROR", ["10.0.0.2"], 60, "2026-12-14 00:00:00", 5),
+        ("A", "b.com", "TIMEOUT", [], None, "2026-12-14 12:00:00", 6),
+        # Rows after as_of are ignored.
+        ("CAA", "b.com", "NOERROR", ['0 issue "x"'], 60, "2026-12-20 00:00:00", 7),
+    ])
+    domains = spark.createDataFrame([("a.com",), ("www.a.com",), ("b.com",)], "domain string")
+    got = {r.domain: r for r in R.apex_records(domains, obs, rules, "2026-12-15 00:00:00").collect()}
+    a = got["a.com"]
+    assert (a.a, a.a_ttl, a.mx, a.mx_ttl, a.txt, a.txt_ttl) == (["10.0.0.1"], 3600, [], 60, ["v=spf1 -all"], 600)
+    w = got["www.a.com"]
+    assert (w.txt, w.txt_ttl, w.a, w.a_ttl) == (["v=spf1 -all"], 600, [], None)
+    b = got["b.com"]
+    assert (b.a, b.a_ttl, b.caa, b.caa_ttl) == ([], 60, [], None)

@@ -110,3 +110,24 @@ def test_apex_records_fallbacks(spark):
     assert (w.txt, w.txt_ttl, w.a, w.a_ttl) == (["v=spf1 -all"], 600, [], None)
     b = got["b.com"]
     assert (b.a, b.a_ttl, b.caa, b.caa_ttl) == ([], 60, [], None)
+
+
+def test_service_records_new_only(spark):
+    from zonelens.plans.resolution import changed_core_domains
+
+    rules = spark.createDataFrame([("com", False)], "rule string, is_private boolean")
+    obs = obs_rows(spark, [
+        ("NS", "a.com", "NOERROR", ["ns1.x"], 60, "2026-11-01 00:00:00", 1),
+        ("NS", "a.com", "NOERROR", ["ns2.x"], 60, "2026-12-01 00:00:00", 2),
+        ("NS", "b.com", "NOERROR", ["ns1.x"], 60, "2026-11-01 00:00:00", 3),
+        ("SRV", "_xmpp._tcp.a.com", "NOERROR", ["10 60 5269 chat.a.com."], 300, "2026-12-01 00:00:00", 4),
+        ("SRV", "_sip._tcp.a.com", "SERVFAIL", [], None, "2026-12-01 00:00:00", 5),
+    ])
+    domains = spark.createDataFrame([("a.com",), ("b.com",)], "domain string")
+    changed = changed_core_domains(obs, "2027-01-01 00:00:00", "2026-11-15 00:00:00")
+    got = {(r.domain, r.service): (r.records, r.ttl, r.error)
+           for r in R.service_records(domains, obs, rules, changed, "2027-01-01 00:00:00").collect()}
+    assert got == {("a.com", "_xmpp._tcp"): (["10 60 5269 chat.a.com."], 300, None),
+                   ("a.com", "_sip._tcp"): ([], None, "SERVFAIL")}
+    every = R.service_records(domains, obs, rules, None, "2027-01-01 00:00:00")
+    assert {(r.domain, r.error) for r in every.filter("domain = 'b.com'").collect()} == {("b.com", "NO_ANSWER")}

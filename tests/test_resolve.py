@@ -131,3 +131,17 @@ def test_service_records_new_only(spark):
                    ("a.com", "_sip._tcp"): ([], None, "SERVFAIL")}
     every = R.service_records(domains, obs, rules, None, "2027-01-01 00:00:00")
     assert {(r.domain, r.error) for r in every.filter("domain = 'b.com'").collect()} == {("b.com", "NO_ANSWER")}
+
+
+def test_mx_profile_follows_cnames(spark):
+    rules = spark.createDataFrame([("com", False), ("net", False)], "rule string, is_private boolean")
+    obs = obs_rows(spark, [
+        ("MX", "d.com", "NOERROR", ["10 mx.d.com."], 60, T, 1),
+        ("CNAME", "mx.d.com", "NOERROR", ["relay.mail.net."], 60, T, 2),
+        ("A", "relay.mail.net", "NOERROR", ["10.0.0.7"], 60, T, 3),
+        ("AAAA", "relay.mail.net", "NOERROR", ["fd00::7"], 60, T, 4),
+    ])
+    domains = spark.createDataFrame([("d.com",)], "domain string")
+    r = R.mx_profile(domains, obs, rules).first()
+    assert (r.mx_host, r.final_host, r.mx_regdom, r.mx_tld) == ("mx.d.com", "relay.mail.net", "mail.net", "net")
+    assert (r.mx_ips, r.ptr_hosts, r.mx_under_customer, r.mx_ptr_missing) == (["10.0.0.7", "fd00::7"], [], False, True)

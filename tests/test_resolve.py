@@ -145,3 +145,16 @@ def test_mx_profile_follows_cnames(spark):
     r = R.mx_profile(domains, obs, rules).first()
     assert (r.mx_host, r.final_host, r.mx_regdom, r.mx_tld) == ("mx.d.com", "relay.mail.net", "mail.net", "net")
     assert (r.mx_ips, r.ptr_hosts, r.mx_under_customer, r.mx_ptr_missing) == (["10.0.0.7", "fd00::7"], [], False, True)
+
+
+def test_ip_discovery_chain_and_broken_link(spark):
+    rules = spark.createDataFrame([("com", False)], "rule string, is_private boolean")
+    obs = obs_rows(spark, [
+        ("PTR", "1.0.0.10.in-addr.arpa", "NOERROR", ["Web.Shop.com."], 60, T, 1),
+        ("MX", "shop.com", "NOERROR", ["20 b.shop.com.", "10 A.shop.com."], 60, T, 2),
+        ("A", "a.shop.com", "NOERROR", ["10.0.0.9"], 60, T, 3),
+    ])
+    seeds = spark.createDataFrame([("10.0.0.1", ""), ("10.0.0.2", "64512")], "ip string, asn string")
+    got = {r.ip: tuple(r)[1:] for r in R.ip_discovery(seeds, obs, rules).collect()}
+    assert got["10.0.0.1"] == ("", "web.shop.com", "shop.com", "NOERROR", ["b.shop.com", "a.shop.com"], "a.shop.com", ["10.0.0.9"], [])
+    assert got["10.0.0.2"] == ("64512", None, None, None, [], None, [], [])

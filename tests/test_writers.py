@@ -48,3 +48,22 @@ def test_rule_table_confidence_order(spark):
     banners = spark.createDataFrame([("h", "220 mx.corp.example ESMTP Postfix")], "host string, banner string")
     row = classify_banners(banners, banner_rules_from_table(rules)).first()
     assert (row.provider, row.category) == ("Corp", "Own")
+
+
+def test_entity_ids_collapse_spellings(spark):
+    from zonelens.operators.graph import canonical_entities
+
+    rows = [("domain", " Ex.COM. "), ("domain", "ex.com"), ("domain", "Bücher.de"), ("domain", " . "),
+            ("ip", "2001:0db8::0001"), ("ip", "2001:db8::1"), ("ip", "bad"), ("prefix", "10.1.2.3/24"),
+            ("asn", "as64512"), ("asn", " 64512"), ("asn", "unknown"), ("certificate", "AB:CD ef")]
+    got = {(r.kind, r.value): (r.canonical, r.id) for r in canonical_entities(spark.createDataFrame(rows, "kind string, value string")).collect()}
+    assert got[("domain", " Ex.COM. ")] == got[("domain", "ex.com")]
+    assert got[("domain", "Bücher.de")][0] == "xn--bcher-kva.de"
+    assert got[("domain", " . ")][0] == "."
+    assert got[("ip", "2001:0db8::0001")] == got[("ip", "2001:db8::1")]
+    assert got[("ip", "bad")][0] == "bad"
+    assert got[("prefix", "10.1.2.3/24")][0] == "10.1.2.0/24"
+    assert got[("asn", "as64512")] == got[("asn", " 64512")] and got[("asn", "as64512")][0] == "AS64512"
+    assert got[("asn", "unknown")][0] == "unknown"
+    assert got[("certificate", "AB:CD ef")][0] == "abcdef"
+    assert got[("domain", "ex.com")][1] != got[("asn", "as64512")][1]

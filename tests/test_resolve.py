@@ -158,3 +158,16 @@ def test_ip_discovery_chain_and_broken_link(spark):
     got = {r.ip: tuple(r)[1:] for r in R.ip_discovery(seeds, obs, rules).collect()}
     assert got["10.0.0.1"] == ("", "web.shop.com", "shop.com", "NOERROR", ["b.shop.com", "a.shop.com"], "a.shop.com", ["10.0.0.9"], [])
     assert got["10.0.0.2"] == ("64512", None, None, None, [], None, [], [])
+
+
+def test_domain_summary(spark):
+    rules = spark.createDataFrame([("com", False), ("co.uk", False)], "rule string, is_private boolean")
+    obs = obs_rows(spark, [
+        ("NS", "x.co.uk", "NOERROR", ["NS2.h.com.", "ns1.h.com", "ns2.h.com"], 60, T, 1),
+        ("MX", "x.co.uk", "NOERROR", ["10 mx.mail.com.", "5 mx.x.co.uk."], 60, T, 2),
+        ("A", "x.co.uk", "NOERROR", ["fd00::1", "10.0.0.3", "10.0.0.2"], 60, T, 3),
+    ])
+    domains = spark.createDataFrame([("www.x.co.uk",), ("x.co.uk",)], "domain string")
+    got = {r.domain: tuple(r)[1:] for r in R.domain_summary(domains, obs, rules).collect()}
+    assert got["x.co.uk"] == ("x.co.uk", "ns1.h.com|ns2.h.com", "mx.x.co.uk", "x.co.uk", 167772163)
+    assert got["www.x.co.uk"] == ("x.co.uk", "", "", "", None)

@@ -79,3 +79,19 @@ def test_address_normalization_mixed_batch(spark):
     assert got["010.0.0.1"] == (False, None, None, None, None)
     assert got["FD00::A"][2] == "fd00::a"
     assert got["1.2.3.4/33"][0] is False
+
+
+def test_record_sets_and_canonical_hosts_are_idempotent(spark):
+    from zonelens.operators.normalize import canonicalize_hosts, normalize_record_sets
+
+    ns = spark.createDataFrame([("NS2.x.com., ns1.x.com ns2.x.com",), ("",), ("a|b||A.",)], "ns string")
+    once = {r.ns: (r.display, r.sorted, r.joined) for r in normalize_record_sets(ns, "ns").collect()}
+    assert once["NS2.x.com., ns1.x.com ns2.x.com"] == (["ns2.x.com", "ns1.x.com"], ["ns1.x.com", "ns2.x.com"], "ns2.x.com|ns1.x.com")
+    assert once[""] == ([], [], "")
+    again = normalize_record_sets(spark.createDataFrame([(v[2],) for v in once.values()], "ns string"), "ns").collect()
+    assert sorted(r.joined for r in again) == sorted(v[2] for v in once.values())
+    hosts = spark.createDataFrame([("_dmarc.a..b",), ("mü-x.net",), ("-lead.x-",)], "domain string")
+    first = {r.domain: r.host for r in canonicalize_hosts(hosts).collect()}
+    assert first["_dmarc.a..b"] == "dmarc.a.b" and first["-lead.x-"] == "lead.x"
+    second = canonicalize_hosts(spark.createDataFrame([(h,) for h in first.values()], "domain string")).collect()
+    assert all(r.host == r.domain for r in second)

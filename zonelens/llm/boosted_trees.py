@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.llm.words import sampled_rows
+
 BINS = 64
 LEAF_WEIGHT = 5.0  # least sum of second derivatives on either side of a split
 RIDGE = 1.0
@@ -103,7 +105,8 @@ def _best_split(bins: np.ndarray, slope: np.ndarray, bend: np.ndarray, cuts: lis
 
 def sample_rows(labelled: DataFrame, features: str, label: str, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of at most ``most`` rows for training, the same on every run; rows without a label are left out."""
-    chosen = labelled.where(F.col(label).isin(0, 1)).select(features, label).orderBy(F.xxhash64(features), label).limit(most).collect()
+    labelled = labelled.where(F.col(label).isin(0, 1)).select(features, label)
+    chosen = sampled_rows(labelled, most, labelled.count(), features, label)
     return np.array([r[0] for r in chosen], float).reshape(len(chosen), len(chosen[0][0]) if chosen else 0), np.array([r[1] for r in chosen], float)
 
 

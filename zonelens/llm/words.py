@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -20,3 +20,14 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
 def id_remainder(doc_id: str, modulus: int) -> Column:
     """Splits documents into ``modulus`` stable folds by the CRC-32 of the id's text; a null id is in none."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % modulus
+
+
+def sampled_rows(rows: DataFrame, most: int, available: int, *by: str) -> list[Row]:
+    """At most ``most`` of about ``available`` rows, chosen by a hash of the columns ``by``, the same on every run.
+
+    Hashes above the share that is wanted are left out where they are, so the driver
+    receives little more than it keeps however many partitions there are.
+    """
+    hashed = F.xxhash64(*by)
+    share = min(1.0, 1.1 * most / max(1, available))
+    return rows.where(hashed <= int((2 * share - 1) * (2 ** 63 - 1))).orderBy(hashed, *by).limit(most).collect()

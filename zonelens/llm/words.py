@@ -29,5 +29,6 @@ def sampled_rows(rows: DataFrame, most: int, available: int, *by: str) -> list[R
     receives little more than it keeps however many partitions there are.
     """
     hashed = F.xxhash64(*by)
-    share = min(1.0, 1.1 * most / max(1, available))
-    return rows.where(hashed <= int((2 * share - 1) * (2 ** 63 - 1))).orderBy(hashed, *by).limit(most).collect()
+    wanted = min(available, most + most // 10)
+    highest = min(2 ** 63 - 1, 2 ** 64 * wanted // max(1, available) - 2 ** 63)
+    return rows.where(hashed <= highest).orderBy(hashed, *by).limit(most).collect()

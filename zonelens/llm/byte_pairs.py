@@ -133,34 +133,33 @@ def met_pieces(vocabulary: Vocabulary) -> PackedPieces:
     return PackedPieces(vocabulary)
 
 
-def encoded_column(text: str, vocabulary, pieces: str = PIECES) -> Column:
-    """The token ids of each whole text, packed as little-endian unsigned 32-bit numbers; a null text has none.
+def encoded(text: str, vocabulary: Vocabulary) -> bytes:
+    """The token ids of a whole text, packed as little-endian unsigned 32-bit numbers."""
+    known = met_pieces(vocabulary)
+    if len(known) > KEPT_PIECES:
+        known.clear()
+    return b"".join(map(known.__getitem__, regex.findall(PIECES, text)))
 
-    ``vocabulary`` is a broadcast ``Vocabulary``.
-    """
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        known, split, out = met_pieces(vocabulary.value), regex.compile(pieces), []
-        for text in texts.to_pylist():
-            out.append(b"".join(map(known.__getitem__, split.findall(text or ""))))
-            if len(known) > KEPT_PIECES:
-                known.clear()
-        return pa.array(out, pa.binary())
+def decoded(ids: bytes, vocabulary: Vocabulary) -> bytes:
+    """The bytes that packed token ids stand for."""
+    return b"".join(map(vocabulary.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    # Spark would run a deterministic function again for each use of its result.
-    return encoded.asNondeterministic()(text)
 
+def coded_column(text: str, vocabulary) -> Column:
+    """``token_ids``, packed, of each whole text and the bytes they give back, ``decoded``; a null text is empty.
 
-def decoded_column(ids: str, vocabulary) -> Column:
-    """The bytes that packed token ids stand for; null ids stand for none."""
+    ``vocabulary`` is a broadcast ``Vocabulary``.
+    """
 
-    @F.arrow_udf("binary")
-    def decoded(packed: pa.Array) -> pa.Array:
-        token = vocabulary.value.tokens.__getitem__
-        return pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed.to_pylist()], pa.binary())
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = [encoded(text.as_py() or "", vocabulary.value) for text in texts]
+        back = [decoded(x, vocabulary.value) for x in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], ["token_ids", "decoded"])
 
-    return decoded(ids)
+    # Spark would run a deterministic function again for each use of its result.
+    return coded.asNondeterministic()(text)
 
 
 def with_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
@@ -169,8 +168,9 @@ def with_tokens(docs: DataFrame, vocabulary_path: str, text: str = "text") -> Da
     Columns of these names are replaced. The vocabulary is read by the driver.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary_path))
-    coded = docs.drop("n_tokens", "token_ids", "decoded").withColumn("token_ids", encoded_column(text, vocabulary))
-    return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn("decoded", decoded_column("token_ids", vocabulary))
+    kept = [c for c in docs.columns if c not in ("n_tokens", "token_ids", "decoded")]
+    coded = docs.select(*kept, coded_column(text, vocabulary).alias("_coded")).select(*kept, "_coded.*")
+    return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def byte_pairs_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -6,10 +6,10 @@ are handled by JVM expressions in the callers.
 
 from __future__ import annotations
 
-import sys
-
 import re
+import sys
 
+import idna as _idna
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -18,11 +18,6 @@ from pyspark.sql import types as T
 # Ship this module's helpers with the UDFs, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-try:
-    import idna as _idna
-except ImportError:  # pragma: no cover - idna ships with the Python install
-    _idna = None
-
 _NOT_LDH = re.compile(r"[^A-Za-z0-9-]")
 
 
@@ -33,8 +28,6 @@ def repair_label(label: str) -> str:
 
 def encode_label(label: str) -> str:
     """One label to ASCII under UTS 46; a rejected label is repaired instead."""
-    if _idna is None:
-        return repair_label(label)
     try:
         return _idna.encode(label, uts46=True, transitional=False, std3_rules=False).decode("ascii").lower()
     except (_idna.IDNAError, UnicodeError, ValueError):

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonelens.operators import changes as C
 from zonelens.operators.answers import share_answer_store
 from zonelens.operators.normalize import worklist_domains
+from zonelens.session import materialize, work_dir
+from zonelens.sources.dimensions import write_dataset, written
 from zonelens.tables import loader
 
 # End of the run (2027-01-01 00:00:00 UTC) in epoch seconds.
@@ -22,23 +24,37 @@ def domain_signatures_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def change_deltas_job(spark: SparkSession, root: str) -> DataFrame:
-    """Deltas for new, reactivated or changed worklist domains against stored state."""
+    """Deltas for new, reactivated or changed worklist domains against stored state, written as a dataset."""
     t = loader(spark, root)
-    obs = t("observations")
+    return _written_deltas(t, t("observations"))
+
+
+def _written_deltas(t, obs: DataFrame) -> DataFrame:
     share_answer_store(obs)
-    return C.change_deltas(worklist_domains(t("domains")), obs, t("domain_state"), t("suffixes"))
+    domains = materialize(worklist_domains(t("domains")), "worklist")
+    deltas = materialize(C.change_deltas(domains, obs, t("domain_state"), t("suffixes")), "deltas")
+    return written(deltas, "deltas", work_dir(obs.sparkSession, "change_deltas"), skip_empty=True)
+
+
+#: What the state report shows; the stored state has more.
+REPORTED_STATE = ("domain", "is_active", "last_seen_ts", "ns", "a", "mx", "prev_ns", "prev_a", "prev_mx",
+                  "ns_changed_ts", "a_changed_ts", "mx_changed_ts", "sig_only")
 
 
 def apply_deltas_state_job(spark: SparkSession, root: str, as_of: int = RUN_AS_OF) -> DataFrame:
-    """Stored state with this run's deltas applied."""
+    """Stored state with this run's deltas applied, written as a new version."""
     t = loader(spark, root)
-    deltas = change_deltas_job(spark, root)
-    return C.apply_deltas(t("domain_state"), deltas, as_of)
+    obs = t("observations")
+    deltas = _written_deltas(t, obs)
+    signatures = C.domain_signatures(deltas.select("domain"), obs, t("suffixes"))
+    state = C.apply_deltas(t("domain_state"), deltas, signatures, as_of)
+    return written(state, "state", work_dir(spark, "domain_state"), as_of).select(*REPORTED_STATE)
 
 
 def merge_signatures_job(spark: SparkSession, root: str) -> DataFrame:
-    """Counts of updated and unchanged signatures after merging this run into state."""
+    """Counts of updated and unchanged signatures; rows with a new or different signature are written for the state."""
     t = loader(spark, root)
-    current = domain_signatures_job(spark, root)
-    _, counts = C.merge_signatures(current, t("domain_state"))
+    current = materialize(domain_signatures_job(spark, root), "signatures")
+    changed, counts = C.merge_signatures(current, t("domain_state"))
+    write_dataset(changed, "signatures", work_dir(spark, "merge_signatures"), 0, skip_empty=True)
     return counts

@@ -9,8 +9,10 @@ from pyspark.sql import types as T
 from zonelens.functions.hosts import strip_space
 from zonelens.operators import corpus as CO
 from zonelens.operators import graph as G
+from zonelens.operators.answers import share_answer_store
 from zonelens.operators.normalize import worklist_domains
-from zonelens.sources.dimensions import read_dimension, union_drifted
+from zonelens.session import materialize, work_dir
+from zonelens.sources.dimensions import read_dimension, replace_catalogs, union_drifted
 from zonelens.tables import loader, table_path
 
 SINCE_TS = 1795000000
@@ -22,8 +24,10 @@ def watchlists_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_since_job(spark: SparkSession, root: str, since_ts: float = SINCE_TS) -> DataFrame:
-    """Domains captured by the domain feeds after ``since_ts``."""
-    return CO.corpus_since(loader(spark, root)("feed_events"), since_ts)
+    """Domains captured by the domain feeds after ``since_ts``, exported in files of 100,000 rows."""
+    path = f"{work_dir(spark, 'corpus_since')}/export"
+    CO.export_corpus(CO.corpus_since(loader(spark, root)("feed_events"), since_ts), path)
+    return spark.read.parquet(path)
 
 
 def corpus_full_job(spark: SparkSession, root: str) -> DataFrame:
@@ -101,13 +105,17 @@ def entity_ids_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def entity_graph_job(spark: SparkSession, root: str) -> DataFrame:
-    """Edges of the domain-to-address graph."""
+    """Writes the domain-to-address graph as two node tables and an edge table; returns the edges."""
     t = loader(spark, root)
-    _, _, edges = G.build_graph(worklist_domains(t("domains")), t("observations"), t("suffixes"))
-    return edges
+    obs, out = t("observations"), work_dir(spark, "entity_graph")
+    share_answer_store(obs)
+    G.write_graph(*G.build_graph(materialize(worklist_domains(t("domains")), "worklist"), obs, t("suffixes")), out, 0)
+    return spark.read.parquet(f"{out}/edges/batch_id=0")
 
 
 def brand_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
     """Brand catalogs of NS hosts, MX roots and www CNAME roots."""
     t = loader(spark, root)
-    return G.build_brand_catalogs(t("watch"), t("observations"))
+    catalogs = materialize(G.build_brand_catalogs(t("watch"), t("observations").unionByName(t("brand_answers"))), "catalogs")
+    replace_catalogs(catalogs, work_dir(spark, "brand_catalogs"), "0")
+    return catalogs.orderBy("kind", "brand", "value")

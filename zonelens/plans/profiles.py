@@ -24,7 +24,7 @@ from zonelens.operators.posture import latest_captures
 from zonelens.operators.resolve import empty_strings
 from zonelens.operators.suffixes import with_registered_domain
 from zonelens.session import materialize, work_dir
-from zonelens.sources.dimensions import write_dataset
+from zonelens.sources.dimensions import write_dataset, written
 from zonelens.tables import loader
 
 SCAN_AS_OF = "2027-01-01 00:00:00"
@@ -316,7 +316,7 @@ def retry_records_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataF
     """Retry records for worklist domains whose core lookups all failed."""
     t = loader(spark, root)
     d = scanned_domains(t("domains"))
-    return retry_records(scan_status(d, t("observations"), as_of))
+    return written(retry_records(scan_status(d, t("observations"), as_of)), "retries", work_dir(spark, "retry_records"))
 
 
 def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_AS_OF, state_as_of: int | None = None) -> DataFrame:
@@ -339,9 +339,10 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     deltas = C.change_deltas(d.select("domain"), obs, state, suffixes, mx=parts["mx"])
     delta_path = write_dataset(deltas, "deltas", out, run_id, kind="delta", skip_empty=True)
     write_dataset(retry_records(status), "retries", out, run_id, kind="staging", skip_empty=True)
-    written = spark.read.parquet(delta_path) if delta_path else deltas.limit(0)
+    found = spark.read.parquet(delta_path) if delta_path else deltas.limit(0)
+    signatures = C.domain_signatures(found.select("domain"), obs, suffixes)
     seen = state_as_of if state_as_of is not None else int(epoch_of(as_of))
-    write_dataset(C.apply_deltas(state, written, seen), "state", out, run_id, kind="staging")
+    write_dataset(C.apply_deltas(state, found, signatures, seen), "state", out, run_id, kind="staging")
     return status.join(d, "domain").select("domain", "status", "source", "dataset")
 
 

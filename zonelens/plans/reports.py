@@ -70,10 +70,14 @@ FAILURE_RATE_LIMIT = 0.3
 RESPONSE_TIME_LIMIT = 3.0
 
 
+# Probe outcomes that count as failures; NXDOMAIN is an answer.
+FAILED = ("TIMEOUT", "ERROR")
+
+
 def penalty_aggregates():
     return [
         F.count("*").cast("bigint").alias("tested"),
-        F.count_if(F.col("status").isin("TIMEOUT", "ERROR")).cast("bigint").alias("failures"),
+        F.count_if(F.col("status").isin(*FAILED)).cast("bigint").alias("failures"),
         F.avg("response_time").alias("avg_response_time"),
         F.bool_or(F.col("rcode") == "SERVFAIL").alias("_servfail"),
     ]

@@ -11,6 +11,8 @@ from zonelens.operators import normalize as NZ
 from zonelens.operators import resolve as R
 from zonelens.operators.risk import a_record_addresses
 from zonelens.operators.suffixes import with_registered_domain
+from zonelens.session import materialize, work_dir
+from zonelens.sources.dimensions import write_dataset
 from zonelens.sources.worklists import read_domains
 from zonelens.tables import loader, table_path
 
@@ -110,9 +112,11 @@ def answer_changes_job(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, pre
 
 
 def classify_status_job(spark: SparkSession, root: str) -> DataFrame:
-    """alive, dormant or needs_retry per worklist domain, with reasons and failed types."""
+    """alive, dormant or needs_retry per worklist domain, with reasons and failed types; retries are also written apart."""
     t = loader(spark, root)
-    return R.classify_status(NZ.worklist_domains(t("domains")), t("observations"))
+    status, retries = R.split_retries(materialize(R.classify_status(NZ.worklist_domains(t("domains")), t("observations")), "status"))
+    write_dataset(retries, "retries", work_dir(spark, "classify_status"), 0)
+    return status
 
 
 def nearest_soa_job(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,12 @@ def load_catalogs(spark: SparkSession, sources: dict, root: str, version: str) -
     return counts
 
 
+def written(df: DataFrame, name: str, root: str, batch_id: str | int = 0, skip_empty: bool = False) -> DataFrame:
+    """Writes ``df`` as ``write_dataset`` does and returns the rows as stored (``df`` itself if nothing was written)."""
+    path = write_dataset(df, name, root, batch_id, skip_empty=skip_empty)
+    return df.sparkSession.read.parquet(path) if path else df
+
+
 def replace_catalogs(catalogs: DataFrame, root: str, version: str, kinds=("ns", "mx", "cname")) -> dict:
     """Write each kind of ``(kind, brand, value)`` catalog rows as a new version and report row counts.
 

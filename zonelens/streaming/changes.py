@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.operators.answers import share_answer_store
-from zonelens.operators.changes import TRACKED, change_deltas
+from zonelens.operators.changes import TRACKED, change_deltas, domain_signatures
 from zonelens.operators.normalize import worklist_domains
 from zonelens.schemas import DOMAINS
 from zonelens.session import materialize, work_dir
@@ -47,10 +47,10 @@ def current_state(spark: SparkSession, base: str, initial: DataFrame, domains: D
     return latest_per_key(stored.unionByName(logged), ["domain"]).select(*STATE_KEEP)
 
 
-def updated_rows(state: DataFrame, deltas: DataFrame, as_of: int) -> DataFrame:
-    """The state rows of the delta domains after applying their deltas."""
+def updated_rows(deltas: DataFrame, signatures: DataFrame, as_of: int) -> DataFrame:
+    """The state rows of the delta domains after applying their deltas, with their new signatures."""
     d = deltas.select("domain", F.col("is_active").alias("_active"), *[F.col(x).alias(f"_{x}") for x in TRACKED])
-    j = d.join(state, "domain", "left")
+    j = d.join(signatures.select("domain", "sig"), "domain", "left")
     cols = {"sig": F.col("sig"), "is_active": F.col("_active"), "last_seen_ts": F.lit(as_of).cast("bigint"),
             "sig_only": F.lit(False)}
     for x in TRACKED:
@@ -66,7 +66,8 @@ def track_batch(spark: SparkSession, base: str, obs: DataFrame, initial: DataFra
         state = current_state(spark, base, initial, domains, batch_id)
         deltas = materialize(change_deltas(domains, obs, state, suffixes), "stream-deltas")
         deltas.write.mode("overwrite").parquet(f"{base}/deltas/batch_id={batch_id}")
-        updated_rows(state, deltas, as_of).write.mode("overwrite").parquet(f"{base}/state_log/batch_id={batch_id}")
+        signatures = domain_signatures(deltas.select("domain"), obs, suffixes)
+        updated_rows(deltas, signatures, as_of).write.mode("overwrite").parquet(f"{base}/state_log/batch_id={batch_id}")
 
     return write
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,9 +115,12 @@ def entity_graph_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/edges/batch_id=0")
 
 
-def brand_catalogs_job(spark: SparkSession, root: str) -> DataFrame:
-    """Brand catalogs of NS hosts, MX roots and www CNAME roots."""
+def brand_catalogs_job(spark: SparkSession, root: str, answers: tuple[str, ...] = ("observations",)) -> DataFrame:
+    """Brand catalogs of NS hosts, MX roots and www CNAME roots, from the stored answers in the tables ``answers``.
+
+    Each catalog with rows is written as a new version; one without leaves the last in place.
+    """
     t = loader(spark, root)
-    catalogs = materialize(G.build_brand_catalogs(t("watch"), t("observations").unionByName(t("brand_answers"))), "catalogs")
+    catalogs = materialize(G.build_brand_catalogs(t("watch"), reduce(DataFrame.unionByName, map(t, answers))), "catalogs")
     replace_catalogs(catalogs, work_dir(spark, "brand_catalogs"), "0")
     return catalogs.orderBy("kind", "brand", "value")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.llm.words import id_remainder
+from zonelens.llm.words import id_remainder, sampled_rows
 from zonelens.tables import load
 
 WINDOW = 64  # bytes
@@ -153,13 +153,13 @@ def language_column(text: str, net: Network) -> Column:
 def trained_on(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_WINDOWS) -> Network:
     """A network trained on one window from each of at most ``most`` texts with a known language.
 
-    The sample follows a hash of the text, so it is the same on every run. Null and empty
+    The sample follows a hash of that window, so it is the same on every run. Null and empty
     texts teach nothing. Without any known language every text is ``und``.
     """
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1) + 1
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    sample = known.select(F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("part"), F.col(lang).alias("lang"), F.xxhash64(text).alias("order"))
-    sample = sample.orderBy("order", "lang").limit(most).collect()
+    known = known.select(F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("part"), F.col(lang).alias("lang"))
+    sample = sampled_rows(known, most, docs.where(F.col(lang).isNotNull()).count(), "part", "lang")
     rows = [r["part"].lower().encode()[:WINDOW] for r in sample]
     return train(windows(rows)[0], [r["lang"] for r in sample]) if sample else train(np.zeros((1, WINDOW), np.uint8), [UNKNOWN])
 

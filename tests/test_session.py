@@ -1,6 +1,8 @@
+import os
+
 import pytest
 
-from zonelens.session import checkpoint_root
+from zonelens.session import checkpoint_root, materialize, temporary_tables
 
 
 class _Conf:
@@ -45,3 +47,12 @@ def test_cluster_without_setting_is_refused():
 
 def test_real_session_folder(spark):
     assert checkpoint_root(spark)
+
+
+def test_temporary_tables_go_when_the_block_ends(spark):
+    with temporary_tables(spark):
+        inside = materialize(spark.range(5), "short")
+        folder = os.path.dirname(inside.inputFiles()[0].removeprefix("file://"))
+        assert inside.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert materialize(spark.range(5), "kept").count() == 5

@@ -22,8 +22,10 @@ from zonelens.functions.answers import (
 )
 from zonelens.functions.hosts import clean_host, strip_space
 from zonelens.functions.times import micros, ts
+from zonelens.session import work_dir
 
-ROW_FIELDS = ("rcode", "answers", "raw_answers", "ttl", "raw_ttl", "observed_at", "seq", "positive")
+# What an aggregation carries of each row; normalized answers follow from the text once the winner is known.
+ROW_FIELDS = ("rcode", "raw_answers", "ttl", "raw_ttl", "observed_at", "seq", "positive")
 
 
 def normalize_observations(obs: DataFrame, ttl_floors: dict | None = None, negative_ttl: int = NEGATIVE_TTL) -> DataFrame:
@@ -42,7 +44,7 @@ def normalize_observations(obs: DataFrame, ttl_floors: dict | None = None, negat
         F.col("observed_at"),
         trimmed_answers("answers").alias("raw_answers"),
     )
-    out = out.withColumn("positive", is_positive("rcode", "answers"))
+    out = out.withColumn("positive", is_positive("rcode", "raw_answers"))
     return out.withColumn("ttl", normalized_ttl("rtype", "raw_ttl", "positive", ttl_floors, negative_ttl))
 
 
@@ -57,54 +59,75 @@ def observations_for(obs: DataFrame, types=None, as_of=None, inclusive: bool = T
     return norm
 
 
-def _row():
-    return F.struct(*[F.col(c) for c in ROW_FIELDS])
-
-
+# Stored latest answers per observation table, each with the time it was cut at (None: no cut).
 _STORES = weakref.WeakKeyDictionary()
 
 
-def _aggregate_latest(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None) -> DataFrame:
+def _aggregate_latest(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None,
+                      fields=None) -> DataFrame:
     norm = observations_for(obs, types, as_of, inclusive, ttl_floors)
     order = F.struct("observed_at", "seq")
-    return norm.groupBy("rtype", "name").agg(
-        F.max_by(_row(), order).alias("last"),
-        F.max_by(_row(), F.when(F.col("positive"), order)).alias("pos"),
-    )
-
-
-def latest_answers(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None) -> DataFrame:
+    row = F.struct(*(fields or ROW_FIELDS))
+    picks = {"last": order, "pos": F.when(F.col("positive"), order)}
+    if as_of is not None:
+        age = micros(ts(as_of)) - micros("observed_at")
+        picks["fresh"] = F.when(F.col("positive") & (age < F.col("ttl").cast("bigint") * 1_000_000), order)
+    best = norm.groupBy("rtype", "name").agg(*[F.max_by(row, by).alias(pick) for pick, by in picks.items()])
+    if fields is None:
+        best = best.withColumns({
+            pick: F.when(F.col(pick).isNotNull(),
+                         F.col(pick).withField("answers", normalize_answers("rtype", F.col(pick)["raw_answers"])))
+            for pick in picks
+        })
+    return best
+
+
+def latest_answers(obs: DataFrame, types=None, as_of=None, inclusive: bool = True, ttl_floors=None,
+                   fields=None) -> DataFrame:
     """Per (rtype, name): ``last``, the latest row, and ``pos``, the latest positive row.
 
     Latest means greatest ``(observed_at, seq)``; replayed rows share ``seq`` and
-    are equal, so either copy serves. When ``share_answer_store`` has stored
-    the answers of ``obs``, unbounded lookups read that store's partitions of
+    are equal, so either copy serves. With ``as_of`` there is also ``fresh``, the
+    latest positive row that has not expired by then. ``fields`` names the few
+    row fields that a caller needs, which keeps answer text out of the shuffle.
+
+    When ``share_answer_store`` has stored the answers of ``obs``, lookups
+    without a time, or at the time of the store, read that store's partitions of
     the wanted types instead of aggregating again.
     """
-    store = _STORES.get(obs)
-    if store is not None and as_of is None and inclusive and ttl_floors is None:
+    store, cut = _STORES.get(obs, (None, None))
+    if store is not None and ttl_floors is None and (as_of is None or as_of == cut):
         return store if types is None else store.filter(F.col("rtype").isin(*types))
-    return _aggregate_latest(obs, types, as_of, inclusive, ttl_floors)
+    return _aggregate_latest(obs, types, as_of, inclusive, ttl_floors, fields)
 
 
-def share_answer_store(obs: DataFrame) -> DataFrame:
+def share_answer_store(obs: DataFrame, cut=None) -> DataFrame:
     """Aggregate the latest answers of every key of ``obs`` once and serve later lookups from them.
 
     The store is written as Parquet partitioned by record type under the
     shared checkpoint folder, so each lookup scans one type's partition.
     Jobs that resolve many types (profiles, change tracking) call this first.
+    ``cut`` is for observations that all lie before that time.
     """
-    from zonelens.session import work_dir
-
     if obs in _STORES:
-        return _STORES[obs]
+        return _STORES[obs][0]
     path = work_dir(obs.sparkSession, "answers")
-    _aggregate_latest(obs).write.mode("overwrite").partitionBy("rtype").parquet(path)
-    store = obs.sparkSession.read.parquet(path).select("rtype", "name", "last", "pos")
-    _STORES[obs] = store
+    _aggregate_latest(obs, as_of=cut).write.mode("overwrite").partitionBy("rtype").parquet(path)
+    store = obs.sparkSession.read.parquet(path)
+    _STORES[obs] = (store, cut)
     return store
 
 
+def observations_before(obs: DataFrame, as_of) -> DataFrame:
+    """The observations made before ``as_of``, with their latest answers stored for every later lookup.
+
+    Passing the result on gives all parts of a job the same point in time.
+    """
+    if _STORES.get(obs, (None, None))[1] == as_of:
+        return obs
+    before = obs.filter(F.col("observed_at") < ts(as_of))
+    share_answer_store(before, as_of)
+    return before
 
 
 def current_answers(obs: DataFrame, as_of="2026-12-15 00:00:00", only_positive: bool = False,

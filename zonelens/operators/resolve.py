@@ -7,6 +7,8 @@ and joined back, with adaptive skew splitting covering hot hosts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,9 @@ def lookup(df: DataFrame, obs: DataFrame, rtype: str, key: str, out: str, which:
 # ---------------------------------------------------------------- status
 
 
-def core_rows(domains: DataFrame, obs: DataFrame, as_of=None, inclusive: bool = True) -> DataFrame:
+def core_rows(domains: DataFrame, obs: DataFrame, as_of=None, inclusive: bool = True, fields=None) -> DataFrame:
     """Per domain and core type (NS, SOA, A): the latest positive row if any, else the latest row."""
-    idx = latest_answers(obs, types=CORE_TYPES, as_of=as_of, inclusive=inclusive)
+    idx = latest_answers(obs, types=CORE_TYPES, as_of=as_of, inclusive=inclusive, fields=fields)
     chosen = idx.select("rtype", F.col("name").alias("domain"), F.coalesce("pos", "last").alias("row"))
     wide = chosen.groupBy("domain").pivot("rtype", list(CORE_TYPES)).agg(F.first("row"))
     return domains.join(wide, "domain", "left")
@@ -73,7 +75,7 @@ def status_columns() -> dict:
 
 def classify_status(domains: DataFrame, obs: DataFrame, as_of=None, inclusive: bool = True) -> DataFrame:
     """alive / dormant / needs_retry per domain, with the retry reason and the failed types' rcodes."""
-    core = core_rows(domains.select("domain"), obs, as_of, inclusive)
+    core = core_rows(domains.select("domain"), obs, as_of, inclusive, fields=("rcode", "positive"))
     return core.withColumns(status_columns()).select("domain", "status", "reason", "errors")
 
 
@@ -120,42 +122,35 @@ def cname_targets(obs: DataFrame) -> DataFrame:
     return type_rows(obs, "CNAME", "cur", "c").select("cur", F.get(F.col("c.answers"), 0).alias("next"))
 
 
-def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8, checkpoint_every: int | None = None) -> DataFrame:
+def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8) -> DataFrame:
     """Final host, chain (start included), hops and has_cname for each distinct ``host``.
 
-    Hosts without a CNAME settle in the first join. Only the rest loop: each
-    hop is one left join of the whole chain set to the CNAME edges, with a
-    ``done`` flag, so every step reads the previous one once and the plan stays
-    linear; identical edge scans are shared by exchange reuse. Stops at no
-    CNAME or a self-reference; longer cycles run to ``max_hops``. With
-    ``checkpoint_every`` the chain set is checkpointed to the shared
-    checkpoint folder every that many hops.
+    Hosts without a CNAME settle in the first join. Only chains that still move
+    take the next hop, and the loop ends when none does. Stops at no CNAME or a
+    self-reference; longer cycles run to ``max_hops``. Each hop is written once, so
+    a lost executor repeats that hop only. Many chains may share a target, so hops
+    split hot targets off.
     """
     targets = cname_targets(obs)
     start = hosts.select("host").distinct()
-    first = start.join(targets.withColumnRenamed("cur", "host"), "host", "left")
-    stop0 = F.col("next").isNull() | (F.col("next") == F.col("host"))
-    settled = first.filter(stop0).select(
-        "host", F.col("host").alias("final_host"), F.array("host").alias("chain"), F.lit(0).alias("hops"),
-        F.col("next").isNotNull().alias("has_cname"))
-    state = first.filter(~stop0).select(
-        "host", F.col("next").alias("cur"), F.array("host", "next").alias("chain"), F.lit(1).alias("hops"),
-        F.lit(False).alias("done"))
-    for step in range(2, max_hops + 1):
-        moved = state.join(targets, "cur", "left")
-        halt = F.col("done") | F.col("next").isNull() | (F.col("next") == F.col("cur"))
-        state = moved.select(
-            "host",
-            F.when(halt, F.col("cur")).otherwise(F.col("next")).alias("cur"),
-            F.when(halt, F.col("chain")).otherwise(F.concat("chain", F.array("next"))).alias("chain"),
-            F.when(halt, F.col("hops")).otherwise(F.col("hops") + 1).alias("hops"),
-            halt.alias("done"),
-        )
-        if checkpoint_every and step % checkpoint_every == 0:
-            state = materialize(state, "cname-chains")
-    looped = state.select("host", F.col("cur").alias("final_host"), "chain", "hops", F.lit(True).alias("has_cname"))
-    out = settled.unionByName(looped)
-    return out.select("host", "final_host", "chain", F.col("hops").cast("int").alias("hops"), "has_cname")
+    moved = start.join(targets.withColumnRenamed("cur", "host"), "host", "left").select(
+        "host", F.col("host").alias("cur"), F.array("host").alias("chain"), "next")
+    ended = []
+    for hops in range(max_hops):
+        moved = materialize(moved, "cname-hop")
+        halt = F.col("next").isNull() | (F.col("next") == F.col("cur"))
+        done = F.lit(hops > 0) | F.col("next").isNotNull()
+        ended.append(moved.filter(halt).select("host", F.col("cur").alias("final_host"), "chain", F.lit(hops).alias("hops"),
+                                               done.alias("has_cname")))
+        moved = moved.filter(~halt).select("host", F.col("next").alias("cur"), F.concat("chain", F.array("next")).alias("chain"))
+        if moved.isEmpty():
+            break
+        if hops + 1 < max_hops:
+            moved = join_shared_key(moved, targets, "cur", stored=True)
+    else:
+        ended.append(moved.select("host", F.col("cur").alias("final_host"), "chain", F.lit(max_hops).alias("hops"),
+                                  F.lit(True).alias("has_cname")))
+    return reduce(DataFrame.unionByName, ended)
 
 
 # ---------------------------------------------------------------- hosts and addresses
@@ -266,7 +261,7 @@ def mx_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, max_hops
     prim = materialize(prim, "mx-primary")
     hosts = prim.select(F.col("mx_host").alias("host")).distinct()
     facts = mx_host_profiles(hosts, obs, suffixes, max_hops).withColumnRenamed("host", "mx_host")
-    out = join_shared_key(prim, facts, "mx_host")
+    out = join_shared_key(prim, facts, "mx_host", stored=True)
     under = F.coalesce(F.col("mx_regdom") == F.col("domain_regdom"), F.lit(False))
     return out.select(
         "domain", "mx_host", F.col("mx_priority").cast("int").alias("mx_priority"), "final_host", "mx_regdom", "mx_tld",
@@ -287,7 +282,7 @@ def ns_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame) -> DataF
     ptr_regs = registered_domains_of_list(ptrs, "host", "ns_ptr", suffixes, "ns_ptr_regdom")
     facts = regs.join(ips, "host", "left").join(ptrs, "host", "left").join(ptr_regs, "host", "left") \
         .withColumnRenamed("host", "ns_host")
-    out = join_shared_key(d, facts, "ns_host")
+    out = join_shared_key(d, facts, "ns_host", stored=True)
     first = F.get(F.coalesce("ns_ips", empty_strings()), 0)
     return out.select(
         "domain", "ns_host", "ns_regdom", F.coalesce("ns_ips", empty_strings()).alias("ns_ips"),
@@ -308,7 +303,7 @@ def subhost_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, pre
     facts = lookup(hosts, obs, "A", "host", "a")
     facts = lookup(facts, obs, "CNAME", "host", "c")
     facts = facts.select("host", F.get(F.col("a.answers"), 0).alias("first_a"), F.get(F.col("c.answers"), 0).alias("cname"))
-    facts = facts.withColumn("rev", ipv4_reverse_name("first_a")).join(ptr_names(obs), "rev", "left")
+    facts = join_shared_key(facts.withColumn("rev", ipv4_reverse_name("first_a")), ptr_names(obs), "rev")
     rows = ex.join(facts, "host", "left")
     agg = []
     for p in prefixes:
@@ -353,16 +348,7 @@ FALLBACK_TYPES = ("NS", "SOA", "A", "AAAA", "TXT")
 
 def apex_choice(obs: DataFrame, as_of, types=APEX_TYPES, fallback=FALLBACK_TYPES) -> DataFrame:
     """Per (rtype, name): the latest row at ``as_of``, replaced for some types by the latest unexpired positive one."""
-    from zonelens.operators.answers import observations_for
-    from zonelens.functions.times import micros, ts
-
-    norm = observations_for(obs, types=types, as_of=as_of)
-    order = F.struct("observed_at", "seq")
-    age = micros(ts(as_of)) - micros("observed_at")
-    fresh_pos = F.col("positive") & (age < F.col("ttl").cast("bigint") * 1_000_000)
-    row = F.struct("answers", "ttl", "positive")
-    idx = norm.groupBy("rtype", "name").agg(
-        F.max_by(row, order).alias("last"), F.max_by(row, F.when(fresh_pos, order)).alias("fresh"))
+    idx = latest_answers(obs, types=types, as_of=as_of)
     use_fresh = ~F.col("last.positive") & F.col("rtype").isin(*fallback) & F.col("fresh").isNotNull()
     return idx.select("rtype", "name", F.when(use_fresh, F.col("fresh")).otherwise(F.col("last")).alias("row"))
 

@@ -1,6 +1,6 @@
 """Network attribution and risk: addresses to ranges, ASNs, cloud providers and scores.
 
-All range lookups go through the bucketed range join; the choice of one range
+All range lookups go through the block-wise range join; the choice of one range
 per address is the smallest rank of the containing ranges under the feed's
 ordering, so each address gets one whole row.
 """
@@ -71,7 +71,7 @@ def pick_ranges(addresses: DataFrame, feeds, keys=("ip", "ip_int")) -> DataFrame
     ``start_int``/``end_int``, an ordering (smallest wins) and the value struct
     to keep. The preference among ranges does not depend on the address, so
     each feed's ranges are ranked once by ``order`` (a distributed sort of the
-    dimension); the join then carries only ``(start, end, rank)`` and the
+    dimension); the join then carries only the best rank per address block and the
     choice per address is a hash ``min`` over the ranks. The winning rows are
     fetched back by rank. The result has ``keys`` plus one struct column per
     feed (null when no range of that feed contains the address).
@@ -82,7 +82,7 @@ def pick_ranges(addresses: DataFrame, feeds, keys=("ip", "ip_int")) -> DataFrame
         ranked[name] = global_rank(rows, [F.col("_o")], out="_rank").select("start_int", "end_int", "_rank", "_v")
         parts.append(ranked[name].select("start_int", "end_int", F.col("_rank").cast("bigint").alias(f"_r_{name}")))
     ranges = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    joined = join_ranges(addresses, ranges, ip_int="ip_int", how="left")
+    joined = join_ranges(addresses, ranges, least=[f"_r_{name}" for name, *_ in feeds])
     best = joined.groupBy(*keys).agg(*[F.min(f"_r_{name}").alias(f"_r_{name}") for name, *_ in feeds])
     for name, *_ in feeds:
         winners = ranked[name].select(F.col("_rank").cast("bigint").alias(f"_r_{name}"), F.col("_v").alias(name))

@@ -18,7 +18,7 @@ from zonelens.operators import changes as C
 from zonelens.operators import normalize as NZ
 from zonelens.operators import posture as P
 from zonelens.operators import resolve as R
-from zonelens.operators.answers import share_answer_store
+from zonelens.operators.answers import observations_before
 from zonelens.operators.joins import join_shared_key
 from zonelens.operators.posture import latest_captures
 from zonelens.operators.resolve import empty_strings
@@ -68,9 +68,9 @@ def profile_parts(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: D
     parts["core"] = core.select("domain", "status", "reason", "errors",
                                 *[F.col(t).alias(f"core_{t.lower()}") for t in R.CORE_TYPES])
     parts["apex"] = R.apex_records(d, obs, suffixes, as_of)
-    facts = R.name_facts(obs, ["CNAME", "NAPTR", "SOA"], which="pos", as_of=as_of).withColumnRenamed("name", "domain")
+    facts = R.name_facts(obs, ["CNAME", "NAPTR", "DNSKEY"]).withColumnRenamed("name", "domain")
     parts["facts"] = facts.select("domain", F.col("cname").alias("f_cname"), F.col("naptr").alias("f_naptr"),
-                                  F.col("soa").alias("f_soa"))
+                                  F.col("dnskey").alias("f_dnskey"))
     srv = R.service_records(d, obs, suffixes, None, as_of)
     srv = srv.withColumn("rec", F.transform("records", lambda a: NZ.srv_struct(a, F.col("service"))))
     srv = srv.withColumn("rec", F.transform("rec", lambda r: r.withField("ttl", F.col("ttl"))))
@@ -95,7 +95,7 @@ def ptr_columns(apex: DataFrame, obs: DataFrame) -> DataFrame:
     """ptr (PTR of the first A) and ptr_list (all PTRs of the A addresses, sorted)."""
     a = apex.select("domain", F.col("a").alias("a_list"))
     ex = a.select("domain", F.posexplode("a_list").alias("i", "ip")).withColumn("rev", ipv4_reverse_name("ip"))
-    hit = ex.join(R.ptr_names(obs), "rev", "inner").filter(F.col("ptr").isNotNull())
+    hit = join_shared_key(ex, R.ptr_names(obs), "rev", "inner").filter(F.col("ptr").isNotNull())
     return hit.groupBy("domain").agg(
         F.min_by("ptr", "i").alias("ptr_first"), F.array_sort(F.collect_set("ptr")).alias("ptr_list"))
 
@@ -113,8 +113,11 @@ def expand_domains(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures:
                    detail: bool = False, parts_out: dict | None = None) -> DataFrame:
     """The expanded profile of the domains in ``d`` (``domain``, ``source``); ``detail`` adds the detailed columns.
 
+    Every column shows what was known before ``as_of``: later answers and captures take no part.
     ``parts_out``, when given, receives the materialized parts for reuse by later steps.
     """
+    obs = observations_before(obs, as_of)
+    captures = captures.filter(F.col("captured_at") < ts(as_of))
     d = with_registered_domain(d, "domain", suffixes, out="registered_domain", tld_out=None)
     d = materialize(d, "profile-domains")
     parts = profile_parts(d, obs, suffixes, captures, as_of)
@@ -124,27 +127,25 @@ def expand_domains(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures:
     banners = materialize(banner_columns(parts["mx"], captures), "profile-banners")
     mx_rows = parts["mx"]
     certs_in = mx_rows.select("domain", "mx_host", "mx_under_customer").join(
-        parts["sts"].select("domain", "has_mta_sts"), "domain", "full_outer")
+        parts["sts"].select("domain", "has_mta_sts"), "domain", "left")
     certs_in = certs_in.filter(F.coalesce("mx_under_customer", F.lit(False)) | F.coalesce("has_mta_sts", F.lit(False)))
     certs_in = certs_in.join(d.select("domain", F.col("registered_domain").alias("reg")), "domain")
     certs = materialize(P.cert_health(certs_in, captures, as_of), "profile-certs")
-    chains = None
     if detail:
-        chains = R.follow_cnames(mx_rows.select(F.col("mx_host").alias("host")).distinct(), obs).select(
+        chains = R.follow_cnames(mx_rows.select(F.col("mx_host").alias("host")), obs).select(
             F.col("host").alias("mx_host"), F.col("chain").alias("mx_cname_chain"))
-        chains = materialize(chains, "profile-chains")
+        mx_rows = join_shared_key(mx_rows, chains, "mx_host", stored=True)
     j = d
     for name in ("core", "apex", "facts", "srv", "sub", "ns", "txt", "sts", "dnssec", "caa", "sec"):
         j = j.join(parts[name], "domain", "left")
     j = j.join(mx_rows, "domain", "left").join(ptr, "domain", "left").join(certs, "domain", "left")
     j = j.join(banners.select("domain", *[F.col(c).alias(f"b_{c}") for c in banners.columns if c != "domain"]), "domain", "left")
-    if chains is not None:
-        j = j.join(chains, "mx_host", "left")
     return profile_columns(j, as_of, detail)
 
 
 def _records_json():
-    types = (("ns", "ns"), ("soa", "soa"), ("a", "a"), ("aaaa", "aaaa"), ("mx", "mx"), ("txt", "txt"), ("caa", "caa"))
+    types = (("ns", "ns"), ("soa", "soa"), ("a", "a"), ("aaaa", "aaaa"), ("mx", "mx"), ("txt", "txt"), ("caa", "caa"),
+             ("cname", "f_cname.answers"), ("naptr", "f_naptr.answers"), ("srv", "srv_list"), ("dnskey", "f_dnskey.answers"))
     entries = F.array(*[F.struct(F.lit(k).alias("k"), _lst(F.col(c)).alias("v")) for k, c in types])
     return F.to_json(F.map_from_entries(F.filter(entries, lambda e: F.size(e["v"]) > 0)))
 
@@ -282,19 +283,15 @@ DETAIL_COLUMNS = (
 def expanded_profiles_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataFrame:
     """The 83-column expanded profile of every worklist domain."""
     t = loader(spark, root)
-    obs = t("observations")
-    share_answer_store(obs)
     d = scanned_domains(t("domains")).select("domain", "source")
-    return expand_domains(d, obs, t("suffixes"), t("host_captures"), as_of)
+    return expand_domains(d, t("observations"), t("suffixes"), t("host_captures"), as_of)
 
 
 def detailed_profile_job(spark: SparkSession, root: str, as_of=SCAN_AS_OF) -> DataFrame:
     """The detailed profile (expanded plus seventeen columns) of every worklist domain."""
     t = loader(spark, root)
-    obs = t("observations")
-    share_answer_store(obs)
     d = scanned_domains(t("domains")).select("domain", "source")
-    return expand_domains(d, obs, t("suffixes"), t("host_captures"), as_of, detail=True)
+    return expand_domains(d, t("observations"), t("suffixes"), t("host_captures"), as_of, detail=True)
 
 
 def retry_records(status: DataFrame) -> DataFrame:
@@ -327,8 +324,7 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     status and provenance.
     """
     t = loader(spark, root)
-    obs, suffixes, state = t("observations"), t("suffixes"), t("domain_state")
-    share_answer_store(obs)
+    obs, suffixes, state = observations_before(t("observations"), as_of), t("suffixes"), t("domain_state")
     d = scanned_domains(t("domains"))
     d = materialize(d, "profile-domains")
     status = materialize(scan_status(d, obs, as_of), "scan-status")

@@ -167,7 +167,7 @@ def hosting_by_cloud_job(spark: SparkSession, root: str) -> DataFrame:
     t = loader(spark, root)
     pairs = materialize(domain_addresses(NZ.worklist_domains(t("domains")), t("observations")), "domain-addresses")
     cloud = ip_cloud(pairs.select("ip", "ip_int").distinct(), t("range_labels"))
-    rows = join_shared_key(pairs, cloud, "ip", "inner")
+    rows = join_shared_key(pairs, cloud, "ip", "inner", stored=True)
     return rows.groupBy("cloud_provider", "cloud_class").agg(
         F.countDistinct("domain").cast("bigint").alias("domains"), F.countDistinct("ip").cast("bigint").alias("ips"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -69,12 +71,36 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+# Folders that `materialize` wrote inside the current `temporary_tables` block; None outside one.
+_WRITTEN: ContextVar = ContextVar("written", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Remove the intermediate tables written inside the block when it ends.
+
+    Results that read them must be written or collected within the block.
+    """
+    written = []
+    token = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(token)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     This cuts lineage like a reliable checkpoint, but computes ``df`` a single
-    time and keeps a columnar copy that later scans can prune.
+    time and keeps a columnar copy that later scans can prune. Jobs that run again
+    and again wrap each run in ``temporary_tables``.
     """
     path = work_dir(df.sparkSession, name)
+    if _WRITTEN.get() is not None:
+        _WRITTEN.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

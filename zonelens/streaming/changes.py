@@ -20,7 +20,7 @@ from zonelens.operators.changes import TRACKED, change_deltas, domain_signatures
 from zonelens.operators.normalize import worklist_domains
 from zonelens.schemas import DOMAINS
 from zonelens.session import materialize, work_dir
-from zonelens.streaming.common import latest_per_key, run_once, table_stream
+from zonelens.streaming.common import latest_per_key, run_once, table_stream, tidy
 from zonelens.tables import loader
 
 STATE_KEEP = ("domain", "sig", "is_active", "last_seen_ts", "ns", "a", "mx", "cname", "ptr", "sig_only")
@@ -69,7 +69,7 @@ def track_batch(spark: SparkSession, base: str, obs: DataFrame, initial: DataFra
         signatures = domain_signatures(deltas.select("domain"), obs, suffixes)
         updated_rows(deltas, signatures, as_of).write.mode("overwrite").parquet(f"{base}/state_log/batch_id={batch_id}")
 
-    return write
+    return tidy(write)
 
 
 def compact_state(spark: SparkSession, base: str, initial: DataFrame) -> DataFrame:

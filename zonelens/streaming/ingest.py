@@ -10,7 +10,7 @@ from zonelens.functions.hosts import clean_host, strip_space
 from zonelens.operators.answers import normalize_observations
 from zonelens.schemas import OBSERVATIONS
 from zonelens.session import materialize, work_dir
-from zonelens.streaming.common import earlier_batches, run_once, table_stream
+from zonelens.streaming.common import earlier_batches, run_once, table_stream, tidy
 
 STORE_COLUMNS = ("seq", "rtype", "name", "rcode", "answers", "ttl", "observed_at")
 
@@ -44,7 +44,7 @@ def ingest_batch(store: str, quarantine: str):
             good = good.join(earlier.join(F.broadcast(dates), "obs_date", "left_semi").select("seq"), "seq", "left_anti")
         good.select(*STORE_COLUMNS, "obs_date").write.mode("overwrite").partitionBy("obs_date").parquet(f"{store}/batch_id={batch_id}")
 
-    return write
+    return tidy(write)
 
 
 def ingest_stream(raw: DataFrame, store: str, quarantine: str, checkpoint: str, once: bool = False):

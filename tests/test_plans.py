@@ -30,12 +30,18 @@ def test_jobs_without_names_to_encode_stay_in_the_jvm(spark, small_root, job):
 
 
 def test_worklist_jobs_use_python_only_for_idna(spark, small_root):
-    text = plan_text(resolution.classify_status_job(spark, small_root))
+    text = plan_text(resolution.worklist_status(spark, small_root))
     assert "idna_worklist" in text
     assert "describe_addresses" not in text and "idna_canonical" not in text
 
 
 def test_scans_are_pruned(spark, small_root):
-    text = plan_text(resolution.classify_status_job(spark, small_root))
-    assert "ReadSchema: struct<rtype:string,name:string,rcode:string,answers:array<string>,ttl:int,observed_at:timestamp_ntz,seq:bigint>" in text
+    text = plan_text(resolution.worklist_status(spark, small_root))
+    assert "ReadSchema: struct<rtype:string,name:string,rcode:string,answers:array<string>,observed_at:timestamp_ntz,seq:bigint>" in text
     assert "ReadSchema: struct<domain:string>" in text
+
+
+def test_status_aggregates_no_answer_text(spark, small_root):
+    text = plan_text(resolution.worklist_status(spark, small_root))
+    functions = [line for line in text.splitlines() if line.startswith("Functions") and "max_by" in line]
+    assert functions and not any("answers" in line for line in functions)

@@ -111,10 +111,15 @@ def answer_changes_job(spark: SparkSession, root: str, as_of=SNAPSHOT_AS_OF, pre
     return A.answer_changes(loader(spark, root)("observations"), as_of, prev_as_of)
 
 
-def classify_status_job(spark: SparkSession, root: str) -> DataFrame:
-    """alive, dormant or needs_retry per worklist domain, with reasons and failed types; retries are also written apart."""
+def worklist_status(spark: SparkSession, root: str) -> DataFrame:
+    """alive, dormant or needs_retry per worklist domain, with reasons and failed types."""
     t = loader(spark, root)
-    status, retries = R.split_retries(materialize(R.classify_status(NZ.worklist_domains(t("domains")), t("observations")), "status"))
+    return R.classify_status(NZ.worklist_domains(t("domains")), t("observations"))
+
+
+def classify_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """The status of every worklist domain; those to try again are also written apart."""
+    status, retries = R.split_retries(materialize(worklist_status(spark, root), "status"))
     write_dataset(retries, "retries", work_dir(spark, "classify_status"), 0)
     return status
 

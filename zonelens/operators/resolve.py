@@ -131,7 +131,7 @@ def follow_cnames(hosts: DataFrame, obs: DataFrame, max_hops: int = 8) -> DataFr
     a lost executor repeats that hop only. Many chains may share a target, so hops
     split hot targets off.
     """
-    targets = cname_targets(obs)
+    targets = materialize(cname_targets(obs), "cname-targets")
     start = hosts.select("host").distinct()
     moved = start.join(targets.withColumnRenamed("cur", "host"), "host", "left").select(
         "host", F.col("host").alias("cur"), F.array("host").alias("chain"), "next")

@@ -194,15 +194,22 @@ def apex_records_job(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return R.apex_records(NZ.worklist_domains(t("domains")), t("observations"), t("suffixes"), as_of)
 
 
+def stored_observations(t) -> DataFrame:
+    """The observations, with the latest answers of all their keys stored once for the lookups of a job."""
+    obs = t("observations")
+    A.share_answer_store(obs)
+    return obs
+
+
 def domain_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Narrow per-domain summary used as input to ASN enrichment."""
     t = loader(spark, root)
-    return R.domain_summary(NZ.worklist_domains(t("domains")), t("observations"), t("suffixes"))
+    return R.domain_summary(NZ.worklist_domains(t("domains")), stored_observations(t), t("suffixes"))
 
 
 def ip_discovery_job(spark: SparkSession, root: str) -> DataFrame:
     """From every address in A answers as a seed: PTR, domain, MX and the MX host's addresses."""
     t = loader(spark, root)
-    obs = t("observations")
+    obs = stored_observations(t)
     seeds = a_record_addresses(obs).select("ip", F.lit("").alias("asn"))
     return R.ip_discovery(seeds, obs, t("suffixes"))

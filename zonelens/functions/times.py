@@ -40,3 +40,8 @@ def epoch_of(value) -> float:
     if not isinstance(value, _dt.datetime):
         value = _dt.datetime.fromisoformat(str(value))
     return value.replace(tzinfo=_dt.timezone.utc).timestamp()
+
+
+def whole_second(col) -> Column:
+    """A zone-less UTC timestamp cut to its whole second."""
+    return F.timestamp_add("SECOND", epoch_seconds(col), ts(0))

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions.hosts import clean_host, strip_space
+from zonelens.operators.components import connected_components
 from zonelens.operators.corpus import parse_asn
+from zonelens.operators.joins import join_shared_key
 from zonelens.operators.normalize import cleaned_worklist, normalize_addresses
 from zonelens.operators.resolve import classify_status, type_rows
 from zonelens.operators.suffixes import with_registered_domain
+from zonelens.session import materialize
 
 
 def entity_id(kind, canonical):
@@ -47,16 +50,35 @@ def canonical_entities(values: DataFrame) -> DataFrame:
 DEFAULT_EDGE_TTL = 300
 
 
+def address_links(domains: DataFrame, obs: DataFrame) -> DataFrame:
+    """Each domain with the addresses of its latest positive A and AAAA rows: domain, ip, ttl, edge_type."""
+    links = None
+    for rtype in ("A", "AAAA"):
+        rows = domains.select("domain").join(type_rows(obs, rtype, "domain", "r"), "domain", "inner")
+        found = rows.select("domain", F.explode("r.raw_answers").alias("ip"), F.col("r.raw_ttl").alias("ttl")) \
+            .withColumn("edge_type", F.lit(rtype))
+        links = found if links is None else links.unionByName(found)
+    return links.filter(F.col("ip") != "")
+
+
+def infrastructure_clusters(links: DataFrame) -> DataFrame:
+    """Domains joined by chains of shared addresses: each domain's cluster (its smallest domain) and the cluster's size.
+
+    ``links`` are (domain, ip) pairs. Domains and addresses are nodes of one graph;
+    their prefixes make the smallest node of each component a domain.
+    """
+    nodes = links.select(F.concat(F.lit("d:"), "domain").alias("a"), F.concat(F.lit("i:"), "ip").alias("b"))
+    found = materialize(connected_components(nodes), "clusters")
+    is_domain = F.col("node").startswith("d:")
+    sizes = found.groupBy("component").agg(F.count_if(is_domain).alias("domains"), F.count_if(~is_domain).alias("ips"))
+    rows = join_shared_key(found.filter(is_domain), sizes, "component", stored=True)
+    return rows.select(F.expr("substring(node, 3)").alias("domain"), F.expr("substring(component, 3)").alias("cluster"), "domains", "ips")
+
+
 def build_graph(domains: DataFrame, obs: DataFrame, suffixes: DataFrame):
     """(domain nodes, address nodes, edges) from the latest positive A and AAAA rows of each domain."""
     d = domains.select("domain")
-    edges = None
-    for rtype in ("A", "AAAA"):
-        rows = d.join(type_rows(obs, rtype, "domain", "r"), "domain", "inner")
-        e = rows.select("domain", F.explode("r.raw_answers").alias("ip"), F.col("r.raw_ttl").alias("ttl")) \
-            .withColumn("edge_type", F.lit(rtype))
-        edges = e if edges is None else edges.unionByName(e)
-    edges = edges.filter(F.col("ip") != "")
+    edges = address_links(d, obs)
     ttl = F.when(F.coalesce(F.col("ttl"), F.lit(0)) == 0, F.lit(DEFAULT_EDGE_TTL)).otherwise(F.col("ttl"))
     edges = edges.withColumn("attrs", F.to_json(F.struct(ttl.alias("ttl"))))
     edges = edges.groupBy("domain", "ip", "edge_type").agg(F.min("attrs").alias("attrs"))

@@ -317,6 +317,33 @@ def subhost_profile(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, pre
     return rows.groupBy("domain").agg(*agg)
 
 
+# ---------------------------------------------------------------- takeover
+
+
+def dangling_targets(domains: DataFrame, obs: DataFrame, suffixes: DataFrame, prefixes=SUBHOST_PREFIXES) -> DataFrame:
+    """CNAME, NS and MX targets of the domains and their www and mail hosts whose latest A answer is NXDOMAIN.
+
+    Whoever registers or claims such a name controls what the host still points to.
+    """
+    names = with_registered_domain(domains.select("domain"), "domain", suffixes, out="reg", tld_out=None)
+    beside = F.transform(F.array(*[F.lit(p) for p in prefixes]), lambda p: F.concat_ws(".", p, "reg"))
+    hosts = materialize(names.select(F.explode(F.concat(F.array("domain"), beside)).alias("host")).distinct(), "hosts")
+    links = None
+    for rtype in ("CNAME", "NS", "MX"):
+        found = hosts.join(type_rows(obs, rtype, "host", "r"), "host")
+        answer = F.explode(F.array_distinct("r.answers")).alias("target")
+        found = found.select("host", F.lit(rtype).alias("rtype"), answer)
+        if rtype == "MX":
+            found = found.withColumn("target", clean_host(mx_parts("target")["exchange"]))
+        links = found if links is None else links.unionByName(found)
+    gone = type_rows(obs, "A", "target", "a", which="last").filter((F.col("a.rcode") == "NXDOMAIN") & (F.col("target") != ""))
+    rows = join_shared_key(links.distinct(), gone.select("target", F.col("a.observed_at").alias("last_seen")), "target", how="inner")
+    rows = with_registered_domain(rows, "target", suffixes, out="target_domain", tld_out=None)
+    rows = with_registered_domain(rows, "host", suffixes, out="host_domain", tld_out=None)
+    external = F.col("target_domain") != F.col("host_domain")
+    return rows.select("host", "rtype", "target", "target_domain", external.alias("external"), "last_seen")
+
+
 # ---------------------------------------------------------------- services and apex
 
 

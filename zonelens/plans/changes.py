@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonelens.functions.times import epoch_of, ts
 from zonelens.operators import changes as C
-from zonelens.operators.answers import share_answer_store
+from zonelens.operators.answers import observations_before, observations_for, share_answer_store
 from zonelens.operators.normalize import worklist_domains
+from zonelens.operators.resolve import CORE_TYPES
 from zonelens.session import materialize, work_dir
 from zonelens.sources.dimensions import write_dataset, written
 from zonelens.tables import loader
@@ -58,3 +61,35 @@ def merge_signatures_job(spark: SparkSession, root: str) -> DataFrame:
     changed, counts = C.merge_signatures(current, t("domain_state"))
     write_dataset(changed, "signatures", work_dir(spark, "merge_signatures"), 0, skip_empty=True)
     return counts
+
+
+SCAN_TIMES = ("2026-11-01 00:00:00", "2026-12-01 00:00:00", "2027-01-01 00:00:00")
+
+
+def scan(domains: DataFrame, obs: DataFrame, state: DataFrame, suffixes: DataFrame, out: str, at: str,
+         since: str | None = None) -> DataFrame:
+    """One scan at time ``at``: writes its deltas and the next state under ``out``, and returns that state.
+
+    It covers the domains with a core answer observed before ``at``, and not before ``since``
+    if given. Both outputs are named by the time, so a scan that runs again replaces its own.
+    """
+    run = int(epoch_of(at))
+    before = observations_before(obs, at)
+    recent = before if since is None else before.filter(F.col("observed_at") >= ts(since))
+    answered = observations_for(recent, CORE_TYPES).select(F.col("name").alias("domain"))
+    covered = materialize(domains.join(answered, "domain", "left_semi"), "covered")
+    deltas = C.change_deltas(covered, before, state, suffixes).select(ts(at).alias("scan_time"), *C.DELTA_COLUMNS)
+    deltas = written(deltas, "deltas", out, run)
+    signatures = C.domain_signatures(deltas.select("domain"), before, suffixes)
+    return written(C.apply_deltas(state, deltas, signatures, run), "state", out, run)
+
+
+def replay_scans_job(spark: SparkSession, root: str, scan_times: tuple[str, ...] = SCAN_TIMES) -> DataFrame:
+    """Scans the worklist at each time in turn, each against the state that the one before wrote; returns all deltas."""
+    t = loader(spark, root)
+    out, state, since = work_dir(spark, "replay_scans"), t("domain_state"), None
+    domains = materialize(worklist_domains(t("domains")), "worklist")
+    for at in scan_times:
+        state = scan(domains, t("observations"), state, t("suffixes"), out, at, since)
+        since = at
+    return spark.read.parquet(f"{out}/deltas").drop("batch_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelens.functions.hosts import strip_space
+from zonelens.operators import brands as B
 from zonelens.operators import corpus as CO
 from zonelens.operators import graph as G
 from zonelens.operators.answers import share_answer_store
+from zonelens.operators.history import entity_sightings, evidence_ledger
 from zonelens.operators.normalize import worklist_domains
 from zonelens.session import materialize, work_dir
-from zonelens.sources.dimensions import read_dimension, replace_catalogs, union_drifted
+from zonelens.sources.dimensions import read_dimension, replace_catalogs, union_drifted, written
 from zonelens.tables import loader, table_path
 
 SINCE_TS = 1795000000
 
+log = logging.getLogger(__name__)
+
 
 def watchlists_job(spark: SparkSession, root: str) -> DataFrame:
     """Distinct brand, keyword and platform watchlists."""
@@ -115,6 +120,37 @@ def entity_graph_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/edges/batch_id=0")
 
 
+def infrastructure_clusters_job(spark: SparkSession, root: str) -> DataFrame:
+    """Worklist domains grouped by chains of shared addresses."""
+    t = loader(spark, root)
+    obs = t("observations")
+    share_answer_store(obs)
+    return G.infrastructure_clusters(G.address_links(worklist_domains(t("domains")), obs))
+
+
+def entity_sightings_job(spark: SparkSession, root: str) -> DataFrame:
+    """When and by which sources each name was seen; the evidence is written as a ledger."""
+    t = loader(spark, root)
+    ledger = evidence_ledger(t("observations"), t("host_captures"), t("feed_events"))
+    return entity_sightings(written(ledger, "ledger", work_dir(spark, "entity_sightings")))
+
+
+def spot_brand_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """New names that imitate a watched brand."""
+    t = loader(spark, root)
+    return B.spot_brand_names(t("feed_events"), t("watch"))
+
+
+def triage_brand_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whose infrastructure each brand hit uses; the hand-kept brand catalogs are written as new versions first."""
+    t = loader(spark, root)
+    catalogs = materialize(B.brand_catalog_rows(t("catalog_rows")), "catalogs")
+    counts = replace_catalogs(catalogs, work_dir(spark, "brand_catalogs"), "0", B.CATALOGS)
+    log.info("rows per brand catalog: %s", counts)
+    hits = materialize(B.brand_hits(t("feed_events")), "brand-hits")
+    return B.triage_brand_hits(hits, catalogs, t("addr_ranges"), t("asn_scores"), t("prefix_scores"))
+
+
 def brand_catalogs_job(spark: SparkSession, root: str, answers: tuple[str, ...] = ("observations",)) -> DataFrame:
     """Brand catalogs of NS hosts, MX roots and www CNAME roots, from the stored answers in the tables ``answers``.
 

@@ -9,6 +9,7 @@ from zonelens.functions.hosts import strip_space
 from zonelens.operators import answers as A
 from zonelens.operators import normalize as NZ
 from zonelens.operators import resolve as R
+from zonelens.operators.history import answer_history
 from zonelens.operators.risk import a_record_addresses
 from zonelens.operators.suffixes import with_registered_domain
 from zonelens.session import materialize, work_dir
@@ -207,6 +208,17 @@ def domain_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return R.domain_summary(NZ.worklist_domains(t("domains")), stored_observations(t), t("suffixes"))
 
 
+def answer_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which the answers of each type and name stayed the same."""
+    return answer_history(loader(spark, root)("observations"))
+
+
+def dangling_targets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hosts whose CNAME, MX or NS records point to names that no longer exist."""
+    t = loader(spark, root)
+    return R.dangling_targets(NZ.worklist_domains(t("domains")), stored_observations(t), t("suffixes"))
+
+
 def ip_discovery_job(spark: SparkSession, root: str) -> DataFrame:
     """From every address in A answers as a seed: PTR, domain, MX and the MX host's addresses."""
     t = loader(spark, root)

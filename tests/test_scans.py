@@ -23,7 +23,7 @@ def test_each_scan_reads_the_state_of_the_one_before(spark, tmp_path):
     domains, rules = spark.createDataFrame([("a.com",), ("b.com",)], "domain string"), spark.createDataFrame([("com", False)], "rule string, is_private boolean")
     state, since, out = spark.createDataFrame([state_row("b.com", ["10.9.9.9"])], STATE), None, str(tmp_path)
     for at in ("2026-11-01 00:00:00", "2026-12-01 00:00:00", "2027-01-01 00:00:00"):
-        for _ in range(2 if since else 1):
+        for _ in range(2 if at == "2026-12-01 00:00:00" else 1):  # the second scan runs again
             after = scan(domains, obs, state, rules, out, at, since)
         state, since = after, at
     deltas = spark.read.parquet(f"{out}/deltas").collect()

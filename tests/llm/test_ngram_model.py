@@ -25,13 +25,18 @@ def scores_by_definition(texts, learned):
     told = [[b"", *(t or "").encode().lower().split(), b""] for t in texts]
     words = Counter(w for t, use in zip(told, learned) if use for w in t[1:])
     pairs = Counter(p for t, use in zip(told, learned) if use for p in zip(t, t[1:]))
-    followers, total, d = Counter(a for a, _ in pairs), words.total(), ng.DISCOUNT
+    triples = Counter(p for t, use in zip(told, learned) if use for p in zip(t, t[1:], t[2:]))
+    followers, pair_followers, total, d = Counter(a for a, _ in pairs), Counter(p[:2] for p in triples), words.total(), ng.DISCOUNT
     out = []
     for t in told:
         score = 0
-        for a, b in zip(t, t[1:]):
-            alone = (words[b] - d) / total if words[b] else d * len(words) / total
-            score += log10(((pairs[a, b] - d) * (pairs[a, b] > 0) + d * followers[a] * alone) / words[a]) if words[a] else log10(alone)
+        for before, a, b in zip([None, *t], t, t[1:]):
+            p = (words[b] - d) / total if words[b] else d * len(words) / total
+            if words[a]:
+                p = ((pairs[a, b] - d) * (pairs[a, b] > 0) + d * followers[a] * p) / words[a]
+            if before is not None and pairs[before, a]:
+                p = ((triples[before, a, b] - d) * (triples[before, a, b] > 0) + d * pair_followers[before, a] * p) / pairs[before, a]
+            score += log10(p)
         out.append((len(t) - 1, sum(words[w] > 0 for w in t[1:]), sum(log10((words[w] + 1) / (total + len(words) + 1)) for w in t[1:]), score))
     return out
 
@@ -54,6 +59,13 @@ def test_scores_equal_those_of_plain_counts(spark, monkeypatch, in_file):
         assert abs(got[i].score - score) < 0.03 * n  # probabilities are kept in one byte
 
 
+def test_two_words_of_context_tell_more_than_one(spark):
+    docs = spark.createDataFrame([(t,) for t in ["a x b", "c x d"] * 20], "text string")
+    model = ng.fit_model(docs)
+    (_, _, _, seen), (_, _, _, crossed) = model.scores([b"a x b", b"c x b"])
+    assert seen > crossed + 1
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([("a b",)], "text string")
     model = ng.fit_model(docs.where(F.lit(False)))

@@ -1,12 +1,13 @@
-"""Scores texts with a word-pair language model learned from a corpus of any size.
+"""Scores texts with a language model of words, word pairs and word triples learned from a corpus of any size.
 
-The model is a trie of two levels. The first holds the corpus's words, as sorted hashes, and
+The model is a trie of three levels. The first holds the corpus's words, as sorted hashes, and
 running totals of their counts. The second holds for each word the words that follow it,
 with quantised probabilities. A follower is filed under ``word * all words + follower``, so
 the whole level is one rising sequence in which each word has a stretch of its own; a search
-for the successor of such a number finds a pair, or the two ends of a word's stretch. Both
-levels lie as Elias-Fano sequences in files of bounded size in the shared checkpoint folder.
-Tasks map these files into memory and read only the pages that they need.
+for the successor of such a number finds a pair, or the two ends of a word's stretch. The
+third holds in the same way what follows each pair, filed under the pair's place in its file
+of the second. All levels lie as Elias-Fano sequences in files of bounded size in the shared
+checkpoint folder. Tasks map these files into memory and read only the pages that they need.
 """
 
 from __future__ import annotations
@@ -30,10 +31,10 @@ from zonelens.tables import load
 END = b""  # the token after a text's last word, and before its first
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
 
-# Words and word pairs in one file, about.
-WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 4_000_000
+# Words in one file, and word pairs with what follows them, about.
+WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 2_000_000
 
-CHUNK_BYTES = 8 << 20  # of text that is handled at once
+CHUNK_BYTES = 4 << 20  # of text that is handled at once
 SMALLEST = -12.0  # decimal logarithm of the smallest probability that a byte can stand for
 TOP_BIT = np.uint64(1 << 63)
 
@@ -148,8 +149,46 @@ class Words(Level):
         return out
 
 
+def to_bytes(shares: np.ndarray, kind: type = np.uint8) -> np.ndarray:
+    """Shares as logarithms in whole steps, as fine as ``kind`` has room for."""
+    most = np.iinfo(kind).max
+    return np.clip(np.rint(np.log10(shares) * (most / SMALLEST)), 0, most).astype(kind)
+
+
+def from_bytes(steps: np.ndarray) -> np.ndarray:
+    return 10 ** (steps * (SMALLEST / np.iinfo(steps.dtype).max))
+
+
 class Pairs(Level):
-    """The second level."""
+    """The second level and the third below it.
+
+    A very common pair can reach over several files. Each of them has the pair, with what follows
+    it there; its whole counts are in ``split``.
+    """
+
+    def __init__(self, files: list, words: int):
+        files = sorted(files, key=lambda f: f["file"])
+        self.names, self.fan = [f["name"] for f in files], words + 1
+        # For the first and the last pair of each file: its key, its count and followers there, and its first word's count.
+        ends = np.array([np.frombuffer(f["ends"], "<u8") for f in files], np.uint64).reshape(-1, 2, 4)
+        self.firsts = ends[:, 0, 0]
+        again = np.append(False, ends[1:, 0, 0] == ends[:-1, 1, 0])[:len(files)]
+        # Where a file begins within a pair, it holds only third words from this one on.
+        self.thirds = np.where(again, np.array([f["third"] for f in files], np.int64), 0)
+        sizes = np.array([f["size"] for f in files], np.int64)
+        self.sizes = sizes.cumsum() - sizes - again.cumsum()
+
+        parts = np.concatenate([ends[:, 0], ends[sizes > 1, 1]])
+        parts = parts[np.isin(parts[:, 0], self.firsts[again])]
+        self.split, one, of = np.unique(parts[:, 0], return_index=True, return_inverse=True)
+        times, followers = (np.bincount(of, parts[:, i], len(one)) for i in (1, 2))
+        self.split_shares, self.split_passed_on = (times - DISCOUNT) / parts[one, 3], DISCOUNT * followers / times
+        # Triples of such a pair have their shares of its count in their file; these are for each file the pair and that count's share of the whole.
+        self.scales = [[] for _ in files]
+        for side, chosen in enumerate((sizes > 0, sizes > 1)):
+            for file in np.flatnonzero(chosen & np.isin(ends[:, side, 0], self.split)):
+                key, part = ends[file, side, :2]
+                self.scales[file].append((key, part / times[np.searchsorted(self.split, key)]))
 
     def places(self, keys: np.ndarray) -> np.ndarray:
         """How many pairs lie below each of the rising keys."""
@@ -158,18 +197,43 @@ class Pairs(Level):
             out[own] = rising(read_file(self.names[file]), "pairs").successor(distance) + self.sizes[file]
         return out
 
-    def shares(self, keys: np.ndarray) -> np.ndarray:
-        """The discounted share of each pair among the pairs of its first word; zero if it was not seen."""
-        out = np.zeros(len(keys))
-        for file, own, distance in self.parts(keys):
-            arrays = read_file(self.names[file])
-            at = rising(arrays, "pairs").find(distance)
-            known = (at >= 0) & (keys[own] >= self.firsts[file])
-            out[np.flatnonzero(known) + own.start] = 10 ** (arrays["shares"][at[known]] * (SMALLEST / 255))
-        return out
+    def find(self, keys: np.ndarray, of: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Looks up rising pairs, and rising triples given by the place of their pair in ``keys`` and their third word.
+
+        Every pair needs a triple; its third word may be one too high for a word. Returns the
+        discounted share of each pair among those of its first word, what each pair passes on to
+        shorter contexts, and the discounted share of each triple among those of its pair. What
+        was not seen has no share and passes everything on.
+        """
+        pair_shares, passed_on, shares = np.zeros(len(keys)), np.ones(len(keys)), np.zeros(len(of))
+        if not len(keys) or not self.names:
+            return pair_shares, passed_on, shares
+        start = np.searchsorted(keys, self.firsts[1:])
+        same = keys[np.minimum(start, len(keys) - 1)] == self.firsts[1:]
+        cuts = [0, *np.searchsorted(of * self.fan + third, start * self.fan + np.where(same, self.thirds[1:], 0)).tolist(), len(of)]
+        for file, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                arrays, low, high = read_file(self.names[file]), of[a], of[b - 1] + 1
+                own, first = keys[low:high], self.firsts[file]
+                at = np.where(own < first, -1, rising(arrays, "pairs").find(np.where(own < first, 0, own - first)))
+                known = np.flatnonzero(at >= 0)
+                pair_shares[known + low] = from_bytes(arrays["pair_shares"][at[known]])
+                passed_on[known + low] = from_bytes(arrays["passed_on"].view("<u2")[at[known]])
+                above = at[of[a:b] - low]
+                asked = np.flatnonzero((above >= 0) & (third[a:b] < self.fan - 1))
+                at = rising(arrays, "triples").find(above[asked] * self.fan + third[a:b][asked])
+                shares[asked[at >= 0] + a] = from_bytes(arrays["shares"][at[at >= 0]])
+                for key, scale in self.scales[file]:
+                    shares[a:b][keys[of[a:b]] == key] *= scale
+        if len(self.split):
+            at = np.minimum(np.searchsorted(self.split, keys), len(self.split) - 1)
+            known = self.split[at] == keys
+            pair_shares[known], passed_on[known] = self.split_shares[at[known]], self.split_passed_on[at[known]]
+        return pair_shares, passed_on, shares
 
 
 FILE = "name string, first binary, size long, total long"
+PAIR_FILE = "name string, file long, ends binary, third long, size long"
 
 
 def _file_row(name: str, first: int, size: int, total: int) -> pa.Table:
@@ -199,49 +263,84 @@ def word_level(texts: DataFrame, folder: str) -> Words:
     return Words(files.mapInArrow(write, FILE).collect())  # one row for each file
 
 
+def triples(told: np.ndarray, before: np.ndarray, lengths: np.ndarray, different: int) -> tuple[np.ndarray, ...]:
+    """The different pairs and triples of neighbouring tokens in the texts that ``tokens`` describes.
+
+    Returns the first and second token of each pair; the pair and third token of each triple, which
+    is ``different`` after a text's end; how often each triple occurs; and the triple that starts
+    before each token. All are in rising order.
+    """
+    after = np.append(told[1:], different)
+    after[lengths.cumsum() - 1] = different
+    pairs, pair = np.unique(before * different + told, return_inverse=True)
+    found, of, seen = np.unique(pair * (different + 1) + after, return_inverse=True, return_counts=True)
+    return *np.divmod(pairs, different), *np.divmod(found, different + 1), seen, of
+
+
+def by_byte(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: those that are mostly zero then take hardly any room when compressed."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_by_byte(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pair_level(texts: DataFrame, folder: str, words: Words) -> Pairs:
-    """Counts the pairs of neighbouring tokens of all texts.
+    """Counts the pairs of neighbouring tokens of all texts, and what follows each pair.
 
-    Pairs are dealt to files by the share of all pairs that would lie below them if words
+    Triples are dealt to files by the share of all triples that would lie below them if words
     followed each other by chance. So the files are in order and about equally large, and
-    the followers of a very common word spread over several.
+    what follows a very common word or pair spreads over several.
     """
     files = words.total // PAIRS_IN_FILE + 1
 
     def count(batches):
         for batch in batches:
             for part in chunks(text_bytes(batch.column(0))):
-                hashes, told, before, _ = tokens(part)
+                hashes, told, before, lengths = tokens(part)
                 number, times, below = words.find(hashes)
-                pairs, seen = np.unique(before * len(hashes) + told, return_counts=True)
-                first, second = np.divmod(pairs, len(hashes))
+                first, second, pair, third, seen, _ = triples(told, before, lengths, len(hashes))
                 keys = number[first].astype(np.uint64) * np.uint64(words.count) + number[second].astype(np.uint64)
-                file = ((below[first] + times[first] * (below[second] / words.total)) * (files / words.total)).astype(np.int64)
+                inner = below[second][pair] + times[second][pair] * (np.append(below, words.total)[third] / words.total)
+                file = (below[first][pair] + times[first][pair] * (inner / words.total)) * (files / words.total)
+                file = np.minimum(file.astype(np.int64), files - 1)
                 cuts = np.flatnonzero(np.diff(file, prepend=-1))
                 ends = [*cuts[1:], len(file)]
+                binary = lambda x: pa.array([by_byte(x[a:b]) for a, b in zip(cuts, ends)], pa.binary())
+                steps = np.diff(keys[pair], prepend=np.uint64(0))
+                steps[cuts] = keys[pair[cuts]]
                 yield pa.record_batch({
-                    "file": file[cuts],
-                    "pairs": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-                    "times": pa.array([seen[a:b].astype("<u4").tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+                    "file": file[cuts], "pairs": binary(steps),
+                    "thirds": binary(np.append(number, words.count)[third].astype("<u4")), "times": binary(seen.astype("<u4"))})
 
     def write(table: pa.Table) -> pa.Table:
-        keys, seen = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("pairs", "<u8"), ("times", "<u4")))
+        keys = np.concatenate([from_by_byte(x, "<u8").cumsum(dtype=np.uint64) for x in table["pairs"].to_pylist()])
+        third, seen = (np.concatenate([from_by_byte(x, "<u4") for x in table[c].to_pylist()]) for c in ("thirds", "times"))
+        pairs, pair = np.unique(keys, return_inverse=True)
+        keys = pair * (words.count + 1) + third
         order = keys.argsort()
         keys, seen = keys[order], seen[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
         keys, seen = keys[starts], np.add.reduceat(seen, starts, dtype=np.int64)
-        first, of = np.unique(keys // np.uint64(words.count), return_inverse=True)
-        share = np.log10((seen - DISCOUNT) / words.times(first.astype(np.int64))[of])
-        shares = np.clip(np.rint(share * (255 / SMALLEST)), 0, 255).astype(np.uint8)
-        name = write_file(folder, **stored("pairs", Rising.of(keys - keys[0])), shares=shares)
-        return _file_row(name, keys[0], len(keys), seen.sum())
-
-    counted = texts.mapInArrow(count, "file long, pairs binary, times binary")
-    return Pairs(counted.groupBy("file").applyInArrow(write, FILE).collect())  # one row for each file
+        pair, third = np.divmod(keys, words.count + 1)
+        starts = np.flatnonzero(np.diff(pair, prepend=-1))
+        times, followers = np.add.reduceat(seen, starts), np.diff(starts, append=len(pair))
+        first, of = np.unique(pairs // np.uint64(words.count), return_inverse=True)
+        word_times = words.times(first.astype(np.int64))[of]
+        name = write_file(
+            folder, **stored("pairs", Rising.of(pairs - pairs[0])), **stored("triples", Rising.of(keys)),
+            pair_shares=to_bytes((times - DISCOUNT) / word_times), passed_on=to_bytes(DISCOUNT * followers / times, np.uint16),
+            shares=to_bytes((seen - DISCOUNT) / times[pair]))
+        ends = np.stack([pairs, times, followers, word_times], axis=1, dtype="<u8", casting="unsafe")[[0, -1]].tobytes()
+        return pa.table({"name": [name], "file": table["file"][:1], "ends": pa.array([ends], pa.binary()), "third": [int(third[0])], "size": [len(pairs)]})
+
+    counted = texts.mapInArrow(count, "file long, pairs binary, thirds binary, times binary")
+    return Pairs(counted.groupBy("file").applyInArrow(write, PAIR_FILE).collect(), words.count)  # one row for each file
 
 
 class Model:
-    """Interpolated absolute discounting: what a word's followers are discounted by goes to the words' own shares."""
+    """Interpolated absolute discounting: what is taken from the followers of a pair goes to those of its second word, and from there to the words' own shares."""
 
     def __init__(self, words: Words, pairs: Pairs):
         if words.count >= 1 << 32:
@@ -258,18 +357,28 @@ class Model:
         known = np.flatnonzero(times)
         starts = number[known].astype(np.uint64) * np.uint64(different)
         followers = self.pairs.places(starts + np.uint64(different)) - self.pairs.places(starts)
-        passed_on = np.ones(len(hashes))
-        passed_on[known] = DISCOUNT * followers / times[known]
-
-        pairs, of = np.unique(before * len(hashes) + told, return_inverse=True)
-        first, second = np.divmod(pairs, len(hashes))
-        both = np.flatnonzero((times[first] > 0) & (times[second] > 0))
-        likely = passed_on[first] * alone[second]
-        likely[both] += self.pairs.shares(number[first[both]].astype(np.uint64) * np.uint64(different) + number[second[both]].astype(np.uint64))
+        word_passed_on = np.ones(len(hashes))
+        word_passed_on[known] = DISCOUNT * followers / times[known]
+
+        first, second, pair, third, _, of = triples(told, before, lengths, len(hashes))
+        both = (times[first] > 0) & (times[second] > 0)
+        keys = number[first[both]].astype(np.uint64) * np.uint64(different) + number[second[both]].astype(np.uint64)
+        # A third word that is unknown, or none, gets the number after the last; sorted, as the unknown lie among the others.
+        asked = np.flatnonzero(both[pair])
+        last = np.append(np.where(times > 0, number, different), different)[third[asked]]
+        place = (both.cumsum() - 1)[pair[asked]]
+        order = np.lexsort((last, place)) if len(known) < len(hashes) else slice(None)
+        pair_shares, pair_passed_on, shares = np.zeros(len(first)), np.ones(len(first)), np.zeros(len(pair))
+        pair_shares[both], pair_passed_on[both], shares[asked[order]] = self.pairs.find(keys, place[order], last[order])
+
+        after_word = (pair_shares + word_passed_on[first] * alone[second])[pair[of]]
+        starts = lengths.cumsum() - lengths
+        # A text's first word has only the text's start before it; all others follow a pair.
+        likely = np.append(0, shares[of[:-1]] + pair_passed_on[pair[of[:-1]]] * after_word[1:])
+        likely[starts] = after_word[starts]
 
         plain = np.log10((times + 1) / (self.words.total + different + 1))
-        starts = lengths.cumsum() - lengths
-        return np.stack([lengths, *(np.add.reduceat(x, starts) for x in ((times > 0)[told].astype(float), plain[told], np.log10(likely)[of]))], axis=1)
+        return np.stack([lengths, *(np.add.reduceat(x, starts) for x in ((times > 0)[told].astype(float), plain[told], np.log10(likely)))], axis=1)
 
 
 def fit_model(texts: DataFrame) -> Model:

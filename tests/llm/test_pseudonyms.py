@@ -33,6 +33,15 @@ def test_valid_values_keep_their_format(text, form):
     assert pseudonymized(text, b"another key") != new[3:-2]
 
 
+# Published sample numbers among made-up text.
+@pytest.mark.parametrize("value,before,after", [
+    ("4111 1111 1111 1111", "", " 12/27"), ("4111 1111 1111 1111", "", " 123"), ("4111-1111-1111-1111", "", " 99"), ("4111 1111 1111 1111", "12 ", ""),
+    ("BE68 5390 0754 7034", "", " BIC"), ("AT61 1904 3002 3457 3201", "", " BIC"), ("ES9121000418450200051332", "", " BIC CODE"),
+])
+def test_short_neighbours_do_not_hide_a_valid_number(value, before, after):
+    assert pseudonymized(before + value + after, KEY) == before + pseudonymized(value, KEY) + after != before + value + after
+
+
 def test_check_digits_stay_valid():
     card = pseudonymized("4111111111111111", KEY)
     assert luhn_digit(card[:-1]) == int(card[-1])

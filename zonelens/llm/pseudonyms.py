@@ -35,6 +35,13 @@ NUMBER = re.compile(r"""(?<![\w.+-])(?:
   | (?P<phone>\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(?\d{1,4}\)?){2,7})(?!\d)
   | (?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
 )""", re.VERBOSE)
+
+# Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 
@@ -91,11 +98,17 @@ def luhn_digit(payload: str) -> int:
     return -(doubled + sum(map(int, payload[-2::-2]))) % 10
 
 
+def _card_in(text: str) -> str:
+    """The longest valid card number that starts the text and ends at a separator or with it; empty if there is none."""
+    for end in [len(text), *(i for i in range(len(text) - 1, 0, -1) if text[i] in " -")]:
+        digits = _digits(text[:end])
+        if len(digits) >= 13 and luhn_digit(digits[:-1]) == int(digits[-1]):
+            return text[:end]
+    return ""
+
+
 def _card(text: str, key: bytes) -> str:
-    digits = _digits(text)
-    if luhn_digit(digits[:-1]) != int(digits[-1]):
-        return text
-    payload = _characters(digits[:-1], key, "card")
+    payload = _characters(_digits(text)[:-1], key, "card")
     return _refilled(text, f"{payload}{luhn_digit(payload)}")
 
 
@@ -103,10 +116,18 @@ def _iban_remainder(text: str) -> int:
     return int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97
 
 
+def _iban_in(text: str) -> str:
+    """The valid account number that starts the text, in its country's length or else the whole text; empty if there is none."""
+    ends = [i + 1 for i, c in enumerate(text) if c != " "]
+    length = IBAN_LENGTHS.get(text[:2], len(ends))
+    for end in ([ends[length - 1]] if length <= len(ends) else []) + [len(text)]:
+        if text[end:end + 1] in ("", " ") and _iban_remainder(text[:end].replace(" ", "")) == 1:
+            return text[:end]
+    return ""
+
+
 def _iban(text: str, key: bytes) -> str:
     plain = text.replace(" ", "")
-    if _iban_remainder(plain) != 1:
-        return text
     account = _characters(plain[4:], key, "iban " + plain[:2])
     new = iter(f"{plain[:2]}{98 - _iban_remainder(plain[:2] + '00' + account):02}{account}")
     return "".join(c if c == " " else next(new) for c in text)
@@ -155,12 +176,29 @@ def _phone(text: str, key: bytes) -> str:
 
 REPLACED = {"iban": _iban, "address": _address, "social": _social, "date": _date, "phone": _phone, "card": _card}
 
+# These patterns also take in short numbers or words that follow or precede the value, so the value is looked for within.
+WITHIN = {"iban": _iban_in, "card": _card_in}
+
+
+def _numbers_replaced(text: str, key: bytes) -> str:
+    out, done, at = [], 0, 0
+    while found := NUMBER.search(text, at):
+        kind, value = found.lastgroup, found[0]
+        if kind in WITHIN:
+            value = WITHIN[kind](value)
+        if value:
+            out += [text[done:found.start()], REPLACED[kind](value, key)]
+            done = at = found.start() + len(value)
+        else:
+            at = found.start() + re.search("[ -]|$", found[0]).start()
+    return "".join([*out, text[done:]])
+
 
 def pseudonymized(text: str, key: bytes) -> str:
     """The text with every valid value replaced; what fails its format's check stays as it is."""
     if "@" in text:
         text = EMAIL.sub(lambda m: _characters(m[1], key, "mail") + m[0][len(m[1]):], text)
-    return NUMBER.sub(lambda m: REPLACED[m.lastgroup](m[0], key), text) if re.search(r"\d", text) else text
+    return _numbers_replaced(text, key) if re.search(r"\d", text) else text
 
 
 def pseudonym_column(text: str, key: str) -> Column:

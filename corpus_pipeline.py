@@ -20,6 +20,9 @@ from zonelens.llm.text_statistics import statistics_column
 from zonelens.session import materialize
 from zonelens.tables import load
 
+# More than any file has; positions in the mix are numbered by file and row.
+ROWS_IN_FILE = 1 << 40
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -44,10 +47,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its exact text."""
-    coded = with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The token ids of each document, whether they decode to its exact text, and its ``position`` in the mix, by which the rows are sorted.
+
+    ``docs`` are read from the files of the mix. Readers may take these in any order, so
+    positions follow from each row's file and place there; they rise with gaps.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.select("*", (part * ROWS_IN_FILE + F.col("_metadata.row_index")).alias("position")).orderBy("position")
+    coded = with_tokens(placed, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return coded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"))
+    return coded.select("doc_id", "lang", "source", "n_tokens", "token_ids", exact.alias("exact"), "position")
 
 
 STAGES = [

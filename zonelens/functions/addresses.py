@@ -39,6 +39,12 @@ def ipv4_int(col) -> Column:
     return F.when(is_ipv4(c), value)
 
 
+def ipv4_text(col) -> Column:
+    """Dotted text of an IPv4 integer."""
+    n = _c(col)
+    return F.concat_ws(".", *[(F.shiftright(n, shift) % 256).cast("string") for shift in (24, 16, 8, 0)])
+
+
 def ipv4_reverse_name(col) -> Column:
     """d.c.b.a.in-addr.arpa for a valid IPv4, null otherwise."""
     c = _c(col)
@@ -78,3 +84,28 @@ def describe_address(text: str | None) -> dict:
 def describe_addresses(texts: pd.Series) -> pd.DataFrame:
     """Arrow-batched address parser for the values that are not plain IPv4."""
     return pd.DataFrame([describe_address(t) for t in texts])
+
+
+IPV6_SCHEMA = T.StructType([
+    T.StructField("text", T.StringType()),
+    T.StructField("high", T.LongType()),
+    T.StructField("low", T.LongType()),
+    T.StructField("length", T.IntegerType()),
+])
+
+
+def ipv6_network(text: str | None) -> dict:
+    """Shortest text, the two halves of the first address (as signed 64-bit numbers) and prefix length; all null if it is no IPv6."""
+    try:
+        network = ipaddress.IPv6Network(text or "", strict=False)
+    except ValueError:
+        return {"text": None, "high": None, "low": None, "length": None}
+    high, low = (int.from_bytes(network.network_address.packed[i:i + 8], signed=True) for i in (0, 8))
+    return {"text": network.network_address.compressed.lower(), "high": high, "low": low, "length": network.prefixlen}
+
+
+@F.pandas_udf(IPV6_SCHEMA)
+def ipv6_networks(texts: pd.Series) -> pd.DataFrame:
+    """Arrow-batched parser of IPv6 addresses and networks; a single address has length 128."""
+    rows = pd.DataFrame([ipv6_network(t) for t in texts], columns=["text", "high", "low", "length"])
+    return rows.astype({"high": "Int64", "low": "Int64", "length": "Int32"})

@@ -64,3 +64,20 @@ def idna_worklist(hosts: pd.Series) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def idna_canonical(hosts: pd.Series) -> pd.Series:
     return hosts.map(lambda h: encode_host(h, True))
+
+
+def decode_host(host: str) -> str:
+    """A host name with its valid ``xn--`` labels in Unicode; others stay as they are."""
+
+    def decoded(label: str) -> str:
+        try:
+            return _idna.ulabel(label) if label.startswith("xn--") else label
+        except (_idna.IDNAError, UnicodeError):
+            return label
+
+    return ".".join(map(decoded, host.split(".")))
+
+
+@F.pandas_udf(T.StringType())
+def decode_hosts(hosts: pd.Series) -> pd.Series:
+    return hosts.map(decode_host)

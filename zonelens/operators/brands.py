@@ -43,7 +43,7 @@ def spot_brand_names(feeds: DataFrame, watch: DataFrame) -> DataFrame:
         *[F.substring(name, at, F.lit(n)) for n in range(1, OPENING + 1)])))
     starts = fresh_names(feeds).withColumn("opening", F.explode(F.array_distinct(openings)))
     is_own = F.exists("own", lambda d: (name == d) | name.endswith(F.concat(F.lit("."), d)))
-    found = starts.join(broadcast_if_small(terms), "opening").filter(name.contains(term) & ~is_own)
+    found = starts.join(broadcast_if_small(terms), "opening").filter(name.contains(term) & ~((F.col("list") == "brand") & is_own))
 
     def of(kind):
         return F.array_sort(F.collect_set(F.when(F.col("list") == kind, term)))

@@ -44,11 +44,11 @@ def riskiest_order():
 
 
 def cloud_order():
-    """Class cdn first, then the narrowest range, null class last, then provider (nulls last)."""
+    """Class cdn first, then the narrowest range, null class last, then provider (nulls last), then class."""
     cls = F.col("class")
     return F.struct(
         F.coalesce(cls != "cdn", F.lit(True)), F.col("end_int") - F.col("start_int"), cls.isNull(),
-        F.col("provider").isNull(), F.col("provider"),
+        F.col("provider").isNull(), F.col("provider"), cls,
     )
 
 
@@ -133,20 +133,28 @@ def ip_reputation(addresses: DataFrame, range_labels: DataFrame) -> DataFrame:
     return best.select("ip", F.col("risk.risk_score").alias("ip_risk_score"), F.col("risk.risk_reason").alias("ip_risk_reason"))
 
 
-def ip_lookup(addresses: DataFrame, addr_ranges: DataFrame, asn_scores: DataFrame, prefix_scores: DataFrame,
-              range_labels: DataFrame) -> DataFrame:
-    """The fifteen-column IP lookup: network, scores, cloud label and IP risk, in one range join."""
-    best = pick_ranges(addresses, [
-        _network_feed(addr_ranges, asn_scores, prefix_scores), _cloud_feed(range_labels), _risk_feed(range_labels),
-    ])
-    return best.select(
-        "ip", *[F.col(f"net.{c}").alias(c) for c in ("asn", "isp", "isp_country", "asn_risk_level", "prefix",
-                                                     "core_risk", "prefix_infra")],
+def lookup_feeds(addr_ranges: DataFrame, asn_scores: DataFrame, prefix_scores: DataFrame, range_labels: DataFrame) -> list:
+    """The three range feeds of the IP lookup, as ``pick_ranges`` takes them."""
+    return [_network_feed(addr_ranges, asn_scores, prefix_scores), _cloud_feed(range_labels), _risk_feed(range_labels)]
+
+
+def lookup_columns() -> list:
+    """The columns of the IP lookup from what ``pick_ranges`` found."""
+    return [
+        *[F.col(f"net.{c}").alias(c) for c in ("asn", "isp", "isp_country", "asn_risk_level", "prefix",
+                                               "core_risk", "prefix_infra")],
         infra_score().alias("infra_score"),
         F.col("net.asn_reasons").alias("asn_reasons"), F.col("net.prefix_reasons").alias("prefix_reasons"),
         F.col("cloud.provider").alias("cloud_provider"), F.col("cloud.class").alias("cloud_class"),
         F.col("risk.risk_score").alias("ip_risk_score"), F.col("risk.risk_reason").alias("ip_risk_reason"),
-    )
+    ]
+
+
+def ip_lookup(addresses: DataFrame, addr_ranges: DataFrame, asn_scores: DataFrame, prefix_scores: DataFrame,
+              range_labels: DataFrame) -> DataFrame:
+    """The fifteen-column IP lookup: network, scores, cloud label and IP risk, in one range join."""
+    best = pick_ranges(addresses, lookup_feeds(addr_ranges, asn_scores, prefix_scores, range_labels))
+    return best.select("ip", *lookup_columns())
 
 
 def longest_prefix_asn(addresses: DataFrame, addr_ranges: DataFrame, ip_int: str = "ip_int", out: str = "asn") -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,14 @@ from zonelens.operators import brands as B
 from zonelens.operators import corpus as CO
 from zonelens.operators import graph as G
 from zonelens.operators.answers import share_answer_store
+from zonelens.functions.addresses import ipv4_int, is_ipv4
 from zonelens.operators.history import entity_sightings, evidence_ledger
+from zonelens.operators.lookalikes import brand_lookalikes, seen_names
+from zonelens.operators.neighbours import threat_neighbours
 from zonelens.operators.normalize import worklist_domains
+from zonelens.operators.reconcile import reconcile
+from zonelens.operators.risk import ip_network_risk
+from zonelens.operators.spread import spread_risk
 from zonelens.session import materialize, work_dir
 from zonelens.sources.dimensions import read_dimension, replace_catalogs, union_drifted, written
 from zonelens.tables import loader, table_path
@@ -43,8 +48,8 @@ def corpus_full_job(spark: SparkSession, root: str) -> DataFrame:
     return CO.corpus_full(t("domains"), t("feed_events"))
 
 
-def resolved_threats_job(spark: SparkSession, root: str, as_of="2027-01-01 00:00:00", retain: str = "6 hours") -> DataFrame:
-    """Resolved threat rows within the retention period."""
+def resolved_threats_job(spark: SparkSession, root: str, as_of=None, retain: str = "6 hours") -> DataFrame:
+    """Resolved threat rows within the retention period, which ends with the latest of them unless ``as_of`` is given."""
     return CO.resolved_threats(loader(spark, root)("feed_events"), as_of, retain)
 
 
@@ -151,12 +156,45 @@ def triage_brand_hits_job(spark: SparkSession, root: str) -> DataFrame:
     return B.triage_brand_hits(hits, catalogs, t("addr_ranges"), t("asn_scores"), t("prefix_scores"))
 
 
-def brand_catalogs_job(spark: SparkSession, root: str, answers: tuple[str, ...] = ("observations",)) -> DataFrame:
-    """Brand catalogs of NS hosts, MX roots and www CNAME roots, from the stored answers in the tables ``answers``.
+def brand_catalogs_job(spark: SparkSession, root: str, folder: str | None = None, version: str = "0") -> DataFrame:
+    """Brand catalogs of NS hosts, MX roots and www CNAME roots, from the stored answers for the watched brands' domains.
 
-    Each catalog with rows is written as a new version; one without leaves the last in place.
+    Each catalog with rows is written under ``folder`` as ``version``; one without leaves the last in place.
     """
     t = loader(spark, root)
-    catalogs = materialize(G.build_brand_catalogs(t("watch"), reduce(DataFrame.unionByName, map(t, answers))), "catalogs")
-    replace_catalogs(catalogs, work_dir(spark, "brand_catalogs"), "0")
+    catalogs = materialize(G.build_brand_catalogs(t("watch"), t("brand_answers")), "catalogs")
+    counts = replace_catalogs(catalogs, folder or work_dir(spark, "brand_catalogs"), version)
+    log.info("rows per brand catalog: %s", counts)
     return catalogs.orderBy("kind", "brand", "value")
+
+
+def threat_neighbours_job(spark: SparkSession, root: str, as_of="2027-01-01 00:00:00") -> DataFrame:
+    """Names under other registrable domains that had a threat's address at the same time."""
+    t = loader(spark, root)
+    return threat_neighbours(t("observations"), t("feed_events"), t("suffixes"), as_of)
+
+
+def brand_lookalikes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names that misspell a watched brand or write it with look-alike characters."""
+    t = loader(spark, root)
+    return brand_lookalikes(seen_names(t("feed_events"), t("later_answers")), t("watch"))
+
+
+def risk_spread_job(spark: SparkSession, root: str, share: float = 0.5) -> DataFrame:
+    """The risk of each domain with an address, after the risk of reported threats and bad networks has spread over shared addresses."""
+    t = loader(spark, root)
+    obs = t("observations")
+    links = materialize(G.address_links(worklist_domains(t("domains")), obs).select("domain", "ip").distinct(), "links")
+    threats = worklist_domains(t("feed_events").where("dataset = 'threats'")).withColumn("own_risk", F.lit(1.0))
+    ips = links.select("ip").distinct().where(is_ipv4("ip")).withColumn("ip_int", ipv4_int("ip"))
+    bad = ip_network_risk(ips, t("addr_ranges"), t("asn_scores"), t("prefix_scores")).select("ip", F.col("infra_score").alias("own_risk"))
+    return spread_risk(links, threats, materialize(bad, "ip-own-risk"), share)
+
+
+def reconcile_corpora_job(spark: SparkSession, root: str) -> DataFrame:
+    """Domains that only the collected corpus or only the stored state has; only ranges that differ are exchanged."""
+    t = loader(spark, root)
+    collected = worklist_domains(CO.corpus_full(t("domains"), t("feed_events")))
+    missing, exchanged = reconcile(collected, worklist_domains(t("domain_state")), "collected", "stored")
+    log.info("exchanged: %s", exchanged)
+    return missing

@@ -129,9 +129,9 @@ select domain,
   case when json_valid(records_json) then json_extract_string(records_json, '$.ns[0]') end as ns,
   ip, country_dm, try_cast(regexp_extract(regexp_replace(asn, '^\\s+|\\s+$', '', 'g'), '^(?i)(?:AS)?([0-9]+)$', 1) as bigint) as asn,
   registrar, created_dt
-from feed_events
-where dataset = 'threats' and (status is not null or records_json is not null)
-  and ingested_at >= timestamp '2027-01-01 00:00:00' - interval 6 hour and ingested_at < timestamp '2027-01-01 00:00:00'
+from (select *, max(ingested_at) over () as latest from feed_events
+      where dataset = 'threats' and (status is not null or records_json is not null))
+where ingested_at >= latest - interval 6 hour
 """
 
 _KEYED = """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,12 @@ from zonelens.operators.joins import join_shared_key
 from zonelens.operators.ranking import global_rank, top_k
 from zonelens.operators.risk import ip_cloud, ip_network_risk
 from zonelens.operators.suffixes import with_suffix_text
+from zonelens.operators.summaries import period_report, renew_summaries
 from zonelens.plans.network import domain_addresses
-from zonelens.session import materialize
-from zonelens.tables import loader
+from zonelens.session import materialize, work_dir
+from zonelens.tables import load, loader
+
+log = logging.getLogger(__name__)
 
 
 def batch_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -224,3 +229,14 @@ def email_posture_by_tld_job(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").cast("bigint").alias("domains"), share(F.col("spf").isNotNull()).alias("spf_share"),
         share(F.col("dmarc").isNotNull()).alias("dmarc_share"), share(F.col("mta_sts").isNotNull()).alias("mta_sts_share"),
         share(F.coalesce("dnssec", F.lit(False))).alias("dnssec_share"))
+
+
+def period_report_job(spark: SparkSession, root: str, from_day: str = "2026-11-01", to_day: str = "2026-11-30", folder: str | None = None) -> DataFrame:
+    """Answers, failures and distinct names per TLD in a period, from the daily summaries under ``folder``.
+
+    Days with new answers are summarised again first; without ``folder``, all days are.
+    """
+    folder = folder or work_dir(spark, "summaries")
+    days = renew_summaries(spark, load(spark, root, "observations"), folder)
+    log.info("days summarised: %d", len(days))
+    return period_report(spark.read.parquet(f"{folder}/summaries"), from_day, to_day)

@@ -26,6 +26,16 @@ def read_dimension(spark: SparkSession, locations, columns: T.StructType, fmt: s
     return spark.createDataFrame([], columns)
 
 
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table at ``folder``, or None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def union_drifted(*dfs: DataFrame) -> DataFrame:
     """Union batches whose schemas drifted: columns matched by name, missing ones null, types widened."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

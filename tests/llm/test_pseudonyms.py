@@ -66,3 +66,16 @@ def test_odd_rows(spark):
     assert [r.text for r in got if r.doc_id] == [None, "", "plain"]
     (changed,) = [r.text for r in got if r.doc_id is None]
     assert len(changed) == len(long_text) and changed != long_text and changed.startswith("word " * 100_000)
+
+
+# Values made up for the test, one or more of each kind.
+SIDE_BY_SIDE = ["+1 017 555 7713", "+1 (826) 555-4081", "+49 30 1234567", "+49 151 2345 6789", "+33 1 23 45 67 89", "2026-01-02", "02.01.2026", "190.137.223.204",
+                "123-45-6789", "4111 1111 1111 1111", "4111-1111-1111-1111", "DE89 3704 0044 0532 0130 00", "someone@example.com", "24 hours", "12/27"]
+
+
+def test_neighbours_do_not_change_a_pseudonym():
+    alone = {x: pseudonymized(x, KEY) for x in SIDE_BY_SIDE}
+    assert [x for x in SIDE_BY_SIDE if alone[x] == x] == ["24 hours", "12/27"]
+    for a in SIDE_BY_SIDE:
+        for b in SIDE_BY_SIDE:
+            assert pseudonymized(f"{a} {b}", KEY) == f"{alone[a]} {alone[b]}", (a, b)

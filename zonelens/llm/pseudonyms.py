@@ -8,6 +8,7 @@ documents, and different values stay different.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 from datetime import date
 from hashlib import blake2b
@@ -42,6 +43,10 @@ IBAN_LENGTHS = {country: length for length, countries in {
     22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
     26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
     31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+# Digits after the country code, where a country's numbers all have the same length.
+PHONE_DIGITS = {"+1": 10, "+7": 10, "+27": 9, "+31": 9, "+33": 9, "+34": 9, "+41": 9, "+44": 10, "+45": 8, "+47": 8, "+48": 9, "+61": 9, "+86": 11, "+90": 10, "+91": 10, "+351": 9}
+# Fewest digits of other numbers that groups of unequal length may complete.
+COMPLETE = 8
 COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 
@@ -168,6 +173,37 @@ def _date(text: str, key: bytes) -> str:
             return new.strftime("%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text else "%d/%m/%Y" if day_first else "%m/%d/%Y")
 
 
+def _phone_in(text: str, start: int, end: int) -> str:
+    """The telephone number that starts a run of digit groups, which may hold further values; empty if there is none.
+
+    It ends after the digits that its country's numbers have. Where these vary, it ends once it is long
+    enough and the next group has another length than the last, or belongs to another value.
+    """
+    code = COUNTRY.match(text, start)[0]
+    groups = [(m.start(), m.end()) for m in re.compile(r"\d+").finditer(text, start + len(code), end)]
+    digits, ends = 0, {}
+    for a, b in groups:
+        digits += b - a
+        ends[digits] = b
+    last = ends.get(PHONE_DIGITS.get(code), 0)
+    if not last:
+        digits = 0
+        for (a, b), (after, until) in zip(groups, [*groups[1:], (end, end)]):
+            digits += b - a
+            if digits > 14:
+                break
+            last = b if digits >= 7 else 0
+            if digits >= COMPLETE and (until - after != b - a or _starts_value(text, after)):
+                break
+    return text[start:last + (text[last:last + 1] == ")")] if last else ""
+
+
+def _starts_value(text: str, at: int) -> bool:
+    """Whether a value of a fixed format, or a valid card number, starts there."""
+    found = NUMBER.match(text, at)
+    return bool(found) and (found.lastgroup in ("address", "social", "date") or found.lastgroup == "card" and bool(_card_in(found[0])))
+
+
 def _phone(text: str, key: bytes) -> str:
     code = COUNTRY.match(text)[0]
     digits = _digits(text[len(code):])
@@ -177,7 +213,7 @@ def _phone(text: str, key: bytes) -> str:
 REPLACED = {"iban": _iban, "address": _address, "social": _social, "date": _date, "phone": _phone, "card": _card}
 
 # These patterns also take in short numbers or words that follow or precede the value, so the value is looked for within.
-WITHIN = {"iban": _iban_in, "card": _card_in}
+WITHIN = {"iban": lambda text, a, b: _iban_in(text[a:b]), "card": lambda text, a, b: _card_in(text[a:b]), "phone": _phone_in}
 
 
 def _numbers_replaced(text: str, key: bytes) -> str:
@@ -185,7 +221,7 @@ def _numbers_replaced(text: str, key: bytes) -> str:
     while found := NUMBER.search(text, at):
         kind, value = found.lastgroup, found[0]
         if kind in WITHIN:
-            value = WITHIN[kind](value)
+            value = WITHIN[kind](text, found.start(), found.end())
         if value:
             out += [text[done:found.start()], REPLACED[kind](value, key)]
             done = at = found.start() + len(value)
@@ -216,6 +252,11 @@ def pseudonym_column(text: str, key: str) -> Column:
     return replaced(text)
 
 
-def pseudonyms_job(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
-    """All documents with pseudonyms in their texts."""
-    return load(spark, root, "documents").withColumn("text", pseudonym_column("text", key))
+def secret_key(spark: SparkSession) -> str:
+    """The key in the session's setting ``spark.zonelens.pseudonymKey``; without it a new random one, which nobody can use again."""
+    return spark.conf.get("spark.zonelens.pseudonymKey", None) or secrets.token_hex(32)
+
+
+def pseudonyms_job(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """All documents with pseudonyms in their texts, by ``key`` or else the session's ``secret_key``."""
+    return load(spark, root, "documents").withColumn("text", pseudonym_column("text", key or secret_key(spark)))

@@ -36,8 +36,17 @@ def test_most_true_neighbours_are_found(spark, monkeypatch, block):
 
 def test_odd_vectors_take_no_part(spark):
     good = [[1.0, 0.0, 0.0], [0.9, 0.1, 0.0], [0.8, 0.2, 0.0]]
-    odd = [None, [0.0, 0.0, 0.0], [1.0, None, 0.0], [float("nan"), 1.0, 0.0], [float("inf"), 1.0, 0.0], [1.0], []]
+    odd = [None, [0.0, 0.0, 0.0], [1.0, None, 0.0], [float("nan"), 1.0, 0.0], [float("inf"), 1.0, 0.0], [1.0], [], [0.0] * 9]
     df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(good + odd)] + [(0, good[0], 1), (None, good[0], 1)], "vec_id long, embedding array<double>, score int")
     got = nv.nearest_vectors(df, df, k=20, probes=6)
     assert sorted((r.query_id, r.rank, r.vec_id) for r in got.collect()) == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 0), (2, 2, 1)]
     assert nv.nearest_vectors(df.limit(0), df.limit(0), k=5).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 15, 40])
+def test_small_tables_give_all_rows_due(spark, size):
+    rows = np.random.default_rng(size).normal(size=(size, 64))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = sorted((r.query_id, r.rank, r.vec_id) for r in nv.nearest_vectors(df, df.where("vec_id % 20 = 0"), k=20).collect())
+    want = {q: nearest_by_brute_force(rows, range(size), q, 20) for q in range(0, size, 20)}
+    assert got == [(q, i + 1, v) for q, found in want.items() for i, v in enumerate(found)]

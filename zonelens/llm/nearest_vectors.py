@@ -24,6 +24,9 @@ SEED = 7
 # Vectors of one table and axis that a task compares at once; more are dealt to several tasks.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4_096
 
+# Rows that a query should meet, counted in each table; below, hashing may have missed near ones.
+FEW_ROWS = 1_000
+
 # Beyond the rounding error of a matrix product of unit-sized numbers.
 SLACK = 1e-9
 
@@ -87,7 +90,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int, vec_id: str = "
 
     Both inputs have an id and a vector of numbers. A row is no candidate for a query of its
     own id; repeated ids count once. Vectors that are null, zero, or hold nulls or non-finite
-    numbers take no part, nor do those of another length than the longest. More ``tables`` or
+    numbers take no part, nor do those of another length than most have. A query that met few rows in
+    the tables, or found fewer than ``k``, is compared with all rows, in blocks. More ``tables`` or
     ``probes`` find more of the true neighbours. Hashing goes by direction, so it finds most
     where vectors have about the same length.
     """
@@ -96,10 +100,34 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int, vec_id: str = "
         return df.select(F.col(vec_id).alias("id"), F.col(vector).alias("v")).where(
             F.col("id").isNotNull() & F.col(vector).isNotNull() & ~bad & F.exists(vector, lambda x: x != 0))
 
-    length = rows.agg(F.max(F.size(vector))).first()[0] or 0
-    filed = materialize(usable(rows).where(F.size("v") == length).withColumn("axis", F.explode(axes_column("v", tables, 1))), "filed")
-    asked = materialize(usable(queries).where(F.size("v") == length).withColumn("axis", F.explode(axes_column("v", tables, probes))), "asked")
-    # One row for each axis of each table. Full axes are cut into blocks, and every block of queries meets every block of rows.
+    rows, queries = usable(rows), usable(queries)
+    length = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length = length["length"] if length else 0
+    rows, queries = rows.where(F.size("v") == length), queries.where(F.size("v") == length)
+    filed = materialize(rows.withColumn("axis", F.explode(axes_column("v", tables, 1))), "filed")
+    asked = materialize(queries.withColumn("axis", F.explode(axes_column("v", tables, probes))), "asked")
+    found = _compared(asked, filed, k)
+
+    # Rows that a query met, counted in each table. Who met few is compared with all rows.
+    sizes = F.broadcast(filed.groupBy("axis").count())
+    met = asked.join(sizes, "axis", "left").groupBy("id").agg(F.sum(F.coalesce("count", F.lit(0))).alias("met"))
+    enough = found.groupBy(F.col("query_id").alias("id")).agg(F.countDistinct("vec_id").alias("n")).where(F.col("n") >= k)
+    lonely = materialize(met.where(F.col("met") >= FEW_ROWS).join(enough, "id", "left_semi").select("id"), "served")
+    lonely = materialize(queries.join(lonely, "id", "left_anti").withColumn("axis", F.lit(0).cast("long")), "lonely")
+    if not lonely.isEmpty():
+        found = found.unionByName(_compared(lonely, rows.withColumn("axis", F.lit(0).cast("long")), k))
+
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compared(asked: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows under each axis for each query that looks there.
+
+    Full axes are cut into blocks, and every block of queries meets every block of rows.
+    """
+    # One row for each axis of each table.
     blocks = F.broadcast(filed.groupBy("axis").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("row_blocks")).join(
         asked.groupBy("axis").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "axis"))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
@@ -116,10 +144,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int, vec_id: str = "
 
     key = ["axis", "row_block", "query_block"]
     columns = [*key, "id", "v"]
-    found = asked.select(columns).groupBy(key).cogroup(filed.select(columns).groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return asked.select(columns).groupBy(key).cogroup(filed.select(columns).groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
 
 
 def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:

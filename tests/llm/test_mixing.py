@@ -35,3 +35,10 @@ def test_mix_keeps_all_rows_in_target_shares(spark):
 def test_mix_of_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, source string")
     assert mixed(docs).columns == ["doc_id", "source", "position"] and mixed(docs).count() == 0
+
+
+def test_more_sources_than_turns_of_the_usual_period(spark, monkeypatch):
+    monkeypatch.setattr("zonelens.llm.mixing.PERIOD", 10)
+    docs = spark.range(300).selectExpr("id as doc_id", "concat('s', id % 60) as source")
+    rows = mixed(docs, block_rows=1).orderBy("position").collect()
+    assert len({r.position for r in rows}) == 300 and len({r.source for r in rows[:60]}) == 60

@@ -8,15 +8,15 @@ through time.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonelens.llm.words import id_remainder, sampled_rows
+from zonelens.llm.words import id_remainder
 from zonelens.tables import load
 
 WINDOW = 64  # bytes
@@ -27,7 +27,7 @@ TRAINING_WINDOWS = 8_000
 STEPS, BATCH, RATE = 160, 256, 0.03
 
 WINDOWS_AT_ONCE = 2_048
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 
@@ -153,15 +153,25 @@ def language_column(text: str, net: Network) -> Column:
 def trained_on(docs: DataFrame, text: str = "text", lang: str = "lang", most: int = TRAINING_WINDOWS) -> Network:
     """A network trained on one window from each of at most ``most`` texts with a known language.
 
-    The sample follows a hash of that window, so it is the same on every run. Null and empty
-    texts teach nothing. Without any known language every text is ``und``.
+    The sample gives each language an equal share, however rare it is, and follows a hash of the
+    window, so it is the same on every run. Null and empty texts teach nothing. Without any
+    known language every text is ``und``.
     """
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1) + 1
     known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    known = known.select(F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("part"), F.col(lang).alias("lang"))
-    sample = sampled_rows(known, most, docs.where(F.col(lang).isNotNull()).count(), "part", "lang")
+    sizes = known.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(most).collect()
+    if not sizes:
+        return train(np.zeros((1, WINDOW), np.uint8), [UNKNOWN])
+    share = most // len(sizes)
+    # Hashes up to this let through a little more than the share, where the texts are.
+    highest = [(r["lang"], min(2 ** 63 - 1, 2 ** 64 * min(r["count"], share + share // 10 + 20) // r["count"] - 2 ** 63)) for r in sizes]
+    limits = F.broadcast(docs.sparkSession.createDataFrame(highest, "lang string, highest long"))
+    parts = known.select(F.substring(text, start.cast("int"), F.lit(WINDOW)).alias("part"), F.col(lang).alias("lang"))
+    parts = parts.withColumn("hash", F.xxhash64("part", "lang")).join(limits, "lang").where("hash <= highest")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "part"))
+    sample = parts.withColumn("place", place).where(F.col("place") <= share).orderBy("hash", "part", "lang").collect()
     rows = [r["part"].lower().encode()[:WINDOW] for r in sample]
-    return train(windows(rows)[0], [r["lang"] for r in sample]) if sample else train(np.zeros((1, WINDOW), np.uint8), [UNKNOWN])
+    return train(windows(rows)[0], [r["lang"] for r in sample])
 
 
 def language_job(spark: SparkSession, root: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from zonelens.operators.joins import broadcast_if_small
 from zonelens.session import materialize
 from zonelens.tables import load
 
-# Turns after which the order of sources repeats; shares are multiples of one part in this, and it is the most sources there can be.
-PERIOD = 10_000
+# Turns after which the order of sources repeats; shares are multiples of one part in this. With many sources there are more, by this many for each.
+PERIOD, TURNS_PER_SOURCE = 10_000, 10
 
 
 def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
@@ -50,7 +51,7 @@ def turns(shares: list[int]) -> list[tuple[int, int, int]]:
     return out
 
 
-def mixed(docs: DataFrame, weights: dict | None = None, smoothing: float = 0.7, block_rows: int = 16, source: str = "source", doc_id: str = "doc_id", period: int = PERIOD) -> DataFrame:
+def mixed(docs: DataFrame, weights: dict | None = None, smoothing: float = 0.7, block_rows: int = 16, source: str = "source", doc_id: str = "doc_id", period: int | None = None) -> DataFrame:
     """Every row of ``docs`` with its ``position`` in the mix, by which a writer sorts.
 
     ``weights`` gives each source's target weight; sources it leaves out, or all without it,
@@ -68,19 +69,20 @@ def mixed(docs: DataFrame, weights: dict | None = None, smoothing: float = 0.7,
     earlier = Window.partitionBy("_source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first"))
 
-    sizes = spans.groupBy("_source").agg(F.sum("_rows").alias("n")).orderBy("_source").limit(period + 1).collect()
+    sizes = spans.groupBy("_source").agg(F.sum("_rows").alias("n")).orderBy("_source").collect()  # one row for each source
+    period = period or max(PERIOD, TURNS_PER_SOURCE * len(sizes))
     shares = whole_shares([(weights or {}).get(x["_source"], x["n"] ** smoothing) for x in sizes], period) if sizes else []
-    # One row for each source, and one for each turn: both at most `period`.
+    # One row for each source, and one for each turn.
     sources = spark.createDataFrame([(x["_source"], i, share) for i, (x, share) in enumerate(zip(sizes, shares))], StructType([
         StructField("_of", docs.schema[source].dataType), StructField("_number", IntegerType()), StructField("_share", IntegerType())]))
     plan = spark.createDataFrame(turns(shares), "_number int, _due_block int, _turn int")
 
     # One row for each file and source, as few as the table has files.
-    spans = spans.join(F.broadcast(sources), F.col("_source").eqNullSafe(F.col("_of"))).select("_source", "_part", "_before", "_number", "_share")
+    spans = spans.join(broadcast_if_small(sources), F.col("_source").eqNullSafe(F.col("_of"))).select("_source", "_part", "_before", "_number", "_share")
     spans = spans.withColumnRenamed("_part", "_of_part")
     ranked = rows.join(F.broadcast(spans), F.col(source).eqNullSafe(F.col("_source")) & (F.col("_part") == F.col("_of_part")))
     ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_index")).withColumn("_block", F.expr(f"_rank div {block_rows}"))
-    ranked = ranked.withColumn("_due_block", (F.col("_block") % F.col("_share")).cast("int")).join(F.broadcast(plan), ["_number", "_due_block"])
+    ranked = ranked.withColumn("_due_block", (F.col("_block") % F.col("_share")).cast("int")).join(broadcast_if_small(plan), ["_number", "_due_block"])
     turn = F.expr("_block div _share") * period + F.col("_turn")
     return ranked.withColumn("position", turn * block_rows + F.col("_rank") % block_rows).select(*stored.columns, "position")
 

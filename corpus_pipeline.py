@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonelens.llm.byte_pairs import VOCABULARY_FILE, with_tokens
 from zonelens.llm.mixing import mixed
 from zonelens.llm.near_duplicates import fingerprint_column, near_duplicates
-from zonelens.llm.pseudonyms import pseudonym_column
+from zonelens.llm.pseudonyms import pseudonym_column, secret_key
 from zonelens.llm.quality_rules import quality_verdicts
 from zonelens.llm.text_statistics import statistics_column
 from zonelens.session import materialize
@@ -37,8 +37,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data in their texts."""
-    return docs.withColumn("text", pseudonym_column("text", "change me"))
+    """All documents, with pseudonyms for personal data in their texts, by the session's secret key."""
+    return docs.withColumn("text", pseudonym_column("text", secret_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

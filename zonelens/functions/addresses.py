@@ -42,7 +42,8 @@ def ipv4_int(col) -> Column:
 def ipv4_text(col) -> Column:
     """Dotted text of an IPv4 integer."""
     n = _c(col)
-    return F.concat_ws(".", *[(F.shiftright(n, shift) % 256).cast("string") for shift in (24, 16, 8, 0)])
+    parts = [(F.shiftright(n, shift) % 256).cast("string") for shift in (24, 16, 8, 0)]
+    return F.concat(parts[0], *[x for part in parts[1:] for x in (F.lit("."), part)])
 
 
 def ipv4_reverse_name(col) -> Column:

@@ -14,7 +14,7 @@ def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], tf.VOCABULARY_FILE)
 
 
-TEXTS = ["It's  a\tTEST, isn't it?\n\n42 Äpfel", None, "", " \n", "no" * 5000, "a<|endoftext|>b \x1c 　x y z", "é ́e ΑΣ Σ",
+TEXTS = ["It's  a\tTEST, isn't it?\n\n42 Äpfel", None, "", " \n", "no" * 5000, "a<|endoftext|>b \x01 c\x01\x01d \x1c 　x y z", "é ́e ΑΣ Σ",
          "'s 's' ''ll don'tt", "日本語 テスト 한국어 \U0001f600\U0001f600", "İstanbul ǅ ﬁ ﻿x ​", "a b " * 3000, "It's  a\tTEST, isn't it?\n\n42 Äpfel"]
 
 
@@ -32,23 +32,24 @@ def library_ids(path, text):
 def test_words_get_the_ids_of_whole_texts(vocabulary, monkeypatch):
     monkeypatch.setattr(tf, "KEPT_IDS", 50)
     rng = np.random.default_rng(1)
-    letters = list("aest'lvd 1\n\t,.-ÄßéΣσ́ 　日")
+    letters = list("aEsT'lvd.,!» 1\n\t,.-ÄßéΣσ́ 　日")
     texts = TEXTS + ["".join(rng.choice(letters, 60)) for _ in range(300)]
     coder = tf.WordCoder(vocabulary)
     for text in texts:
-        (got,) = coder.encode([(text or "").encode()], tf.END_ID)
-        assert np.frombuffer(got, coder.kind).tolist() == library_ids(vocabulary, text), text
+        ids, sizes = coder.encode([b"x", (text or "").encode()])
+        assert ids[sizes[0]:].tolist() == library_ids(vocabulary, text), text
 
 
 @pytest.mark.parametrize("at_once", [3, 10**6])
 def test_files_give_back_every_document(spark, vocabulary, monkeypatch, at_once):
     monkeypatch.setattr(tf, "IDS_AT_ONCE", at_once)
-    rows = [(len(TEXTS) - i if i else -5, text, i) for i, text in enumerate(TEXTS)] + [(3, "same id", 0), (None, "no id", 0)]
+    rows = [(len(TEXTS) - i if i else -5, text, i) for i, text in enumerate(TEXTS)] + [(3, "~ same id", 0), (None, "no id", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids long").repartition(4)
     folder = tf.write_token_files(docs, vocabulary)
     got = sorted((r.doc_id, r.start, r.token_ids) for r in tf.read_token_files(spark, folder).collect())
     want, start = [], 0
-    for doc_id, ids in sorted(((i, np.array(library_ids(vocabulary, t), "<u4")) for i, t, _ in rows if i is not None), key=lambda x: (x[0], x[1].astype("<u2").tobytes())):
+    for doc_id, text in sorted(((i, t) for i, t, _ in rows if i is not None), key=lambda x: (x[0], (x[1] or "").encode())):
+        ids = np.array(library_ids(vocabulary, text), "<u4")
         want.append((doc_id, start, ids.tobytes()))
         start += len(ids)
     assert [(i, s, bytes(t)) for i, s, t in got] == want

@@ -22,7 +22,9 @@ ROOT = "named_struct('a', 0L, 'b', 0L)"
 
 def _ordered(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """The rows sorted by ``key`` and ``order`` and stored, with their place ``_at`` and the number ``_part`` of the partition that sorted them."""
-    stored = materialize(rows.orderBy(key, *order).withColumn("_at", F.monotonically_increasing_id()), "in-order")
+    # Borders between partitions follow from the key and the first of ``order``, so the driver samples no texts.
+    in_order = rows.repartitionByRange(key, order[0]).sortWithinPartitions(key, *order)
+    stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()), "in-order")
     return stored.withColumn("_part", F.shiftright("_at", 33))
 
 
@@ -55,7 +57,8 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     """
     said = turns.select("conv", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     hashes = [F.xxhash64(F.lit(side), "role", "text").alias(side) for side in "ab"]
-    sorted_rows = said.orderBy("conv", F.asc_nulls_first("turn"), "role", "text").withColumn("_at", F.monotonically_increasing_id())
+    in_order = said.repartitionByRange("conv", F.asc_nulls_first("turn")).sortWithinPartitions("conv", F.asc_nulls_first("turn"), "role", "text")
+    sorted_rows = in_order.withColumn("_at", F.monotonically_increasing_id())
     ordered = materialize(sorted_rows.select("conv", "_at", *hashes, F.octet_length("text").cast("long").alias("size")), "turns")
     ordered = ordered.withColumn("_part", F.shiftright("_at", 33))
     cut = _cut(ordered, "conv")

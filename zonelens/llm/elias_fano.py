@@ -7,6 +7,8 @@ return numpy arrays, which may lie in a memory-mapped file.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 U = np.uint64
@@ -50,6 +52,11 @@ class Rising:
         ones = np.concatenate([[0], np.bitwise_count(high).cumsum(dtype=np.int64)]).astype("<i8")
         return cls(_packed(values, width), high, ones, size, width)
 
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        """Zeros before each word of the high bits."""
+        return np.arange(len(self.ones)) * 64 - self.ones
+
     def _low(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.width
         word, shift = bit >> 6, (bit & 63).astype(U)
@@ -65,7 +72,7 @@ class Rising:
 
     def _before(self, part: np.ndarray) -> np.ndarray:
         """How many numbers have a high part below ``part``."""
-        zeros = np.arange(len(self.ones)) * 64 - self.ones
+        zeros = self._zeros
         part = np.minimum(part, zeros[-1])
         nth = np.maximum(part - 1, 0)
         word = np.searchsorted(zeros, nth, side="right") - 1

@@ -18,35 +18,44 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from zonelens.llm.elias_fano import Rising
+from zonelens.llm.shared_files import open_input, open_output, shared_folder
 from zonelens.llm.words import id_remainder, text_bytes
-from zonelens.session import materialize, work_dir
+from zonelens.session import materialize
 from zonelens.tables import load
 
 END = b""  # the token after a text's last word, and before its first
 DISCOUNT = 0.75  # taken from every count and given to what was not seen
 
 # Words in one file, and word pairs with what follows them, about.
-WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 2_000_000
+WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 1_000_000
 
-CHUNK_BYTES = 4 << 20  # of text that is handled at once
+CHUNK_BYTES = 1 << 20  # of text that is handled at once
+ROWS_AT_ONCE = 256  # of an Arrow batch that are Python objects at a time
 SMALLEST = -12.0  # decimal logarithm of the smallest probability that a byte can stand for
 TOP_BIT = np.uint64(1 << 63)
 
 
-def chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def give_back_memory() -> None:
+    """Returns what Arrow keeps of earlier, larger batches, as a worker that has built files goes on to score texts."""
+    pa.default_memory_pool().release_unused()
+
+
+def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in groups of about ``CHUNK_BYTES``; only the group at hand is turned into Python objects."""
+    give_back_memory()
     part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= CHUNK_BYTES:
-            yield part
-            part, size = [], 0
+    for at in range(0, len(texts), ROWS_AT_ONCE):
+        for text in text_bytes(texts.slice(at, ROWS_AT_ONCE)):
+            part.append(text)
+            size += len(text)
+            if size >= CHUNK_BYTES:
+                yield part
+                part, size = [], 0
     if part:
         yield part
 
@@ -71,9 +80,8 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def write_file(folder: str, **arrays: np.ndarray) -> str:
     """Writes arrays to a new file in ``folder`` and returns its address."""
     name = f"{folder}/{uuid.uuid4().hex}.arrow"
-    system, path = FileSystem.from_uri(name)
     table = pa.table({k: pa.array([v.tobytes()], pa.large_binary()) for k, v in arrays.items()})
-    with system.open_output_stream(path) as out, pa.ipc.new_file(out, table.schema) as file:
+    with open_output(name) as out, pa.ipc.new_file(out, table.schema) as file:
         file.write_table(table)
     return name
 
@@ -81,9 +89,7 @@ def write_file(folder: str, **arrays: np.ndarray) -> str:
 @lru_cache(maxsize=1024)
 def read_file(name: str) -> dict[str, np.ndarray]:
     """The arrays of a file as bytes: mapped into memory if the folder is mounted here, else fetched."""
-    system, path = FileSystem.from_uri(name)
-    source = pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path)
-    row = pa.ipc.open_file(source).get_batch(0)
+    row = pa.ipc.open_file(open_input(name)).get_batch(0)
     return {k: np.frombuffer(row.column(k)[0].as_buffer(), np.uint8) for k in row.schema.names}
 
 
@@ -92,8 +98,10 @@ def stored(name: str, numbers: Rising) -> dict[str, np.ndarray]:
     return {f"{name}_low": numbers.low, f"{name}_high": numbers.high, f"{name}_ones": numbers.ones, f"{name}_shape": shape}
 
 
-def rising(file: dict[str, np.ndarray], name: str) -> Rising:
-    low, high, ones, shape = (file[f"{name}_{part}"].view(kind) for part, kind in (("low", "<u8"), ("high", "<u8"), ("ones", "<i8"), ("shape", "<i8")))
+@lru_cache(maxsize=2048)
+def rising(file: str, name: str) -> Rising:
+    """A sequence that a file holds."""
+    low, high, ones, shape = (read_file(file)[f"{name}_{part}"].view(kind) for part, kind in (("low", "<u8"), ("high", "<u8"), ("ones", "<i8"), ("shape", "<i8")))
     return Rising(low, high, ones, int(shape[0]), int(shape[1]))
 
 
@@ -130,10 +138,9 @@ class Words(Level):
         """For rising hashes: the word's number (-1 if unknown), its count, and the counts of all words before it."""
         number, times, before = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
         for file, own, distance in self.parts(hashes):
-            arrays = read_file(self.names[file])
-            at = rising(arrays, "words").find(distance)
+            at = rising(self.names[file], "words").find(distance)
             known = (at >= 0) & (hashes[own] >= self.firsts[file])
-            totals = rising(arrays, "totals")
+            totals = rising(self.names[file], "totals")
             start, end = totals[at[known]].astype(np.int64), totals[at[known] + 1].astype(np.int64)
             where = np.flatnonzero(known) + own.start
             number[where], times[where], before[where] = at[known] + self.sizes[file], end - start, start + self.totals[file]
@@ -144,7 +151,7 @@ class Words(Level):
         out, at = np.zeros(len(numbers), np.int64), np.searchsorted(numbers, self.sizes)
         for file, (start, end) in enumerate(zip(at, at[1:])):
             if start < end:
-                totals, own = rising(read_file(self.names[file]), "totals"), numbers[start:end] - self.sizes[file]
+                totals, own = rising(self.names[file], "totals"), numbers[start:end] - self.sizes[file]
                 out[start:end] = (totals[own + 1] - totals[own]).astype(np.int64)
         return out
 
@@ -194,7 +201,7 @@ class Pairs(Level):
         """How many pairs lie below each of the rising keys."""
         out = np.zeros(len(keys), np.int64)
         for file, own, distance in self.parts(keys):
-            out[own] = rising(read_file(self.names[file]), "pairs").successor(distance) + self.sizes[file]
+            out[own] = rising(self.names[file], "pairs").successor(distance) + self.sizes[file]
         return out
 
     def find(self, keys: np.ndarray, of: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,13 +222,13 @@ class Pairs(Level):
             if a < b:
                 arrays, low, high = read_file(self.names[file]), of[a], of[b - 1] + 1
                 own, first = keys[low:high], self.firsts[file]
-                at = np.where(own < first, -1, rising(arrays, "pairs").find(np.where(own < first, 0, own - first)))
+                at = np.where(own < first, -1, rising(self.names[file], "pairs").find(np.where(own < first, 0, own - first)))
                 known = np.flatnonzero(at >= 0)
                 pair_shares[known + low] = from_bytes(arrays["pair_shares"][at[known]])
                 passed_on[known + low] = from_bytes(arrays["passed_on"].view("<u2")[at[known]])
                 above = at[of[a:b] - low]
                 asked = np.flatnonzero((above >= 0) & (third[a:b] < self.fan - 1))
-                at = rising(arrays, "triples").find(above[asked] * self.fan + third[a:b][asked])
+                at = rising(self.names[file], "triples").find(above[asked] * self.fan + third[a:b][asked])
                 shares[asked[at >= 0] + a] = from_bytes(arrays["shares"][at[at >= 0]])
                 for key, scale in self.scales[file]:
                     shares[a:b][keys[of[a:b]] == key] *= scale
@@ -245,7 +252,7 @@ def word_level(texts: DataFrame, folder: str) -> Words:
 
     def count(batches):
         for batch in batches:
-            for part in chunks(text_bytes(batch.column(0))):
+            for part in chunks(batch.column(0)):
                 hashes, told, _, _ = tokens(part)
                 # With the top bit flipped, signed order is the order of the hashes.
                 yield pa.record_batch({"word": (hashes ^ TOP_BIT).view(np.int64), "times": np.bincount(told)})
@@ -297,7 +304,7 @@ def pair_level(texts: DataFrame, folder: str, words: Words) -> Pairs:
 
     def count(batches):
         for batch in batches:
-            for part in chunks(text_bytes(batch.column(0))):
+            for part in chunks(batch.column(0)):
                 hashes, told, before, lengths = tokens(part)
                 number, times, below = words.find(hashes)
                 first, second, pair, third, seen, _ = triples(told, before, lengths, len(hashes))
@@ -315,12 +322,17 @@ def pair_level(texts: DataFrame, folder: str, words: Words) -> Pairs:
                     "thirds": binary(np.append(number, words.count)[third].astype("<u4")), "times": binary(seen.astype("<u4"))})
 
     def write(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([from_by_byte(x, "<u8").cumsum(dtype=np.uint64) for x in table["pairs"].to_pylist()])
-        third, seen = (np.concatenate([from_by_byte(x, "<u4") for x in table[c].to_pylist()]) for c in ("thirds", "times"))
+        give_back_memory()
+        # One cell at a time becomes a Python object.
+        keys = np.concatenate([from_by_byte(x.as_py(), "<u8").cumsum(dtype=np.uint64) for x in table["pairs"]])
+        third, seen = (np.concatenate([from_by_byte(x.as_py(), "<u4") for x in table[c]]) for c in ("thirds", "times"))
         pairs, pair = np.unique(keys, return_inverse=True)
-        keys = pair * (words.count + 1) + third
-        order = keys.argsort()
-        keys, seen = keys[order], seen[order]
+        pair *= words.count + 1
+        pair += third
+        del keys, third
+        order = pair.argsort()
+        keys, seen = pair[order], seen[order]
+        del pair, order
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         keys, seen = keys[starts], np.add.reduceat(seen, starts, dtype=np.int64)
         pair, third = np.divmod(keys, words.count + 1)
@@ -383,9 +395,7 @@ class Model:
 
 def fit_model(texts: DataFrame) -> Model:
     """Learns from all texts in the one column of ``texts``; a null text is empty."""
-    folder = work_dir(texts.sparkSession, "ngrams")
-    system, path = FileSystem.from_uri(folder)
-    system.create_dir(path, recursive=True)
+    folder = shared_folder(texts.sparkSession, "ngrams")
     words = word_level(texts, folder)
     return Model(words, pair_level(texts, folder, words))
 
@@ -399,7 +409,7 @@ def score_column(text: str, model: Model) -> Column:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def scores(texts: pa.Array) -> pa.Array:
-        found = np.concatenate([np.zeros((0, 4)), *map(model.scores, chunks(text_bytes(texts)))])
+        found = np.concatenate([np.zeros((0, 4)), *map(model.scores, chunks(texts))])
         columns = [found[:, 0].astype(np.int64), found[:, 1].astype(np.int64), found[:, 2], found[:, 3]]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["n_tokens", "n_known", "base_score", "score"])
 
@@ -412,4 +422,5 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
     model = fit_model(docs.where(~held_out).select("text"))
     scored = docs.select("doc_id", held_out.alias("held_out"), score_column("text", model).alias("found"))
-    return scored.select("doc_id", "held_out", "found.*", F.lit(model.words.total).cast("long").alias("train_tokens"))
+    total = F.lit(model.words.total).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", total, "found.base_score", "found.score")

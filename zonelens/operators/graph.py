@@ -24,8 +24,8 @@ def canonical_entities(values: DataFrame) -> DataFrame:
     """(kind, value) rows with ``canonical`` text and ``id``.
 
     Kinds: domain (cleaned, IDNA per label), ip (canonical address text),
-    prefix (network with host bits cleared), asn (AS<n>), certificate (no
-    colons or spaces, lower-case). Values that do not parse keep their trimmed text.
+    prefix (network with host bits cleared), asn (AS<n>), certificate and jarm
+    (fingerprints of certificates and TLS servers: no colons or spaces, lower-case). Values that do not parse keep their trimmed text.
     """
     v = values.select("kind", "value").filter(F.col("value").isNotNull()).distinct()
     trimmed = strip_space("value")
@@ -39,9 +39,9 @@ def canonical_entities(values: DataFrame) -> DataFrame:
     asn_num = parse_asn("value")
     asn = v.filter(F.col("kind") == "asn").withColumn(
         "canonical", F.when(asn_num.isNotNull(), F.concat(F.lit("AS"), asn_num.cast("string"))).otherwise(trimmed))
-    cert = v.filter(F.col("kind") == "certificate").withColumn(
+    cert = v.filter(F.col("kind").isin("certificate", "jarm")).withColumn(
         "canonical", F.lower(F.regexp_replace("value", r"[:\s]", "")))
-    other = v.filter(~F.col("kind").isin("domain", "ip", "prefix", "asn", "certificate")).withColumn("canonical", trimmed)
+    other = v.filter(~F.col("kind").isin("domain", "ip", "prefix", "asn", "certificate", "jarm")).withColumn("canonical", trimmed)
     out = dom.unionByName(dom_blank).unionByName(addr).unionByName(asn).unionByName(cert).unionByName(other)
     return out.withColumn("id", entity_id(F.col("kind"), F.col("canonical")))
 

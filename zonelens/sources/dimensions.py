@@ -80,15 +80,16 @@ def load_catalogs(spark: SparkSession, sources: dict, root: str, version: str) -
     counts = {}
     for kind, schema in CATALOG_SCHEMAS.items():
         path = sources.get(kind)
-        if not path:
-            counts[kind] = None
-            continue
         try:
-            df = spark.read.schema(schema).option("header", True).csv(path)
-            n = df.count()
-        except AnalysisException:
+            df = spark.read.schema(schema).option("header", True).csv(path) if path else None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = None
+        if df is None:
             counts[kind] = None
             continue
+        n = df.count()
         df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{kind}/version={version}")
         counts[kind] = n
     return counts

@@ -11,7 +11,6 @@ slower cycle.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from zonelens.operators.changes import TRACKED, change_deltas, domain_signatures
 from zonelens.operators.normalize import worklist_domains
 from zonelens.schemas import DOMAINS
 from zonelens.session import materialize, work_dir
-from zonelens.streaming.common import latest_per_key, run_once, table_stream, tidy
+from zonelens.streaming.common import earlier_batches, latest_per_key, run_once, table_stream, tidy
 from zonelens.tables import loader
 
 STATE_KEEP = ("domain", "sig", "is_active", "last_seen_ts", "ns", "a", "mx", "cname", "ptr", "sig_only")
@@ -28,13 +27,7 @@ STATE_KEEP = ("domain", "sig", "is_active", "last_seen_ts", "ns", "a", "mx", "cn
 
 def _log(spark: SparkSession, base: str, before: int) -> DataFrame | None:
     """Logged state rows of batches before ``before``, or None when there are none."""
-    if before <= 0:
-        return None
-    try:
-        rows = spark.read.parquet(f"{base}/state_log")
-    except AnalysisException:
-        return None
-    return rows.filter(F.col("batch_id") < before)
+    return earlier_batches(spark, f"{base}/state_log", before)
 
 
 def current_state(spark: SparkSession, base: str, initial: DataFrame, domains: DataFrame, batch_id: int) -> DataFrame:

@@ -34,8 +34,8 @@ DISCOUNT = 0.75  # taken from every count and given to what was not seen
 # Words in one file, and word pairs with what follows them, about.
 WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 1_000_000
 
-CHUNK_BYTES = 1 << 20  # of text that is handled at once
-ROWS_AT_ONCE = 256  # of an Arrow batch that are Python objects at a time
+CHUNK_BYTES = 1 << 19  # of text that is handled at once
+ROWS_AT_ONCE = 128  # of an Arrow batch that are Python objects at a time
 SMALLEST = -12.0  # decimal logarithm of the smallest probability that a byte can stand for
 TOP_BIT = np.uint64(1 << 63)
 

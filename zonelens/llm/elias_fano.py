@@ -7,8 +7,6 @@ return numpy arrays, which may lie in a memory-mapped file.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 
 U = np.uint64
@@ -37,8 +35,9 @@ def _place(words: np.ndarray, nth: np.ndarray) -> np.ndarray:
 class Rising:
     """A rising sequence (repeats allowed) of unsigned 64-bit numbers."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, ones: np.ndarray, size: int, width: int):
-        self.low, self.high, self.ones, self.size, self.width = low, high, ones, size, width
+    def __init__(self, low: np.ndarray, high: np.ndarray, ones: np.ndarray, zeros: np.ndarray, size: int, width: int):
+        # ``ones`` and ``zeros`` tell how many of each lie before each word of the high bits.
+        self.low, self.high, self.ones, self.zeros, self.size, self.width = low, high, ones, zeros, size, width
 
     @classmethod
     def of(cls, values: np.ndarray) -> Rising:
@@ -50,12 +49,7 @@ class Rising:
         bits[places] = 1
         high = np.packbits(bits, bitorder="little").view("<u8")
         ones = np.concatenate([[0], np.bitwise_count(high).cumsum(dtype=np.int64)]).astype("<i8")
-        return cls(_packed(values, width), high, ones, size, width)
-
-    @cached_property
-    def _zeros(self) -> np.ndarray:
-        """Zeros before each word of the high bits."""
-        return np.arange(len(self.ones)) * 64 - self.ones
+        return cls(_packed(values, width), high, ones, np.arange(len(ones)) * 64 - ones, size, width)
 
     def _low(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.width
@@ -72,7 +66,7 @@ class Rising:
 
     def _before(self, part: np.ndarray) -> np.ndarray:
         """How many numbers have a high part below ``part``."""
-        zeros = self._zeros
+        zeros = self.zeros
         part = np.minimum(part, zeros[-1])
         nth = np.maximum(part - 1, 0)
         word = np.searchsorted(zeros, nth, side="right") - 1

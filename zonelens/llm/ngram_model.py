@@ -12,8 +12,10 @@ checkpoint folder. Tasks map these files into memory and read only the pages tha
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from zonelens.llm.elias_fano import Rising
-from zonelens.llm.shared_files import open_input, open_output, shared_folder
+from zonelens.llm.shared_files import is_mounted, open_input, open_output, shared_folder
 from zonelens.llm.words import id_remainder, text_bytes
 from zonelens.session import materialize
 from zonelens.tables import load
@@ -34,15 +36,33 @@ DISCOUNT = 0.75  # taken from every count and given to what was not seen
 # Words in one file, and word pairs with what follows them, about.
 WORDS_IN_FILE, PAIRS_IN_FILE = 2_000_000, 1_000_000
 
-CHUNK_BYTES = 1 << 19  # of text that is handled at once
+CHUNK_BYTES = 1 << 20  # of text that is handled at once
 ROWS_AT_ONCE = 128  # of an Arrow batch that are Python objects at a time
 SMALLEST = -12.0  # decimal logarithm of the smallest probability that a byte can stand for
 TOP_BIT = np.uint64(1 << 63)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that start inside send texts to Python workers about ``CHUNK_BYTES`` at a time.
+
+    Spark's usual batches hold up to 64 MB, which the executor and the worker would both keep room for.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, CHUNK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def give_back_memory() -> None:
-    """Returns what Arrow keeps of earlier, larger batches, as a worker that has built files goes on to score texts."""
+    """Returns what Arrow and the C library keep of freed memory, as a worker that has built files goes on to score texts."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def chunks(texts: pa.Array) -> Iterator[list[bytes]]:
@@ -80,29 +100,40 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 def write_file(folder: str, **arrays: np.ndarray) -> str:
     """Writes arrays to a new file in ``folder`` and returns its address."""
     name = f"{folder}/{uuid.uuid4().hex}.arrow"
-    table = pa.table({k: pa.array([v.tobytes()], pa.large_binary()) for k, v in arrays.items()})
+    table = pa.table({k: pa.LargeListArray.from_arrays([0, v.nbytes], np.ascontiguousarray(v).view(np.uint8)) for k, v in arrays.items()})
     with open_output(name) as out, pa.ipc.new_file(out, table.schema) as file:
         file.write_table(table)
     return name
 
 
-@lru_cache(maxsize=1024)
-def read_file(name: str) -> dict[str, np.ndarray]:
-    """The arrays of a file as bytes: mapped into memory if the folder is mounted here, else fetched."""
+def _arrays(name: str) -> dict[str, np.ndarray]:
+    """The arrays of a file as bytes. They lie where the file does: a single list's values are read without a copy."""
     row = pa.ipc.open_file(open_input(name)).get_batch(0)
-    return {k: np.frombuffer(row.column(k)[0].as_buffer(), np.uint8) for k in row.schema.names}
+    return {k: row.column(k).values.to_numpy() for k in row.schema.names}
+
+
+# A mapped file takes no memory of its own; one that had to be fetched takes about 5 MB.
+_mapped, _fetched = lru_cache(maxsize=4096)(_arrays), lru_cache(maxsize=64)(_arrays)
+
+
+def read_file(name: str) -> dict[str, np.ndarray]:
+    """The arrays of a file: mapped into memory if the folder is mounted here, else fetched."""
+    return (_mapped if is_mounted(name) else _fetched)(name)
+
+
+PARTS = {"low": "<u8", "high": "<u8", "ones": "<i8", "zeros": "<i8"}
 
 
 def stored(name: str, numbers: Rising) -> dict[str, np.ndarray]:
     shape = np.array([numbers.size, numbers.width])
-    return {f"{name}_low": numbers.low, f"{name}_high": numbers.high, f"{name}_ones": numbers.ones, f"{name}_shape": shape}
+    return {f"{name}_{part}": getattr(numbers, part).astype(kind, copy=False) for part, kind in PARTS.items()} | {f"{name}_shape": shape}
 
 
-@lru_cache(maxsize=2048)
 def rising(file: str, name: str) -> Rising:
     """A sequence that a file holds."""
-    low, high, ones, shape = (read_file(file)[f"{name}_{part}"].view(kind) for part, kind in (("low", "<u8"), ("high", "<u8"), ("ones", "<i8"), ("shape", "<i8")))
-    return Rising(low, high, ones, int(shape[0]), int(shape[1]))
+    arrays = read_file(file)
+    size, width = arrays[f"{name}_shape"].view("<i8").tolist()
+    return Rising(*[arrays[f"{name}_{part}"].view(kind) for part, kind in PARTS.items()], size, width)
 
 
 class Level:
@@ -396,8 +427,9 @@ class Model:
 def fit_model(texts: DataFrame) -> Model:
     """Learns from all texts in the one column of ``texts``; a null text is empty."""
     folder = shared_folder(texts.sparkSession, "ngrams")
-    words = word_level(texts, folder)
-    return Model(words, pair_level(texts, folder, words))
+    with small_batches(texts.sparkSession):
+        words = word_level(texts, folder)
+        return Model(words, pair_level(texts, folder, words))
 
 
 def score_column(text: str, model: Model) -> Column:
@@ -421,6 +453,7 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     docs = load(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(id_remainder("doc_id", 7) == 2, F.lit(False))
     model = fit_model(docs.where(~held_out).select("text"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), score_column("text", model).alias("found"))
+    with small_batches(spark):
+        scored = materialize(docs.select("doc_id", held_out.alias("held_out"), score_column("text", model).alias("found")), "scores")
     total = F.lit(model.words.total).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "found.n_tokens", "found.n_known", total, "found.base_score", "found.score")

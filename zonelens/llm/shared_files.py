@@ -18,6 +18,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return address if "://" in address else address.replace(":", "://", 1)
 
 
+def is_mounted(address: str) -> bool:
+    """Whether the file can be mapped into memory here."""
+    return address.startswith("file:")
+
+
 def open_output(address: str) -> pa.NativeFile:
     system, path = FileSystem.from_uri(address)
     return system.open_output_stream(path)

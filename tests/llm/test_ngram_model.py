@@ -2,6 +2,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +72,12 @@ def test_nothing_learned(spark):
     model = ng.fit_model(docs.where(F.lit(False)))
     (found,) = docs.select(ng.score_column("text", model).alias("found")).collect()
     assert tuple(found.found) == (3, 0, 0.0, 0.0)
+
+
+def test_stored_arrays_are_read_in_place(tmp_path):
+    numbers = np.arange(10**6, dtype="<u8")
+    name = ng.write_file(f"file://{tmp_path}", numbers=numbers, none=numbers[:0])
+    before = pa.total_allocated_bytes()
+    arrays = ng.read_file(name)
+    assert (arrays["numbers"].view("<u8") == numbers).all() and len(arrays["none"]) == 0
+    assert not arrays["numbers"].flags.owndata and pa.total_allocated_bytes() - before < 10**5

@@ -45,3 +45,8 @@ def test_status_aggregates_no_answer_text(spark, small_root):
     text = plan_text(resolution.worklist_status(spark, small_root))
     functions = [line for line in text.splitlines() if line.startswith("Functions") and "max_by" in line]
     assert functions and not any("answers" in line for line in functions)
+
+
+def test_mail_posture_sends_no_names_to_every_task(spark, small_root):
+    assert "SortMergeJoin [name#" in (text := reports.email_posture_by_tld_job(spark, small_root)._jdf.queryExecution().sparkPlan().toString())
+    assert "BroadcastHashJoin [name#" not in text

@@ -6,7 +6,7 @@ from tests.plain_tables import clean
 from zonelens.schemas import FEED_EVENTS, OBSERVATIONS
 from zonelens.streaming.alert_evidence import alert_evidence_stream_job, arrivals, open_hits, settle_batch
 from zonelens.streaming.common import read_stream, run_once
-from zonelens.streaming.record_changes import record_change_stream_job, watch_records
+from zonelens.streaming.record_changes import known_lists, record_change_stream_job, renewed_lists, watch_batch, watch_records, watched_answers
 from zonelens.tables import load
 
 
@@ -43,6 +43,17 @@ def test_record_changes_do_not_depend_on_batches(spark, odd_root, tmp_path):
     assert len(got) == len(want) and {r.seq: tuple(r[1:]) for r in got} == want
 
 
+def test_record_changes_stay_in_the_jvm_and_a_repeated_batch_adds_none(spark, odd_root, tmp_path):
+    obs, state = load(spark, odd_root, "observations"), load(spark, odd_root, "domain_state")
+    plan = renewed_lists(watched_answers(obs), known_lists(state))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    out, write = str(tmp_path / "out"), watch_batch(state, str(tmp_path / "out"), str(tmp_path / "lists"))
+    write(obs.where("seq % 2 = 0"), 0)
+    once = sorted(r.seq for r in spark.read.parquet(out).collect())
+    write(obs.where("seq % 2 = 0"), 0)
+    assert sorted(r.seq for r in spark.read.parquet(out).collect()) == once and once
+
+
 def evidence_one_by_one(feeds, observations):
     hits = {(r.dataset, clean(r.domain), r.ingested_at) for r in feeds if r.dataset in ("brand_hits", "platform_hits") and clean(r.domain)}
     answers = [(clean(r.name), r.rtype.strip().upper(), names(r), r.observed_at) for r in observations if r.rcode == "NOERROR" and r.answers]

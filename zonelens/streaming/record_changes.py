@@ -1,71 +1,30 @@
 """Reports each change of a known domain's nameservers, addresses or mail hosts as answers stream in.
 
-Spark keeps the last list of each domain and record type in its state store, which starts from the
-stored domain state. A micro-batch touches only the lists of its own names.
+The last list of each domain and record type starts from the stored domain state. Each micro-batch logs the
+lists that it renewed beside the stream's progress, and reads back only those of its own names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from zonelens.functions.answers import is_positive, mx_parts, normalize_answers
 from zonelens.functions.hosts import clean_host, strip_space
 from zonelens.schemas import OBSERVATIONS
-from zonelens.session import work_dir
-from zonelens.streaming.common import event_time, run_once, table_stream
+from zonelens.session import materialize, work_dir
+from zonelens.sources.dimensions import stored_rows
+from zonelens.streaming.common import earlier_batches, event_time, latest_per_key, run_once, table_stream, tidy
 from zonelens.tables import load
 
 WATCHED = {"NS": "ns", "A": "a", "MX": "mx"}
+KEY = ("domain", "rtype")
 CHANGES = "seq long, domain string, rtype string, before array<string>, after array<string>, changed_at timestamp"
-STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class ListWatcher(StatefulProcessor):
-    """Per domain and record type: the known list (null while unknown), and the time and number of the last answer taken.
-
-    Keys without stored state are no known domains, so they are passed over.
-    """
-
-    def init(self, handle) -> None:
-        self.known = handle.getValueState("known", "names array<string>, taken_at timestamp, seq long")
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        names = initialState["names"].iloc[0]
-        self.known.update((None if names is None else sorted(set(names)), None, -1))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if not self.known.exists():
-            return
-        names, taken_at, seq = self.known.get()
-        names, out = None if names is None else list(names), []
-        # Answers of one known domain and type in one micro-batch.
-        for row in pd.concat(list(rows)).sort_values("seq").itertuples():
-            # A replayed answer has a number that was taken before.
-            if row.seq <= seq:
-                continue
-            seq = row.seq
-            if taken_at is not None and row.observed_at < pd.Timestamp(taken_at):
-                continue
-            new = sorted(set(row.names))
-            if names is not None and new != names:
-                out.append((seq, key[0], key[1], names, new, row.observed_at))
-            names, taken_at = new, row.observed_at.to_pydatetime()
-        self.known.update((names, taken_at, int(seq)))
-        if out:
-            yield pd.DataFrame(out, columns=["seq", "domain", "rtype", "before", "after", "changed_at"])
-
-    def close(self) -> None:
-        pass
 
 
 def _names(rtype, answers):
     hosts = F.transform(normalize_answers(rtype, answers), lambda a: F.when(F.col("rtype") == "MX", mx_parts(a)["exchange"]).otherwise(a))
-    return F.array_distinct(F.filter(hosts, lambda h: h != ""))
+    return F.array_sort(F.array_distinct(F.filter(hosts, lambda h: h != "")))
 
 
 def watched_answers(observations: DataFrame) -> DataFrame:
@@ -78,28 +37,59 @@ def known_lists(state: DataFrame) -> DataFrame:
     """The stored list of each domain and watched type; null where only a signature is stored."""
     lists = F.explode(F.create_map(*[x for rtype, column in WATCHED.items() for x in (F.lit(rtype), F.col(column))])).alias("rtype", "names")
     rows = state.select("domain", "sig_only", lists)
-    return rows.select("domain", "rtype", F.when(~F.coalesce("sig_only", F.lit(False)), F.col("names")).alias("names"))
+    names = F.when(~F.coalesce("sig_only", F.lit(False)), F.array_sort(F.array_distinct("names")))
+    return rows.select("domain", "rtype", names.alias("names"), F.lit(None).cast("timestamp").alias("taken_at"), F.lit(-1).cast("long").alias("taken_seq"))
+
+
+def lists_before(state: DataFrame, folder: str, answers: DataFrame, batch_id: int) -> DataFrame:
+    """The known lists before a micro-batch: those in ``state``, replaced by what earlier batches logged for the names in ``answers``."""
+    known = known_lists(state)
+    log = earlier_batches(state.sparkSession, folder, batch_id)
+    if log is None:
+        return known
+    logged = latest_per_key(log.join(answers.select(*KEY).distinct(), list(KEY), "left_semi"), KEY)
+    return known.join(logged.select(*KEY), list(KEY), "left_anti").unionByName(logged.select(*known.columns))
 
 
-def record_changes(observations: DataFrame, state: DataFrame) -> DataFrame:
-    """The changes that a stream of observations, which arrives in the order of ``seq``, makes to the lists in ``state``.
+def renewed_lists(answers: DataFrame, known: DataFrame) -> DataFrame:
+    """Each answer that gives a known domain its next list, with the list ``before`` it (null while unknown).
 
-    The query that runs this needs the RocksDB state store.
+    Answers count in the order of ``seq``. Repeated ones and those observed before an answer already taken are passed
+    over. ``last`` marks the list that stays. Names without a known list drop out.
     """
-    key = ["domain", "rtype"]
-    return watched_answers(observations).groupBy(*key).transformWithStateInPandas(
-        ListWatcher(), CHANGES, "Append", "None", initialState=known_lists(state).groupBy(*key))
+    in_order = Window.partitionBy(*KEY).orderBy("seq")
+    rows = answers.join(known.withColumnRenamed("names", "known"), list(KEY)).filter(F.col("seq") > F.col("taken_seq"))
+    rows = rows.withColumn("repeats", F.lag("seq").over(in_order) == F.col("seq")).filter(~F.coalesce("repeats", F.lit(False)))
+    newest = F.max("observed_at").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("newest", F.greatest(newest, "taken_at")).filter(F.col("observed_at") == F.col("newest"))
+    first = F.row_number().over(in_order) == 1
+    return rows.select("seq", *KEY, F.when(first, F.col("known")).otherwise(F.lag("names").over(in_order)).alias("before"),
+                       "names", "observed_at", F.lead("seq").over(in_order).isNull().alias("last"))
+
+
+def watch_batch(state: DataFrame, out: str, folder: str):
+    """A foreachBatch writer that appends a micro-batch's changes to ``out`` and logs its lists under ``folder``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, log = batch.sparkSession, f"{folder}/batch_id={batch_id}"
+        answers = watched_answers(batch)
+        renewed = materialize(renewed_lists(answers, lists_before(state, folder, answers, batch_id)), "renewed-lists")
+        changes = renewed.filter(F.col("before") != F.col("names")).select(
+            "seq", *KEY, "before", F.col("names").alias("after"), F.col("observed_at").alias("changed_at"))
+        if stored_rows(spark, log) is not None:
+            # This batch was begun before, so some of its changes may be in the table.
+            written = spark.read.schema(CHANGES).parquet(out).select("seq") if stored_rows(spark, out) is not None else None
+            changes = changes if written is None else changes.join(written, "seq", "left_anti")
+        renewed.filter("last").select(*KEY, "names", F.col("observed_at").alias("taken_at"), F.col("seq").alias("taken_seq")) \
+            .write.mode("overwrite").parquet(log)
+        changes.write.mode("append").parquet(out)
+
+    return tidy(write)
 
 
 def watch_records(observations: DataFrame, state: DataFrame, out: str, checkpoint: str):
     """Appends the changes to the table ``out``, each once, over all input there is; a later run goes on from ``checkpoint``."""
-    conf, name = observations.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(name)
-    conf.set(name, STORE)
-    try:
-        return run_once(record_changes(observations, state).writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    finally:
-        conf.set(name, before)
+    return run_once(observations.writeStream.foreachBatch(watch_batch(state, out, f"{checkpoint}/lists")), checkpoint)
 
 
 def record_change_stream_job(spark: SparkSession, root: str) -> DataFrame:

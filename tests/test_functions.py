@@ -95,3 +95,10 @@ def test_record_sets_and_canonical_hosts_are_idempotent(spark):
     assert first["_dmarc.a..b"] == "dmarc.a.b" and first["-lead.x-"] == "lead.x"
     second = canonicalize_hosts(spark.createDataFrame([(h,) for h in first.values()], "domain string")).collect()
     assert all(r.host == r.domain for r in second)
+
+
+def test_names_are_cleaned_without_patterns(spark):
+    # Made-up names with stray white space and dots.
+    rows = spark.createDataFrame([(" \t\r\n A.b C.test.. \v\f",), ("a.test. .",), ("...",), ("",), (None,)], "name string").select(clean_host("name").alias("host"))
+    assert [r.host for r in rows.collect()] == ["a.b c.test", "a.test. ", "", "", None]
+    assert "regexp" not in rows._jdf.queryExecution().analyzed().toString().lower()

@@ -1,6 +1,5 @@
-
 from tests.conftest import obs_rows
-from zonelens.operators.answers import answer_changes, current_answers, latest_answers, pending_lookups
+from zonelens.operators.answers import _aggregate_latest, answer_changes, current_answers, latest_answers, pending_lookups
 
 
 def rows(spark):
@@ -48,3 +47,22 @@ def test_answer_changes(spark):
     ])
     got = {r.name: r.changed for r in answer_changes(obs).collect()}
     assert got == {"a.com": False, "b.com": True, "c.com": True, "d.com": True}
+
+
+def test_stored_answers_equal_those_looked_up(spark):
+    obs = rows(spark).unionByName(obs_rows(spark, [
+        ("A", "z.com", "NOERROR", ["10.0.0.3"], 86400 * 30, "2026-12-01 00:00:00", 7),
+        ("A", "z.com", "NOERROR", ["10.0.0.4"], 60, "2026-12-10 00:00:00", 8),
+        ("A", "z.com", "TIMEOUT", None, None, "2026-12-11 00:00:00", 9),
+    ]))
+    for at, columns in (("2026-12-15 00:00:00", ("last", "pos", "fresh")), (None, ("last", "pos"))):
+        stored, looked_up = ({(r.rtype, r.name): tuple(r[c] for c in columns) for r in _aggregate_latest(obs, as_of=at, all_picks=every).collect()}
+                             for every in (True, False))
+        assert stored == looked_up
+        assert [p and p["seq"] for p in stored[("A", "z.com")]] == [9, 8, 7][:len(columns)]
+
+
+def test_a_join_by_name_shuffles_answers_once(spark):
+    names = spark.createDataFrame([("x.com",)], "name string").hint("merge")
+    plan = names.join(latest_answers(rows(spark), types=["A"]), "name")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2

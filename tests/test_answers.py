@@ -1,5 +1,5 @@
 from tests.conftest import obs_rows
-from zonelens.operators.answers import _aggregate_latest, answer_changes, current_answers, latest_answers, pending_lookups
+from zonelens.operators.answers import _aggregate_latest, answer_changes, current_answers, latest_answers, pending_lookups, share_answer_store
 
 
 def rows(spark):
@@ -66,3 +66,16 @@ def test_a_join_by_name_shuffles_answers_once(spark):
     names = spark.createDataFrame([("x.com",)], "name string").hint("merge")
     plan = names.join(latest_answers(rows(spark), types=["A"]), "name")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2
+
+
+def test_answers_are_normalized_after_the_latest_are_picked(spark):
+    plan = latest_answers(rows(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "transform(" in plan and "transform(" not in plan[plan.index("SortAggregate("):]
+
+
+def test_a_store_of_some_types_serves_only_these(spark):
+    obs = obs_rows(spark, [("A", "a.com", "NOERROR", ["10.0.0.1"], 60, "2026-12-01 00:00:00", 1),
+                           ("TXT", "a.com", "NOERROR", ["x"], 60, "2026-12-01 00:00:00", 2)])
+    assert [r.rtype for r in share_answer_store(obs, types=("A", "NS")).collect()] == ["A"]
+    for types in (["A"], ["TXT"], ["A", "TXT"], None):
+        assert {r.rtype for r in latest_answers(obs, types).collect()} == set(types or ["A", "TXT"])

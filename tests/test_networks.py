@@ -27,3 +27,11 @@ def test_domain_asns_aggregates_address_answers_once(spark, tmp_path, monkeypatc
     got = {r.domain: (r.a_ip_int, r.mx_ip_int, r.a_asn, r.mx_asn, r.asn) for r in network.domain_asns_job(spark, str(tmp_path)).collect()}
     assert got == {"a.com": (start + 1, start + 257, 1, 2, 2), "c.com": (start + 258, None, 2, None, 2), "d.com": (None,) * 5}
     assert sorted(types) == ["A", "MX"]
+
+
+def test_failed_answers_are_left_out_before_positive_ones_are_aggregated(spark, tmp_path):
+    obs_rows(spark, [("A", "a.com", "NOERROR", ["10.0.0.1"], 60, T, 1), ("A", "a.com", "TIMEOUT", None, None, T, 2),
+                     ("A", "b.com", "NXDOMAIN", [], 60, T, 3)]).write.parquet(f"{tmp_path}/observations.parquet")
+    found = resolve.type_rows(spark.read.parquet(f"{tmp_path}/observations.parquet"), "A", "host", "a", fields=("raw_answers",))
+    assert [(r.host, r.a.answers) for r in found.collect()] == [("a.com", ["10.0.0.1"])]
+    assert "EqualTo(rcode,NOERROR)" in found._jdf.queryExecution().executedPlan().toString()

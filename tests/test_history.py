@@ -3,6 +3,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from tests.conftest import obs_rows
+from zonelens.operators import graph
 from zonelens.operators.graph import infrastructure_clusters
 from zonelens.operators.history import answer_history, entity_sightings, evidence_ledger
 from zonelens.operators.resolve import dangling_targets
@@ -74,3 +75,11 @@ def test_targets_that_no_longer_exist(spark):
     rules = spark.createDataFrame([("com", False)], "rule string, is_private boolean")
     got = {tuple(r)[:5] for r in dangling_targets(domains, obs, rules).collect()}
     assert got == {("www.a.com", "CNAME", "gone.b.com", "b.com", True), ("x.a.com", "MX", "mx.a.com", "a.com", False)}
+
+
+def test_only_domains_that_share_an_address_are_searched_for_chains(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(graph, "connected_components", lambda links, find=graph.connected_components: searched.append(links.count()) or find(links))
+    links = spark.createDataFrame([("b", "1"), ("a", "1"), ("c", "2"), ("c", "3")], "domain string, ip string")
+    assert {tuple(r) for r in infrastructure_clusters(links).collect()} == {("a", "a", 2, 1), ("b", "a", 2, 1), ("c", "c", 1, 2)}
+    assert searched == [1]

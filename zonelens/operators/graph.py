@@ -54,7 +54,7 @@ def address_links(domains: DataFrame, obs: DataFrame) -> DataFrame:
     """Each domain with the addresses of its latest positive A and AAAA rows: domain, ip, ttl, edge_type."""
     links = None
     for rtype in ("A", "AAAA"):
-        rows = domains.select("domain").join(type_rows(obs, rtype, "domain", "r"), "domain", "inner")
+        rows = domains.select("domain").join(type_rows(obs, rtype, "domain", "r", fields=("raw_answers", "raw_ttl")), "domain", "inner")
         found = rows.select("domain", F.explode("r.raw_answers").alias("ip"), F.col("r.raw_ttl").alias("ttl")) \
             .withColumn("edge_type", F.lit(rtype))
         links = found if links is None else links.unionByName(found)
@@ -64,15 +64,19 @@ def address_links(domains: DataFrame, obs: DataFrame) -> DataFrame:
 def infrastructure_clusters(links: DataFrame) -> DataFrame:
     """Domains joined by chains of shared addresses: each domain's cluster (its smallest domain) and the cluster's size.
 
-    ``links`` are (domain, ip) pairs. Domains and addresses are nodes of one graph;
-    their prefixes make the smallest node of each component a domain.
+    ``links`` are (domain, ip) pairs. The domains of an address are one cluster, so each is linked to the smallest
+    of them. Only domains that share an address take part in the search for chains; the others are clusters already.
     """
-    nodes = links.select(F.concat(F.lit("d:"), "domain").alias("a"), F.concat(F.lit("i:"), "ip").alias("b"))
-    found = materialize(connected_components(nodes), "clusters")
-    is_domain = F.col("node").startswith("d:")
-    sizes = found.groupBy("component").agg(F.count_if(is_domain).alias("domains"), F.count_if(~is_domain).alias("ips"))
-    rows = join_shared_key(found.filter(is_domain), sizes, "component", stored=True)
-    return rows.select(F.expr("substring(node, 3)").alias("domain"), F.expr("substring(component, 3)").alias("cluster"), "domains", "ips")
+    links = materialize(links.select("domain", "ip").distinct(), "address-links")
+    first = materialize(links.groupBy("ip").agg(F.min("domain").alias("first")), "first-domains")
+    shared = join_shared_key(links, first, "ip", "inner", stored=True).where("domain <> first").select("domain", "first")
+    found = materialize(connected_components(shared), "clusters").withColumnRenamed("node", "domain")
+    cluster = F.coalesce("component", "domain").alias("cluster")
+    rows = materialize(links.select("domain").distinct().join(found, "domain", "left").select("domain", cluster), "cluster-domains")
+    ips = first.groupBy(F.col("first").alias("domain")).agg(F.count("*").alias("ips"))
+    sizes = rows.join(ips, "domain", "left").groupBy("cluster").agg(
+        F.count("*").alias("domains"), F.coalesce(F.sum("ips"), F.lit(0)).alias("ips"))
+    return join_shared_key(rows, sizes, "cluster", stored=True).select("domain", "cluster", "domains", "ips")
 
 
 def build_graph(domains: DataFrame, obs: DataFrame, suffixes: DataFrame):

@@ -128,9 +128,7 @@ def entity_graph_job(spark: SparkSession, root: str) -> DataFrame:
 def infrastructure_clusters_job(spark: SparkSession, root: str) -> DataFrame:
     """Worklist domains grouped by chains of shared addresses."""
     t = loader(spark, root)
-    obs = t("observations")
-    share_answer_store(obs)
-    return G.infrastructure_clusters(G.address_links(worklist_domains(t("domains")), obs))
+    return G.infrastructure_clusters(G.address_links(materialize(worklist_domains(t("domains")), "worklist"), t("observations")))
 
 
 def entity_sightings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -183,8 +181,8 @@ def brand_lookalikes_job(spark: SparkSession, root: str) -> DataFrame:
 def risk_spread_job(spark: SparkSession, root: str, share: float = 0.5) -> DataFrame:
     """The risk of each domain with an address, after the risk of reported threats and bad networks has spread over shared addresses."""
     t = loader(spark, root)
-    obs = t("observations")
-    links = materialize(G.address_links(worklist_domains(t("domains")), obs).select("domain", "ip").distinct(), "links")
+    domains = materialize(worklist_domains(t("domains")), "worklist")
+    links = materialize(G.address_links(domains, t("observations")).select("domain", "ip"), "links")
     threats = worklist_domains(t("feed_events").where("dataset = 'threats'")).withColumn("own_risk", F.lit(1.0))
     ips = links.select("ip").distinct().where(is_ipv4("ip")).withColumn("ip_int", ipv4_int("ip"))
     bad = ip_network_risk(ips, t("addr_ranges"), t("asn_scores"), t("prefix_scores")).select("ip", F.col("infra_score").alias("own_risk"))

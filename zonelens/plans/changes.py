@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.times import epoch_of, ts
 from zonelens.operators import changes as C
-from zonelens.operators.answers import observations_before, observations_for, share_answer_store
+from zonelens.operators.answers import observations_for, share_answer_store
 from zonelens.operators.normalize import worklist_domains
 from zonelens.operators.resolve import CORE_TYPES
 from zonelens.session import materialize, work_dir
@@ -22,7 +22,7 @@ def domain_signatures_job(spark: SparkSession, root: str) -> DataFrame:
     """Infrastructure signature per worklist domain."""
     t = loader(spark, root)
     obs = t("observations")
-    share_answer_store(obs)
+    share_answer_store(obs, types=C.LOOKED_UP)
     return C.domain_signatures(worklist_domains(t("domains")), obs, t("suffixes"))
 
 
@@ -33,7 +33,7 @@ def change_deltas_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _written_deltas(t, obs: DataFrame) -> DataFrame:
-    share_answer_store(obs)
+    share_answer_store(obs, types=C.LOOKED_UP)
     domains = materialize(worklist_domains(t("domains")), "worklist")
     deltas = materialize(C.change_deltas(domains, obs, t("domain_state"), t("suffixes")), "deltas")
     return written(deltas, "deltas", work_dir(obs.sparkSession, "change_deltas"), skip_empty=True)
@@ -74,7 +74,8 @@ def scan(domains: DataFrame, obs: DataFrame, state: DataFrame, suffixes: DataFra
     if given. Both outputs are named by the time, so a scan that runs again replaces its own.
     """
     run = int(epoch_of(at))
-    before = observations_before(obs, at)
+    before = obs.filter(F.col("observed_at") < ts(at))
+    share_answer_store(before, types=C.LOOKED_UP)
     recent = before if since is None else before.filter(F.col("observed_at") >= ts(since))
     answered = observations_for(recent, CORE_TYPES).select(F.col("name").alias("domain"))
     covered = materialize(domains.join(answered, "domain", "left_semi"), "covered")

@@ -68,7 +68,7 @@ def profile_parts(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: D
     parts["core"] = core.select("domain", "status", "reason", "errors",
                                 *[F.col(t).alias(f"core_{t.lower()}") for t in R.CORE_TYPES])
     parts["apex"] = R.apex_records(d, obs, suffixes, as_of)
-    facts = R.name_facts(obs, ["CNAME", "NAPTR", "DNSKEY"]).withColumnRenamed("name", "domain")
+    facts = R.name_facts(obs, ["CNAME", "NAPTR", "DNSKEY"], names=d).withColumnRenamed("name", "domain")
     parts["facts"] = facts.select("domain", F.col("cname").alias("f_cname"), F.col("naptr").alias("f_naptr"),
                                   F.col("dnskey").alias("f_dnskey"))
     srv = R.service_records(d, obs, suffixes, None, as_of)

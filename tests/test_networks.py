@@ -35,3 +35,11 @@ def test_failed_answers_are_left_out_before_positive_ones_are_aggregated(spark,
     found = resolve.type_rows(spark.read.parquet(f"{tmp_path}/observations.parquet"), "A", "host", "a", fields=("raw_answers",))
     assert [(r.host, r.a.answers) for r in found.collect()] == [("a.com", ["10.0.0.1"])]
     assert "EqualTo(rcode,NOERROR)" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_addresses_do_not_search_the_answers_for_each_part_of_the_number(spark):
+    found = network.first_addresses(obs_rows(spark, [
+        ("A", "a.com", "NOERROR", ["x", " 10.0.0.1", "10.0.0.2"], 60, T, 1), ("A", "b.com", "NOERROR", ["300.1.1.1"], 60, T, 2)]))
+    assert [tuple(r) for r in found.collect()] == [("a.com", (10 << 24) + 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lambdafunction(coalesce(RLIKE(") <= 2

@@ -4,6 +4,7 @@ import json
 import pytest
 
 from tests.conftest import obs_rows
+from zonelens.operators import resolve
 from zonelens.plans.profiles import DETAIL_COLUMNS, EXPANDED_COLUMNS, expand_domains
 
 AS_OF = "2026-12-10 00:00:00"
@@ -126,3 +127,15 @@ def test_a_missing_domain_has_no_records(profiles):
 
 def test_later_answers_and_captures_change_nothing(spark, profiles):
     assert profile(spark, late=True) == profiles
+
+
+def test_a_profile_looks_up_each_domains_own_name_once_per_type(spark, monkeypatch):
+    asked = []
+
+    def counted(obs, types=None, *args, whole=resolve.latest_answers, **options):
+        asked.extend(types)
+        return whole(obs, types, *args, **options)
+
+    monkeypatch.setattr(resolve, "latest_answers", counted)
+    assert profile(spark, late=False)["shop.com"]["ns_list"] == ["ns1.shop.com", "ns2.shop.com"]
+    assert [asked.count(t) for t in ("NS", "SOA", "MX", "CAA", "NAPTR")] == [1] * 5

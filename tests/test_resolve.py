@@ -171,3 +171,25 @@ def test_domain_summary(spark):
     got = {r.domain: tuple(r)[1:] for r in R.domain_summary(domains, obs, rules).collect()}
     assert got["x.co.uk"] == ("x.co.uk", "ns1.h.com|ns2.h.com", "mx.x.co.uk", "x.co.uk", 167772163)
     assert got["www.x.co.uk"] == ("x.co.uk", "", "", "", None)
+
+
+def test_facts_from_own_answers_equal_those_looked_up(spark):
+    old, later = "2026-11-01 00:00:00", "2026-12-02 00:00:00"
+    obs = obs_rows(spark, [
+        ("NS", "a.com", "NOERROR", ["NS1.a.com."], 10_000_000, old, 1), ("NS", "a.com", "TIMEOUT", [], None, T, 2),
+        ("A", "a.com", "NOERROR", ["1.2.3.4"], 60, old, 3), ("A", "a.com", "NXDOMAIN", [], 0, T, 4),
+        ("MX", "a.com", "NOERROR", ["10 mx.a.com."], 60, T, 5), ("MX", "a.com", "SERVFAIL", None, None, later, 6),
+        ("TXT", "a.com", "NOERROR", ["\"x\" \"y\""], 60, T, 7), ("CAA", "www.a.com", "NOERROR", ["0 issue \"ca.org\""], 60, T, 8),
+        ("SOA", "b.com", "SERVFAIL", [], 0, T, 9),
+    ])
+    suffixes = spark.createDataFrame([("com", False)], "rule string, is_private boolean")
+    domains = spark.createDataFrame([("a.com",), ("www.a.com",), ("b.com",), ("none.com",)], "domain string")
+    at = "2026-12-10 00:00:00"
+    own = R.own_answers(domains, obs, at)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(R.apex_records(domains, obs, suffixes, at, own)) == rows(R.apex_records(domains, obs, suffixes, at))
+    assert rows(R.classify_status(domains, obs, own=own)) == rows(R.classify_status(domains, obs))
+    assert rows(R.primary_mx_of(domains, obs, own)) == rows(R.primary_mx_of(domains, obs))

@@ -38,9 +38,9 @@ def scanned_domains(rows: DataFrame) -> DataFrame:
     return first.select("domain", "batch_file", prov["source"].alias("source"), prov["dataset"].alias("dataset"))
 
 
-def scan_status(domains: DataFrame, obs: DataFrame, as_of=SCAN_AS_OF) -> DataFrame:
+def scan_status(domains: DataFrame, obs: DataFrame, as_of=SCAN_AS_OF, own: DataFrame | None = None) -> DataFrame:
     """Per domain: status, reason, errors and the chosen core rows, from answers observed before ``as_of``."""
-    core = R.core_rows(domains.select("domain"), obs, as_of=as_of, inclusive=False)
+    core = R.core_rows(domains.select("domain"), obs, as_of=as_of, inclusive=False, own=own)
     return core.withColumns(R.status_columns())
 
 
@@ -64,11 +64,12 @@ def profile_parts(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: D
     executor recompute only its own piece.
     """
     parts = {}
-    core = scan_status(d, obs, as_of)
+    own = parts["own"] = materialize(R.own_answers(d, obs, as_of), "profile-own")
+    core = scan_status(d, obs, as_of, own)
     parts["core"] = core.select("domain", "status", "reason", "errors",
-                                *[F.col(t).alias(f"core_{t.lower()}") for t in R.CORE_TYPES])
-    parts["apex"] = R.apex_records(d, obs, suffixes, as_of)
-    facts = R.name_facts(obs, ["CNAME", "NAPTR", "DNSKEY"], names=d).withColumnRenamed("name", "domain")
+                                *[F.struct(f"{t}.rcode").alias(f"core_{t.lower()}") for t in R.CORE_TYPES])
+    parts["apex"] = R.apex_records(d, obs, suffixes, as_of, own)
+    facts = R.own_facts(own, ["CNAME", "NAPTR", "DNSKEY"])
     parts["facts"] = facts.select("domain", F.col("cname").alias("f_cname"), F.col("naptr").alias("f_naptr"),
                                   F.col("dnskey").alias("f_dnskey"))
     srv = R.service_records(d, obs, suffixes, None, as_of)
@@ -77,18 +78,19 @@ def profile_parts(d: DataFrame, obs: DataFrame, suffixes: DataFrame, captures: D
     parts["srv"] = srv.groupBy("domain").agg(
         F.flatten(F.collect_list("records")).alias("srv_list"), F.flatten(F.collect_list("rec")).alias("srv_records"))
     parts["sub"] = R.subhost_profile(d, obs, suffixes)
-    parts["mx"] = R.mx_profile(d, obs, suffixes)
-    parts["ns"] = R.ns_profile(d, obs, suffixes)
-    txt = P.txt_records(d, obs, suffixes, ("spf", "dmarc", "bimi", "mta_sts", "tlsrpt"))
+    parts["mx"] = R.mx_profile(d, obs, suffixes, own=own)
+    parts["ns"] = R.ns_profile(d, obs, suffixes, own)
+    txt = materialize(P.txt_records(d, obs, suffixes, ("spf", "dmarc", "bimi", "mta_sts", "tlsrpt")), "profile-policies")
     parts["txt"] = txt.select("domain", "spf", "dmarc", "bimi", "tlsrpt")
     rua = F.trim(F.regexp_extract("tlsrpt", r"(?i)rua=([^;]*)", 1))
     parts["txt"] = parts["txt"].withColumn("tlsrpt_rua", F.when(F.col("tlsrpt").isNull(), F.lit(None))
                                            .when(rua == "", F.col("tlsrpt")).otherwise(rua)).drop("tlsrpt")
     parts["sts"] = P.mta_sts(d, obs, suffixes, captures, records=txt)
     parts["dnssec"] = P.dnssec_presence(d, obs, suffixes)
-    parts["caa"] = P.caa_issuers(d, obs)
+    parts["caa"] = P.caa_issuers(d, obs, own=own)
     parts["sec"] = P.security_txt(d, suffixes, captures)
-    return {name: materialize(part, f"profile-{name}") for name, part in parts.items()}
+    read_as_they_are = ("own", "core", "facts", "txt", "caa")
+    return {name: part if name in read_as_they_are else materialize(part, f"profile-{name}") for name, part in parts.items()}
 
 
 def ptr_columns(apex: DataFrame, obs: DataFrame) -> DataFrame:
@@ -175,7 +177,9 @@ def profile_columns(j: DataFrame, as_of, detail: bool) -> DataFrame:
     srv_type = "array<struct<priority:int,weight:int,port:int,target:string,service:string,proto:string,ttl:int>>"
     own = F.col("mx_under_customer") == F.lit(True)
     first_soa = F.get(_lst(F.col("soa")), 0)
-    soa_fields = NZ.soa_struct(first_soa, "bigint")
+    # A column of its own, so that the text is split once and not for each field that reads it.
+    j = j.withColumn("soa_fields", NZ.soa_struct(first_soa, "bigint"))
+    soa_fields = F.col("soa_fields")
     rcodes = F.map_from_entries(F.filter(F.array(*[
         F.struct(F.lit(t.lower()).alias("k"), F.col(f"core_{t.lower()}.rcode").alias("v")) for t in R.CORE_TYPES
     ]), lambda e: e["v"].isNotNull()))
@@ -202,8 +206,8 @@ def profile_columns(j: DataFrame, as_of, detail: bool) -> DataFrame:
         "txt": pipe(F.col("txt")), "txt_list": lst(F.col("txt")),
         "cname": txt(F.get(F.col("f_cname.answers"), 0)),
         "caa": pipe(F.col("caa")), "caa_records": typed(F.col("caa"), NZ.caa_struct, caa_type),
-        "naptr": pipe(F.col("f_naptr.raw_answers")),
-        "naptr_records": typed(F.col("f_naptr.raw_answers"), NZ.naptr_struct, naptr_type),
+        "naptr": pipe(F.col("f_naptr.answers")),
+        "naptr_records": typed(F.col("f_naptr.answers"), NZ.naptr_struct, naptr_type),
         "srv": pipe(F.col("srv_list")),
         "srv_records": F.when(live, F.coalesce(F.col("srv_records"), F.array().cast(srv_type))).otherwise(F.array().cast(srv_type)),
         "a_ttl": num(F.col("a_ttl")), "aaaa_ttl": num(F.col("aaaa_ttl")), "mx_ttl": num(F.col("mx_ttl")),
@@ -327,16 +331,17 @@ def run_scan(spark: SparkSession, root: str, out: str, run_id: str, as_of=SCAN_A
     obs, suffixes, state = observations_before(t("observations"), as_of), t("suffixes"), t("domain_state")
     d = scanned_domains(t("domains"))
     d = materialize(d, "profile-domains")
-    status = materialize(scan_status(d, obs, as_of), "scan-status")
     parts = {}
     profiles = expand_domains(d.select("domain", "source"), obs, suffixes, t("host_captures"), as_of, parts_out=parts)
     profiles = profiles.join(d.select("domain", "dataset"), "domain")
     write_dataset(profiles, "profiles", out, run_id, kind="staging", partition_by=["dataset"])
-    deltas = C.change_deltas(d.select("domain"), obs, state, suffixes, mx=parts["mx"])
+    own = parts["own"]
+    status = scan_status(d, obs, as_of, own)
+    deltas = materialize(C.change_deltas(d.select("domain"), obs, state, suffixes, parts["mx"], own), "scan-deltas")
     delta_path = write_dataset(deltas, "deltas", out, run_id, kind="delta", skip_empty=True)
     write_dataset(retry_records(status), "retries", out, run_id, kind="staging", skip_empty=True)
     found = spark.read.parquet(delta_path) if delta_path else deltas.limit(0)
-    signatures = C.domain_signatures(found.select("domain"), obs, suffixes)
+    signatures = C.domain_signatures(found.select("domain"), obs, suffixes, parts["mx"], own)
     seen = state_as_of if state_as_of is not None else int(epoch_of(as_of))
     write_dataset(C.apply_deltas(state, found, signatures, seen), "state", out, run_id, kind="staging")
     return status.join(d, "domain").select("domain", "status", "source", "dataset")
